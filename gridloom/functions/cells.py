@@ -170,16 +170,18 @@ def wall_clock_to_utc(ts_ntz: Column, zone) -> Column:
     return F.convert_timezone(_col(zone), F.lit("UTC"), ts_ntz)
 
 
-def strip_comment_cells(values: Column, kinds: Column, marker: str, keep_tokens=None) -> Column:
+def strip_comment_cells(values: Column, kinds: Column, marker, keep_tokens=None) -> Column:
     """Cut the first text cell containing ``marker`` before it and blank every cell to its right.
 
+    ``marker`` is a character or a string column (one marker per row).
     Cells equal to one of ``keep_tokens`` are never comments.  A cell that
     held only a comment becomes null.
     """
     tokens = list(keep_tokens or [])
+    mark = _col(marker)
 
     def is_hit(x, i):
-        hit = (F.substring(kinds, i + 1, 1) == "s") & (F.instr(x, marker) > 0)
+        hit = (F.substring(kinds, i + 1, 1) == "s") & (F.position(mark, x) > 0)
         if tokens:
             hit = hit & ~x.isin(tokens)
         return F.coalesce(hit, F.lit(False))
@@ -188,7 +190,7 @@ def strip_comment_cells(values: Column, kinds: Column, marker: str, keep_tokens=
     return F.transform(
         values,
         lambda x, i: F.when((first == 0) | (i + 1 < first), x)
-        .when(i + 1 == first, F.nullif(F.substring_index(x, marker, 1), F.lit("")))
+        .when(i + 1 == first, F.nullif(F.substr(x, F.lit(1), F.position(mark, x) - 1), F.lit("")))
     )
 
 

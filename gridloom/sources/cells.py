@@ -60,6 +60,7 @@ class SheetSpec:
     ignore_after_header: int = 0
     n_rows: int | None = None
     skip_footer: int = 0
+    mark_footer: bool = False
     keep_undefined_rows: bool = False
     max_data_rows: int | None = None
     header_only: bool = False
@@ -514,3 +515,7 @@ def _select_rows(cells, spec: SheetSpec):
             emitted += 1
             if spec.max_data_rows is not None and emitted >= spec.max_data_rows:
                 return
+    if spec.mark_footer:
+        for row in footer:
+            row.row_kind = "f"
+            yield row

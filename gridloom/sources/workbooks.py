@@ -18,6 +18,7 @@ probe of the first file and, with ``inferSchema``, one small aggregate.
 from __future__ import annotations
 
 import re
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -347,8 +348,8 @@ def clean_text(value: Column, kind: Column, o: ReadOptions) -> Column:
     return v
 
 
-def typed_columns(raw: DataFrame, schema: StructType, positions: list, o: ReadOptions) -> tuple:
-    """(columns, malformed flag) for schema fields read from cell positions."""
+def typed_columns(schema: StructType, positions: list, o: ReadOptions) -> tuple:
+    """(columns, malformed flag) for schema fields read from cell positions of raw rows."""
     values = F.col("values")
     if o.comment:
         tokens = o.null_tokens if o.null_tokens else None
@@ -359,10 +360,7 @@ def typed_columns(raw: DataFrame, schema: StructType, positions: list, o: ReadOp
         if pos is None:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
             continue
-        v = F.get(values, pos)
-        k = F.substring(F.col("kinds"), pos + 1, 1)
-        cleaned = clean_text(v, k, o)
-        out, bad = fc.convert_cell(cleaned, k, F.col("date1904"), field.dataType, o)
+        out, bad = _cell(values, pos, field.dataType, o)
         cols.append(out.alias(field.name))
         bads.append(F.coalesce(bad, F.lit(False)))
     bad_any = F.lit(False)
@@ -371,86 +369,140 @@ def typed_columns(raw: DataFrame, schema: StructType, positions: list, o: ReadOp
     return cols, bad_any
 
 
-def read_workbooks(spark: SparkSession, path: str | None = None, *, files: DataFrame | None = None,
-                   schema: StructType | None = None, **options) -> DataFrame:
-    """Load the workbooks at ``path`` as one DataFrame.
+def _cell(values: Column, pos: int, dtype, o: ReadOptions) -> tuple:
+    v = F.get(values, pos)
+    k = F.substring(F.col("kinds"), pos + 1, 1)
+    cleaned = clean_text(v, k, o)
+    return fc.convert_cell(cleaned, k, F.col("date1904"), dtype, o)
 
-    ``files`` may give the files as a DataFrame of ``path`` and ``content``
-    (the shape of a binaryFile listing or a table of landed files); ``path``
-    then selects among them by folder or glob.  Without ``files`` the path is
-    listed with the binaryFile source and each task reads its own files.
-    Options are validated before any job starts.
+
+def cell(position: int, dtype="string", **options) -> Column:
+    """The cell at a 0-based position of raw rows from ``scan_cells``, converted to ``dtype``.
+
+    The same read options as ``read_workbooks`` apply, so one decoded scan
+    can yield several typed views of the same cells.
     """
-    o = read_options(options, schema)
-    if files is None:
-        check_path(path)
-    elif path is not None:
-        check_path(path)
+    from pyspark.sql.types import _parse_datatype_string
+
+    o = read_options(options)
+    dt = _parse_datatype_string(dtype) if isinstance(dtype, str) else dtype
+    values = F.col("values")
+    if o.comment:
+        values = fc.strip_comment_cells(values, F.col("kinds"), o.comment, o.null_tokens or None)
+    return _cell(values, position, dt, o)[0]
+
+
+@dataclass
+class CellScan:
+    """Decoded rows of a read before typing, with what the header probe found."""
+
+    raw: DataFrame
+    header: list
+    names: list
+    partition_columns: list
+    options: ReadOptions
+
+
+def scan_cells(spark: SparkSession, path: str | None = None, *, files: DataFrame | None = None,
+               keep_header: bool = False, check_header: bool = False, keep_footer: bool = False,
+               **options) -> CellScan:
+    """Decode the chosen workbooks into raw rows (one per sheet row) without typing them.
+
+    Raw rows hold ``source_file, sheet_row, row_kind, date1904, kinds, values``
+    and the partition columns of the path; use ``cell`` to type values.
+    ``row_kind`` is ``d`` for data rows, ``h`` for header rows (with
+    ``keep_header``) and ``f`` for the ``skipFooter`` rows (with
+    ``keep_footer``, instead of dropping them).  ``check_header`` fails the
+    job on a file whose header differs from the first file's.
+    """
+    o = read_options(options)
+    check_path(path) if files is None or path is not None else None
     if files is None:
         files = list_files(spark, path)
     chosen, root = select_files(files, path, o)
-    typed, _ = plan_read(spark, chosen, root, o)
-    return typed.select(*[c for c in typed.columns if not c.startswith("__")])
+    return _scan(spark, chosen, root, o, keep_header, check_header, keep_footer)
 
 
-def plan_read(spark: SparkSession, files: DataFrame, root: str, o: ReadOptions):
-    """Build the decoding and typing plan for already chosen files."""
-    first_path, header, width = _probe(spark, files, o, need_width=not o.header or o.schema is None)
+def _scan(spark: SparkSession, files: DataFrame, root: str, o: ReadOptions, keep_header: bool = False,
+          check_header: bool = True, keep_footer: bool = False) -> CellScan:
+    need_width = not o.header or (o.schema is None and not o.columns)
+    first_path, header, width = _probe(spark, files, o, need_width=need_width)
     pnames = partition_names(first_path, root) if first_path else []
     files = with_partition_columns(files, root, pnames)
     if o.partition_filter is not None:
         pf = o.partition_filter
         files = files.filter(F.expr(pf) if isinstance(pf, str) else pf)
     files = _balance(spark, files, o)
-    passthrough = pnames + [c for c in files.columns if c not in FILE_COLUMNS and c not in pnames
-                            and c in ("modification_time",)]
-
+    passthrough = pnames + [c for c in ("modification_time",) if c in files.columns]
     if o.header:
-        if o.schema is None:
-            names = pandas_names(header, width) if o.preset == "pandas" else connector_names(header, width)
-        else:
-            names = None
-        expected = header if o.schema is None else None
+        names = pandas_names(header, width) if o.preset == "pandas" else connector_names(header, width)
+        expected = header if o.schema is None and check_header else None
     else:
         names = ([str(i) for i in range(width)] if o.preset == "pandas"
                  else [f"_c{i}" for i in range(width)])
         expected = None
-    positions_all = o.columns
-    spec = _spec(o, expected_header=expected)
-    raw = decode_files(files, spec, passthrough)
-    if o.on_bad_file == "quarantine":
-        raw = raw.filter(F.col("row_kind") != "h")
-    else:
-        raw = raw.filter(F.col("row_kind") == "d")
+    raw = decode_files(files, _spec(o, expected_header=expected, mark_footer=keep_footer), passthrough)
+    kinds = ["d"] + (["h"] if keep_header else []) + (["f"] if keep_footer else []) + (
+        ["x"] if o.on_bad_file == "quarantine" else [])
+    raw = raw.filter(F.col("row_kind").isin(kinds)) if len(kinds) > 1 else raw.filter(F.col("row_kind") == "d")
+    return CellScan(raw, header, names, passthrough, o)
+
+
+def read_workbooks(spark: SparkSession, path: str | None = None, *, files: DataFrame | None = None,
+                   schema: StructType | None = None, **options) -> DataFrame:
+    """Load the workbooks at ``path`` as one DataFrame.
+
+    ``files`` may give the files as a DataFrame of ``path`` and ``content``
+    (the shape of a binaryFile listing or a table of landed files); ``path``
+    then selects among them by folder or glob.  Without ``files`` the path is
+    listed with the binaryFile source and each task reads its own files.
+    Options are validated before any job starts.
+    """
+    typed = _typed(spark, path, files, schema, options)
+    return typed.select(*[c for c in typed.columns if not c.startswith("__")])
+
 
+def _typed(spark, path, files, schema, options) -> DataFrame:
+    o = read_options(options, schema)
+    if files is None or path is not None:
+        check_path(path)
+    if files is None:
+        files = list_files(spark, path)
+    chosen, root = select_files(files, path, o)
+    scan = _scan(spark, chosen, root, o)
+    raw = scan.raw
     if o.schema is not None:
         schema = o.schema
-        positions = positions_all or list(range(len(schema.fields)))
+        positions = o.columns or list(range(len(schema.fields)))
         positions = [positions[i] if i < len(positions) else None for i in range(len(schema.fields))]
     else:
-        positions = positions_all or list(range(len(names)))
-        sel_names = [names[p] if p < len(names) else f"_c{p}" for p in positions]
+        positions = o.columns or list(range(len(scan.names)))
+        sel_names = [scan.names[p] if p < len(scan.names) else f"_c{p}" for p in positions]
         if o.infer_schema:
             from gridloom.operators.inference import infer_types
 
-            types = infer_types(raw.filter(F.col("row_kind") == "d"), positions, o.sampling_ratio)
+            sample = raw.filter(F.col("row_kind") == "d")
+            if o.excerpt_size:
+                spec = _spec(o, expected_header=None, max_data_rows=o.excerpt_size)
+                sample = decode_files(chosen, spec).filter(F.col("row_kind") == "d")
+            types = infer_types(sample, positions, o.sampling_ratio)
         else:
             types = [StringType()] * len(positions)
         schema = StructType([StructField(n, t, True) for n, t in zip(sel_names, types)])
 
-    cols, bad_any = typed_columns(raw, schema, positions, o)
+    cols, bad_any = typed_columns(schema, positions, o)
     lead = []
     if o.source_file_column:
         lead.append(F.col("source_file").alias(o.source_file_column))
     if o.row_number_column:
         lead.append(F.col("sheet_row").alias(o.row_number_column))
-    lead += [F.col(p) for p in passthrough]
+    lead += [F.col(p) for p in scan.partition_columns]
     out_cols = lead + cols
     if o.corrupt_column:
         out_cols.append(F.when(bad_any, F.concat_ws("\t", F.col("values"))).alias(o.corrupt_column))
     keep = ["row_kind", "source_file", "sheet_row", "values"]
     typed = raw.select(*out_cols, bad_any.alias("__bad"), *[F.col(k).alias("__" + k) for k in keep])
-    return apply_parse_mode(typed, o), header
+    return apply_parse_mode(typed, o)
 
 
 def apply_parse_mode(typed: DataFrame, o: ReadOptions) -> DataFrame:
@@ -470,12 +522,12 @@ def apply_parse_mode(typed: DataFrame, o: ReadOptions) -> DataFrame:
 
 def read_with_quarantine(spark: SparkSession, files: DataFrame, path: str, schema: StructType,
                          **options) -> tuple:
-    """(good rows, malformed rows with raw cells, unreadable files with reasons)."""
+    """(good rows, malformed rows with raw cells, unreadable files with reasons).
+
+    Unreadable files never stop the job: they come back as rows of their own.
+    """
     options = dict(options, onBadFile="quarantine")
-    o = read_options(options, schema)
-    check_path(path)
-    chosen, root = select_files(files, path, o)
-    typed, _ = plan_read(spark, chosen, root, o)
+    typed = _typed(spark, path, files, schema, options)
     public = [c for c in typed.columns if not c.startswith("__")]
     data = typed.filter(F.col("__row_kind") == "d")
     good = data.filter(~F.col("__bad")).select(*public)
