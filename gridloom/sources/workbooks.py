@@ -448,6 +448,20 @@ def _scan(spark: SparkSession, files: DataFrame, root: str, o: ReadOptions, keep
     return CellScan(raw, header, names, passthrough, o)
 
 
+def header_rows(spark: SparkSession, path: str | None = None, *, files: DataFrame | None = None,
+                **options) -> DataFrame:
+    """(source_file, values) of the header row of every chosen workbook; other rows are not decoded."""
+    o = read_options(options)
+    if files is None or path is not None:
+        check_path(path)
+    if files is None:
+        files = list_files(spark, path)
+    chosen, _ = select_files(files, path, o)
+    chosen = _balance(spark, chosen, o)
+    raw = decode_files(chosen, _spec(o, header_only=True, header=True))
+    return raw.filter(F.col("row_kind") == "h").select("source_file", "values")
+
+
 def read_workbooks(spark: SparkSession, path: str | None = None, *, files: DataFrame | None = None,
                    schema: StructType | None = None, **options) -> DataFrame:
     """Load the workbooks at ``path`` as one DataFrame.
