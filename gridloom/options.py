@@ -38,7 +38,7 @@ READ_OPTIONS = {
     "usePlainNumberFormat", "pandasExcelDataAddress", "skipRows", "sheetName", "trueValues",
     "falseValues", "nRows", "naValues", "keepDefaultNAValues", "naFilter", "skipFooter",
     "charForThousands", "charForDecimal", "charForComment", "preset", "useSchema", "pathGlobFilter",
-    "partitionFilter", "onBadFile", "keepColumns", "parallelism",
+    "partitionFilter", "onBadFile", "keepColumns", "parallelism", "columnNameOfModificationTime",
 }
 
 WRITE_OPTIONS = {
@@ -46,7 +46,7 @@ WRITE_OPTIONS = {
     "usePlainNumberFormat", "workbookPassword", "writeMode", "mode", "partitionColumns",
     "createSingleOutputFile", "sheetName", "naRep", "floatFormat", "index", "indexLabel", "indexLable",
     "startRow", "startColumn", "pandasWriteMode", "orderBy", "fileName", "rowIdColumns",
-    "maxRowsPerFile",
+    "maxRowsPerFile", "keyColumns", "columns",
 }
 
 
@@ -177,6 +177,7 @@ class ReadOptions:
     corrupt_column: str | None = None
     row_number_column: str | None = None
     source_file_column: str | None = None
+    time_column: str | None = None
     trim_leading: bool = False
     trim_trailing: bool = False
     null_tokens: list = field(default_factory=list)
@@ -242,6 +243,7 @@ def read_options(options: dict, schema: StructType | None = None) -> ReadOptions
     o.corrupt_column = options.get("columnNameOfCorruptRecord") or None
     o.row_number_column = options.get("columnNameOfRowNumber") or None
     o.source_file_column = options.get("columnNameOfSourceFile") or None
+    o.time_column = options.get("columnNameOfModificationTime") or None
     o.trim_leading = bool(_bool("ignoreLeadingWhiteSpace", options.get("ignoreLeadingWhiteSpace"), False))
     o.trim_trailing = bool(_bool("ignoreTrailingWhiteSpace", options.get("ignoreTrailingWhiteSpace"), False))
     na_filter = _bool("naFilter", options.get("naFilter"), True)
@@ -313,6 +315,8 @@ class WriteOptions:
     index_label: str | None = None
     password: str | None = field(default=None, repr=False)
     update_mode: str | None = None
+    key_columns: list = field(default_factory=list)
+    columns: list | None = None
     max_rows_per_file: int = MAX_SHEET_ROWS - 1
 
 
@@ -377,6 +381,10 @@ def write_options(options: dict) -> WriteOptions:
     if um is not None and um not in ("append", "overwrite"):
         raise OptionError(f"pandasWriteMode must be append or overwrite, got {um!r}")
     o.update_mode = um
+    cols = options.get("columns")
+    o.columns = [cols] if isinstance(cols, str) else (list(cols) if cols else None)
+    kc = options.get("keyColumns") or []
+    o.key_columns = [kc] if isinstance(kc, str) else list(kc)
     mr = _int("maxRowsPerFile", options.get("maxRowsPerFile"), 1)
     if mr:
         o.max_rows_per_file = mr

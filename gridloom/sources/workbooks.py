@@ -433,7 +433,7 @@ def _scan(spark: SparkSession, files: DataFrame, root: str, o: ReadOptions, keep
         pf = o.partition_filter
         files = files.filter(F.expr(pf) if isinstance(pf, str) else pf)
     files = _balance(spark, files, o)
-    passthrough = pnames + [c for c in ("modification_time",) if c in files.columns]
+    passthrough = pnames + (["modification_time"] if o.time_column and "modification_time" in files.columns else [])
     if o.header:
         names = pandas_names(header, width) if o.preset == "pandas" else connector_names(header, width)
         expected = header if o.schema is None and check_header else None
@@ -510,7 +510,9 @@ def _typed(spark, path, files, schema, options) -> DataFrame:
         lead.append(F.col("source_file").alias(o.source_file_column))
     if o.row_number_column:
         lead.append(F.col("sheet_row").alias(o.row_number_column))
-    lead += [F.col(p) for p in scan.partition_columns]
+    lead += [F.col(p) for p in scan.partition_columns if p != "modification_time"]
+    if o.time_column:
+        lead.append(F.col("modification_time").alias(o.time_column))
     out_cols = lead + cols
     if o.corrupt_column:
         out_cols.append(F.when(bad_any, F.concat_ws("\t", F.col("values"))).alias(o.corrupt_column))
