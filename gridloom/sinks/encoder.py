@@ -197,6 +197,8 @@ class CellRenderer:
         self.index_letter = column_letters(layout.start_col)
         self.na = escape_text(layout.na_rep) if layout.na_rep is not None else None
         self.num_style = f' s="{STYLE_PLAIN}"' if layout.plain_numbers else ""
+        self.date_style = STYLE_DATE
+        self.datetime_style = STYLE_DATETIME
 
     def _text(self, ref: str, text: str, column: str, row_values) -> str:
         if utf16_length(text) > MAX_CELL_CHARS:
@@ -233,6 +235,7 @@ class CellRenderer:
                         v = float(self.layout.float_format % v)
                     parts.append(f'<c r="{ref}"{self.num_style}><v>{number_text(v)}</v></c>')
             elif kind == "int":
+                v = int(v)
                 if abs(v) > MAX_EXACT_INT:
                     parts.append(self._text(ref, str(v), self.layout.names[i], values))
                 else:
@@ -240,9 +243,9 @@ class CellRenderer:
             elif kind == "bool":
                 parts.append(f'<c r="{ref}" t="b"><v>{1 if v else 0}</v></c>')
             elif kind == "date":
-                parts.append(f'<c r="{ref}" s="{STYLE_DATE}"><v>{date_serial(v)}</v></c>')
+                parts.append(f'<c r="{ref}" s="{self.date_style}"><v>{date_serial(v)}</v></c>')
             elif kind == "timestamp":
-                parts.append(f'<c r="{ref}" s="{STYLE_DATETIME}"><v>{number_text(datetime_serial(v))}</v></c>')
+                parts.append(f'<c r="{ref}" s="{self.datetime_style}"><v>{number_text(datetime_serial(v))}</v></c>')
             elif kind == "decimal":
                 d = v if isinstance(v, Decimal) else Decimal(str(v))
                 text = format(d, "f")
