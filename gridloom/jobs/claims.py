@@ -176,6 +176,13 @@ def ingest_with_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return save_table(good.select(*CLAIM_COLUMNS), "claims_clean")
 
 
+# Which option sets pass validation.
+OPTION_CASES_SQL = """
+SELECT * FROM (VALUES ('empty_path', false), ('footer_and_limit', false), ('single_file_append', false),
+                      ('unknown_option', false), ('bad_count', false), ('negative_limit', false),
+                      ('bad_mode', false), ('sheet_zero', true), ('valid', true)) AS t("case", accepted)
+"""
+
 VALIDATION_CASES = [
     ("empty_path", {"path": ""}),
     ("footer_and_limit", {"skipFooter": 2, "nRows": 10}),
@@ -209,3 +216,31 @@ def validate_read_options(spark: SparkSession, tables_dir: str) -> DataFrame:
             read_claims(spark, files, path=path, **opts)
         out.append((case, accepted))
     return spark.createDataFrame(out, "case string, accepted boolean")
+
+
+def upsert_by_file(rows: DataFrame, target: str, key: str = "source_file") -> None:
+    """Merge rows into the Parquet table at ``target``, replacing all rows of every file they hold.
+
+    The table is partitioned by a hash of the file path, and the write uses
+    dynamic partition overwrite: the partitions of the files in ``rows`` are
+    replaced, all others stay.  Rerunning the same load rewrites the same
+    partitions, so a restarted run leaves the table as if it ran once.
+    """
+    (rows.withColumn("file_key", F.sha2(F.col(key), 256).substr(1, 16))
+     .write.option("partitionOverwriteMode", "dynamic").mode("overwrite")
+     .partitionBy("file_key").parquet(target))
+
+
+def upsert_claims_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two loads of the claims books merged by file: files landed before July 2024, then the rest."""
+    from gridloom.plans.storage import job_dir
+    import posixpath
+
+    target = posixpath.join(job_dir(spark, "claims-upsert"), "table")
+    files = landed_files(spark, tables_dir)
+    cutoff = F.lit("2024-07-01 00:00:00").cast("timestamp_ntz")
+    columns = ["source_file", "sheet_row", "loaded_at"] + CLAIM_COLUMNS[2:]
+    for batch in (files.filter(F.col("modification_time") < cutoff), files.filter(F.col("modification_time") >= cutoff)):
+        rows = read_claims(spark, batch, columnNameOfModificationTime="loaded_at").select(*columns)
+        upsert_by_file(rows, target)
+    return spark.read.parquet(target).select(*columns)

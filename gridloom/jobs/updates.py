@@ -20,6 +20,24 @@ from gridloom.sources.workbooks import cell, list_files, scan_cells
 
 UPDATE_CELLS = ["update_id", "employee_ref", "posted_on", "amount", "memo"]
 
+# Rows appended per target sheet; whether the book existed comes from the landing table.
+APPENDED_PER_SHEET_SQL = """
+SELECT u.target_path, u.sheet_name, count(*) AS n_appended,
+       bool_or(u.sheet_name = 'Claims') AND bool_or(f.path IS NOT NULL) AS sheet_existed,
+       bool_or(f.path IS NOT NULL) AS book_existed
+FROM sheet_updates u LEFT JOIN workbook_files f ON f.path = u.target_path
+GROUP BY u.target_path, u.sheet_name
+"""
+
+# Rows now in each replaced sheet.
+REPLACED_PER_SHEET_SQL = """
+SELECT u.target_path, u.sheet_name, count(*) AS n_rows,
+       bool_or(u.sheet_name = 'Claims') AND bool_or(f.path IS NOT NULL) AS sheet_existed,
+       bool_or(f.path IS NOT NULL) AS book_existed
+FROM sheet_updates u LEFT JOIN workbook_files f ON f.path = u.target_path
+GROUP BY u.target_path, u.sheet_name
+"""
+
 
 def _route(spark: SparkSession, tables_dir: str, mode: str, name: str) -> tuple:
     out = job_dir(spark, name)

@@ -22,6 +22,93 @@ from gridloom.sources.workbooks import cell, read_workbooks, scan_cells
 
 LINE_ORDER = ["line_id", "submitted_at"]
 
+# Rows per office_code folder of the partitioned export.
+ROWS_PER_OFFICE_SQL = "SELECT office_code, count(*) AS n_rows FROM expense_lines GROUP BY office_code"
+
+# Rows per currency folder (null currency in the default partition folder).
+ROWS_PER_CURRENCY_SQL = "SELECT currency, count(*) AS n_rows FROM expense_lines GROUP BY currency"
+
+# One named workbook per office and month of expense.
+FILES_PER_OFFICE_MONTH_SQL = """
+SELECT 'expenses_' || office_code || '_' || coalesce(strftime(incurred_on, '%Y-%m'), 'none') || '.xlsx' AS file_name,
+       office_code, coalesce(strftime(incurred_on, '%Y-%m'), 'none') AS month, count(*) AS n_rows
+FROM expense_lines GROUP BY ALL
+"""
+
+# The office directory as one workbook.
+OFFICE_DIRECTORY_SQL = "SELECT 'office_directory.xlsx' AS file_name, count(*) AS n_rows FROM offices"
+
+# Report rows as read back: 0-based index in file order, amounts rounded by %.2f or as text.
+REPORT_ROWS_SQL = """
+SELECT 'report_' || office_code || '_' || strftime(incurred_on, '%Y-%m') || '.xlsx' AS file_name,
+       row_number() OVER (PARTITION BY office_code, strftime(incurred_on, '%Y-%m')
+                          ORDER BY line_id, submitted_at) - 1 AS idx,
+       line_id,
+       CASE WHEN isfinite(amount) THEN CAST(printf('%.2f', amount) AS DOUBLE) END AS amount_number,
+       CASE WHEN amount IS NULL OR isnan(amount) THEN 'N/A' WHEN amount > 0 AND isinf(amount) THEN 'inf'
+            WHEN isinf(amount) THEN '-inf' END AS amount_text,
+       incurred_on
+FROM expense_lines WHERE incurred_on IS NOT NULL
+"""
+
+# One workbook of sheet updates per office.
+UPDATES_PER_OFFICE_SQL = """
+SELECT 'updates_' || office_code || '.xlsx' AS file_name, office_code, count(*) AS n_rows
+FROM sheet_updates GROUP BY office_code
+"""
+
+# The same workbooks with the table placed at C5 of sheet Updates.
+UPDATES_AT_C5_SQL = """
+SELECT 'updates_' || office_code || '.xlsx' AS file_name, 'Updates' AS sheet_name, 'C5' AS header_cell,
+       count(*) AS n_rows
+FROM sheet_updates GROUP BY office_code
+"""
+
+# Headerless workbooks: the first data row is sheet row 0.
+HEADERLESS_ROWS_SQL = """
+SELECT 'updates_' || office_code || '.xlsx' AS file_name,
+       CAST(row_number() OVER (PARTITION BY office_code ORDER BY update_id) - 1 AS INTEGER) AS sheet_row, update_id
+FROM sheet_updates
+"""
+
+# A leading 0-based index column in update_id order.
+INDEXED_ROWS_SQL = """
+SELECT 'updates_' || office_code || '.xlsx' AS file_name,
+       row_number() OVER (PARTITION BY office_code ORDER BY update_id) - 1 AS idx, update_id
+FROM sheet_updates
+"""
+
+# Posting days read back from date cells.
+GERMAN_DATE_ROWS_SQL = """
+SELECT 'updates_' || office_code || '.xlsx' AS file_name, update_id, posted_on, true AS is_date_cell
+FROM sheet_updates
+"""
+
+# Finite amounts rounded as printf %.2f rounds the binary double; others empty or text.
+ROUNDED_AMOUNTS_SQL = """
+SELECT line_id, CASE WHEN isfinite(amount) THEN CAST(printf('%.2f', amount) AS DOUBLE) END AS amount
+FROM expense_lines
+"""
+
+# Missing amounts as the text N/A, infinities as inf / -inf.
+NA_TEXT_AMOUNTS_SQL = """
+SELECT line_id, CASE WHEN isfinite(amount) THEN amount END AS amount_number,
+       CASE WHEN amount IS NULL OR isnan(amount) THEN 'N/A' WHEN amount > 0 AND isinf(amount) THEN 'inf'
+            WHEN isinf(amount) THEN '-inf' END AS amount_text
+FROM expense_lines
+"""
+
+# Outcome of writing odd line ids onto a target holding the even ones, per save mode.
+SAVE_MODE_OUTCOMES_SQL = """
+WITH n AS (SELECT count(*) FILTER (WHERE line_id % 2 = 0) AS even_rows,
+                  count(*) FILTER (WHERE line_id % 2 <> 0) AS odd_rows,
+                  count(*) AS all_rows FROM expense_lines)
+SELECT 'error' AS mode, true AS failed, even_rows AS n_rows FROM n
+UNION ALL SELECT 'overwrite', false, odd_rows FROM n
+UNION ALL SELECT 'append', false, all_rows FROM n
+UNION ALL SELECT 'ignore', false, even_rows FROM n
+"""
+
 
 def expense_lines(spark: SparkSession, tables_dir: str, with_description: bool = False) -> DataFrame:
     df = table(spark, tables_dir, "expense_lines")
