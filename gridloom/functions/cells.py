@@ -14,8 +14,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    BooleanType, ByteType, DataType, DateType, DecimalType, DoubleType, FloatType, IntegerType,
-    LongType, ShortType, StringType, TimestampNTZType, TimestampType,
+    BooleanType, DataType, DateType, DoubleType, LongType, StringType, TimestampNTZType,
 )
 
 PLAIN_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
@@ -24,9 +23,6 @@ ISO_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}([.
 WHITESPACE = "[ \\t\\r\\n]"
 MS_PER_DAY = 86_400_000
 
-NUMERIC_KINDS = ("n", "d", "t")
-DATE_KINDS = ("d", "t")
-
 
 def _col(c) -> Column:
     if isinstance(c, Column):
@@ -194,85 +190,6 @@ def strip_comment_cells(values: Column, kinds: Column, marker, keep_tokens=None)
     )
 
 
-def _is_integer_type(dt: DataType) -> bool:
-    return isinstance(dt, (ByteType, ShortType, IntegerType, LongType))
-
-
-def convert_cell(value: Column, kind: Column, date1904: Column, dt: DataType, o) -> tuple:
-    """Typed value and malformed flag of one cell for target type ``dt``.
-
-    ``value`` is the cleaned text (null when blank or matched a null token),
-    ``kind`` the cell kind.  The flag is true when the cell is not blank but
-    does not fit the type.
-    """
-    text_kind = kind == "s"
-    err = kind == "e"
-    numeric = kind.isin(*NUMERIC_KINDS)
-    dated = kind.isin(*DATE_KINDS)
-    if isinstance(dt, StringType):
-        ts = serial_to_timestamp(value, date1904)
-        number = plain_number_text(value) if o.plain_numbers else value
-        out = (F.when(kind == "n", number)
-               .when(kind == "d", F.date_format(ts, "yyyy-MM-dd"))
-               .when(kind == "t", F.date_format(ts, "yyyy-MM-dd HH:mm:ss.SSS"))
-               .otherwise(value))
-        return out, value.isNotNull() & out.isNull()
-    if isinstance(dt, (DoubleType, FloatType)):
-        text_num = parse_number_text(value, o.thousands, o.decimal)
-        special = special_float(value, o.nan_value, o.positive_inf, o.negative_inf)
-        out = (F.when(numeric, value.try_cast("double"))
-               .when(text_kind, F.coalesce(special, text_num)))
-        out = out.cast(dt.simpleString())
-    elif _is_integer_type(dt) or isinstance(dt, DecimalType):
-        num = F.when(numeric, value).when(
-            text_kind, F.when(value.rlike(PLAIN_NUMBER), value)
-            if o.thousands is None and o.decimal is None
-            else parse_number_text(value, o.thousands, o.decimal).cast("string"))
-        if isinstance(dt, DecimalType):
-            out = num.try_cast(dt.simpleString())
-        else:
-            exact = num.try_cast("decimal(38,10)")
-            whole = exact == F.floor(exact)
-            out = F.when(whole, exact.try_cast(dt.simpleString()))
-    elif isinstance(dt, BooleanType):
-        out = (F.when(kind == "b", value == "true")
-               .when(text_kind, parse_boolean_text(value, o.true_values, o.false_values)))
-    elif isinstance(dt, DateType):
-        text_date = parse_date_text(value, o.date_format, o.locale)
-        out = (F.when(dated, serial_to_timestamp(value, date1904).cast("date"))
-               .when(text_kind, text_date))
-    elif isinstance(dt, (TimestampNTZType, TimestampType)):
-        text_ts = parse_timestamp_text(value, o.timestamp_format)
-        out = (F.when(dated, serial_to_timestamp(value, date1904))
-               .when(text_kind, text_ts))
-        if isinstance(dt, TimestampType):
-            zone = F.lit(o.zone_id) if o.zone_id else F.current_timezone()
-            out = F.convert_timezone(zone, F.current_timezone(), out).cast("timestamp")
-        elif o.zone_id:
-            out = wall_clock_to_utc(out, o.zone_id)
-    else:
-        out = value.try_cast(dt.simpleString())
-    bad = value.isNotNull() & out.isNull()
-    if err is not None:
-        bad = bad | (value.isNotNull() & err)
-        out = F.when(~err, out)
-    return out, bad
-
-
-def kind_type_bits(value: Column, kind: Column, date1904: Column) -> Column:
-    """Type evidence of one cell as a bit: 1 whole number, 2 fraction, 4 date,
-    8 date-time, 16 boolean, 32 text or error; 0 for blank."""
-    d = value.try_cast("double")
-    whole = (d == F.floor(d)) & (F.abs(d) < F.lit(9.2e18))
-    ts = serial_to_timestamp(value, date1904)
-    has_time = ts.cast("date").cast("timestamp_ntz") != ts
-    return (F.when(value.isNull() | (kind == "_"), F.lit(0))
-            .when(kind == "n", F.when(whole, F.lit(1)).otherwise(F.lit(2)))
-            .when(kind.isin("d", "t"), F.when(has_time, F.lit(8)).when(ts.isNull(), F.lit(32)).otherwise(F.lit(4)))
-            .when(kind == "b", F.lit(16))
-            .otherwise(F.lit(32)))
-
-
 def type_of_bits(bits: int) -> DataType:
     """Inferred type of a column from the OR of its cells' bits."""
     if bits in (1,):

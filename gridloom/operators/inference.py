@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridloom.functions.cells import kind_type_bits, type_of_bits
+from gridloom.functions.cells import type_of_bits
+from gridloom.functions.sql import type_bit
 
 
 def type_bits(raw: DataFrame, positions: list, sampling_ratio: float | None = None) -> dict:
@@ -20,10 +21,9 @@ def type_bits(raw: DataFrame, positions: list, sampling_ratio: float | None = No
         raw = raw.filter(bucket < F.lit(int(sampling_ratio * 1_000_000)))
     cells = raw.select(
         F.posexplode(F.arrays_zip(F.col("values").alias("v"),
-                                  F.split(F.col("kinds"), "").alias("k"))).alias("pos", "cell"),
-        F.col("date1904"))
+                                  F.split(F.col("kinds"), "").alias("k"))).alias("pos", "cell"))
     cells = cells.filter(F.col("pos").isin(positions))
-    bits = kind_type_bits(F.col("cell.v"), F.col("cell.k"), F.col("date1904"))
+    bits = F.expr(type_bit("cell.v", "cell.k"))
     rows = cells.groupBy("pos").agg(F.bit_or(bits).alias("bits")).collect()
     return {r["pos"]: r["bits"] for r in rows}
 

@@ -8,7 +8,10 @@ Cell kinds:
 
 * ``s`` text (shared, inline, rich text or a cached formula string)
 * ``n`` number, as the text stored in the file
-* ``d`` number with a date format, ``t`` number with a time or date-time format
+* ``d`` number with a date format, ``t`` number with a time or date-time format;
+  both leave as ISO text ``yyyy-MM-dd HH:mm:ss.SSS`` under the book's date
+  system (rounded to the millisecond), or as the stored number when it is
+  no real day (serial 60 of the 1900 system, negative serials)
 * ``b`` boolean (``true`` / ``false``)
 * ``e`` error code such as ``#DIV/0!``
 * ``_`` blank
@@ -19,7 +22,9 @@ string table plus one batch of rows, whatever the sheet's row count.
 
 from __future__ import annotations
 
+import datetime as _dt
 import io
+import math
 import posixpath
 import re
 import zipfile
@@ -42,6 +47,33 @@ _CELL_REF = re.compile(r"([A-Za-z]{1,3})(\d*)")
 _ESCAPE = re.compile(r"_x([0-9A-Fa-f]{4})_")
 
 
+_BASE_1900_EARLY = _dt.datetime(1899, 12, 31)
+_BASE_1900 = _dt.datetime(1899, 12, 30)
+_BASE_1904 = _dt.datetime(1904, 1, 1)
+
+
+def serial_text(text: str, date1904: bool) -> str:
+    """ISO text of a date serial; serials that name no real day are returned unchanged.
+
+    In the 1900 system serials below 60 count from 1899-12-31, 60 is the
+    day 1900-02-29 that never existed, and later serials count from
+    1899-12-30; in the 1904 system serial 0 is 1904-01-01.
+    """
+    try:
+        s = float(text)
+    except ValueError:
+        return text
+    if not math.isfinite(s) or s < 0 or (not date1904 and 60 <= s < 61):
+        return text
+    base = _BASE_1904 if date1904 else (_BASE_1900_EARLY if s < 60 else _BASE_1900)
+    try:
+        t = base + _dt.timedelta(milliseconds=math.floor(s * 86_400_000 + 0.5))
+    except OverflowError:
+        return text
+    return (f"{t.year:04d}-{t.month:02d}-{t.day:02d} {t.hour:02d}:{t.minute:02d}:{t.second:02d}."
+            f"{t.microsecond // 1000:03d}")
+
+
 class WorkbookError(Exception):
     """A workbook that cannot be read as asked; the message names the file."""
 
@@ -315,7 +347,7 @@ def style_kinds(zf: zipfile.ZipFile, info: WorkbookInfo) -> list:
 
 
 def iter_sheet_cells(zf: zipfile.ZipFile, part: str, sst: list, styles: list,
-                     first_col: int = 0, last_col: int | None = None):
+                     first_col: int = 0, last_col: int | None = None, date1904: bool = False):
     """Yield (row index, {column index: (kind, text)}) for rows with a non-blank cell.
 
     Column indexes are relative to ``first_col``; cells outside the column
@@ -389,6 +421,8 @@ def iter_sheet_cells(zf: zipfile.ZipFile, part: str, sst: list, styles: list,
                 value = text.strip()
                 si = st["s"]
                 kind = (styles[si] if si < n_styles else None) or "n"
+                if kind != "n":
+                    value = serial_text(value, date1904)
             if value == "" and kind == "s":
                 return
             st["cells"][st["col"] - first_col] = (kind, value)
@@ -466,7 +500,7 @@ def decode_workbook(data: bytes, spec: SheetSpec):
     _, part = choose_sheet(info, spec.sheet)
     sst = shared_strings(zf, info)
     styles = style_kinds(zf, info)
-    cells = iter_sheet_cells(zf, part, sst, styles, spec.first_col, spec.last_col)
+    cells = iter_sheet_cells(zf, part, sst, styles, spec.first_col, spec.last_col, info.date1904)
     return info.date1904, _select_rows(cells, spec)
 
 

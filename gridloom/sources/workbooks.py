@@ -28,6 +28,7 @@ from pyspark.sql.types import (
 )
 
 from gridloom.functions import cells as fc
+from gridloom.functions import sql as sq
 from gridloom.options import ReadOptions, check_path, read_options
 from gridloom.sources.cells import SheetSpec, WorkbookError, decode_workbook
 
@@ -309,8 +310,15 @@ def pandas_names(header: list, width: int) -> list:
     return out
 
 
-def _probe(spark: SparkSession, files: DataFrame, o: ReadOptions, need_width: bool):
-    """Header texts and row width of the first readable file in path order."""
+def _probe(spark: SparkSession, files: DataFrame, o: ReadOptions, need_width: bool, need_header: bool = True):
+    """Header texts and row width of the first readable file in path order.
+
+    Without ``need_header`` and ``need_width`` only the first path is looked
+    up (for the partition folder names), and no file is opened.
+    """
+    if not need_header and not need_width:
+        first = files.agg(F.min("path").alias("p")).first()["p"]
+        return first, [], 0
     first = [r["path"] for r in files.select("path").orderBy("path").limit(8).collect()]
     if not first:
         return None, [], 0
@@ -336,44 +344,54 @@ def _probe(spark: SparkSession, files: DataFrame, o: ReadOptions, need_width: bo
 # Typed projection
 
 
-def clean_text(value: Column, kind: Column, o: ReadOptions) -> Column:
-    """Text cleaning shared by every column: errors, trimming and null tokens."""
-    v = value
-    if o.use_null_for_error_cells:
-        v = F.when(kind != "e", v)
-    if o.trim_leading or o.trim_trailing:
-        v = F.when(kind == "s", fc.trim_whitespace(v, o.trim_leading, o.trim_trailing)).otherwise(v)
-    if o.null_tokens:
-        v = F.when(kind.isin("s", "e") & v.isin(o.null_tokens), F.lit(None).cast("string")).otherwise(v)
-    return v
-
-
-def typed_columns(schema: StructType, positions: list, o: ReadOptions) -> tuple:
-    """(columns, malformed flag) for schema fields read from cell positions of raw rows."""
-    values = F.col("values")
-    if o.comment:
-        tokens = o.null_tokens if o.null_tokens else None
-        values = fc.strip_comment_cells(values, F.col("kinds"), o.comment, tokens)
-    cols = []
-    bads = []
-    for field, pos in zip(schema.fields, positions):
-        if pos is None:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-            continue
-        out, bad = _cell(values, pos, field.dataType, o)
-        cols.append(out.alias(field.name))
-        bads.append(F.coalesce(bad, F.lit(False)))
-    bad_any = F.lit(False)
-    for b in bads:
-        bad_any = bad_any | b
-    return cols, bad_any
+def _values_column(o: ReadOptions) -> str:
+    return "__vals" if o.comment else "values"
+
+
+def _with_comment_cells(raw: DataFrame, o: ReadOptions) -> DataFrame:
+    if not o.comment:
+        return raw
+    return raw.withColumn("__vals", F.expr(sq.comment_cells("values", "kinds", sq.lit(o.comment), o.null_tokens)))
+
 
+def _cell_sql(position: int, o: ReadOptions) -> tuple:
+    v = f"get({_values_column(o)}, {position})"
+    k = f"substring(kinds, {position + 1}, 1)"
+    return sq.clean(v, k, o), k
 
-def _cell(values: Column, pos: int, dtype, o: ReadOptions) -> tuple:
-    v = F.get(values, pos)
-    k = F.substring(F.col("kinds"), pos + 1, 1)
-    cleaned = clean_text(v, k, o)
-    return fc.convert_cell(cleaned, k, F.col("date1904"), dtype, o)
+
+def typed_frame(raw: DataFrame, schema: StructType, positions: list, o: ReadOptions, lead: list) -> DataFrame:
+    """Typed columns of raw rows in three projections: cleaned cells, typed values, names and flag.
+
+    Keeping the stages apart lets every typed expression refer to its
+    cleaned cell by name, so expressions stay small and compile quickly.
+    Returns ``lead`` columns, the schema's fields, ``__bad`` and the raw
+    columns the parse modes need (prefixed ``__``).
+    """
+    raw = _with_comment_cells(raw, o)
+    needed = sorted({p for p in positions if p is not None})
+    carried = ("row_kind", "source_file", "sheet_row", "values")
+    stage1 = raw.select(*lead, *[F.col(c).alias("__" + c) for c in carried],
+                        *[F.expr(_cell_sql(p, o)[0]).alias(f"__v{p}") for p in needed],
+                        *[F.expr(_cell_sql(p, o)[1]).alias(f"__k{p}") for p in needed])
+    typed = []
+    for i, (field, pos) in enumerate(zip(schema.fields, positions)):
+        if pos is None:
+            typed.append(F.lit(None).cast(field.dataType).alias(f"__t{i}"))
+        else:
+            typed.append(F.expr(sq.convert(f"__v{pos}", f"__k{pos}", field.dataType, o)).alias(f"__t{i}"))
+    lead_names = [c for c in stage1.columns if not c.startswith("__")]
+    stage2 = stage1.select(*[F.col(f"`{c}`") for c in lead_names], *[F.col("__" + c) for c in carried],
+                           *[F.col(f"__v{p}") for p in needed], *[F.col(f"__k{p}") for p in needed], *typed)
+    bad_terms = [sq.malformed(f"__v{pos}", f"__k{pos}", f"__t{i}")
+                 for i, pos in enumerate(positions) if pos is not None]
+    bad = F.expr(" OR ".join(bad_terms)) if bad_terms else F.lit(False)
+    out = [F.col(f"`{c}`") for c in lead_names]
+    out += [F.col(f"__t{i}").alias(field.name) for i, field in enumerate(schema.fields)]
+    if o.corrupt_column:
+        out.append(F.when(bad, F.concat_ws("\t", F.col("__values"))).alias(o.corrupt_column))
+    out += [F.coalesce(bad, F.lit(False)).alias("__bad")] + [F.col("__" + c) for c in carried]
+    return stage2.select(*out)
 
 
 def cell(position: int, dtype="string", **options) -> Column:
@@ -386,10 +404,10 @@ def cell(position: int, dtype="string", **options) -> Column:
 
     o = read_options(options)
     dt = _parse_datatype_string(dtype) if isinstance(dtype, str) else dtype
-    values = F.col("values")
-    if o.comment:
-        values = fc.strip_comment_cells(values, F.col("kinds"), o.comment, o.null_tokens or None)
-    return _cell(values, position, dt, o)[0]
+    values = sq.comment_cells("values", "kinds", sq.lit(o.comment), o.null_tokens) if o.comment else "values"
+    k = f"substring(kinds, {position + 1}, 1)"
+    v = f"({sq.clean(f'get({values}, {position})', k, o)})"
+    return F.expr(sq.convert(v, k, dt, o))
 
 
 @dataclass
@@ -426,7 +444,8 @@ def scan_cells(spark: SparkSession, path: str | None = None, *, files: DataFrame
 def _scan(spark: SparkSession, files: DataFrame, root: str, o: ReadOptions, keep_header: bool = False,
           check_header: bool = True, keep_footer: bool = False) -> CellScan:
     need_width = not o.header or (o.schema is None and not o.columns)
-    first_path, header, width = _probe(spark, files, o, need_width=need_width)
+    need_header = o.header and (o.schema is None or check_header)
+    first_path, header, width = _probe(spark, files, o, need_width=need_width, need_header=need_header)
     pnames = partition_names(first_path, root) if first_path else []
     files = with_partition_columns(files, root, pnames)
     if o.partition_filter is not None:
@@ -473,7 +492,7 @@ def read_workbooks(spark: SparkSession, path: str | None = None, *, files: DataF
     Options are validated before any job starts.
     """
     typed = _typed(spark, path, files, schema, options)
-    return typed.select(*[c for c in typed.columns if not c.startswith("__")])
+    return typed.select(*[F.col(f"`{c}`") for c in typed.columns if not c.startswith("__")])
 
 
 def _typed(spark, path, files, schema, options) -> DataFrame:
@@ -504,7 +523,6 @@ def _typed(spark, path, files, schema, options) -> DataFrame:
             types = [StringType()] * len(positions)
         schema = StructType([StructField(n, t, True) for n, t in zip(sel_names, types)])
 
-    cols, bad_any = typed_columns(schema, positions, o)
     lead = []
     if o.source_file_column:
         lead.append(F.col("source_file").alias(o.source_file_column))
@@ -513,11 +531,7 @@ def _typed(spark, path, files, schema, options) -> DataFrame:
     lead += [F.col(p) for p in scan.partition_columns if p != "modification_time"]
     if o.time_column:
         lead.append(F.col("modification_time").alias(o.time_column))
-    out_cols = lead + cols
-    if o.corrupt_column:
-        out_cols.append(F.when(bad_any, F.concat_ws("\t", F.col("values"))).alias(o.corrupt_column))
-    keep = ["row_kind", "source_file", "sheet_row", "values"]
-    typed = raw.select(*out_cols, bad_any.alias("__bad"), *[F.col(k).alias("__" + k) for k in keep])
+    typed = typed_frame(raw, schema, positions, o, lead)
     return apply_parse_mode(typed, o)
 
 
@@ -544,7 +558,7 @@ def read_with_quarantine(spark: SparkSession, files: DataFrame, path: str, schem
     """
     options = dict(options, onBadFile="quarantine")
     typed = _typed(spark, path, files, schema, options)
-    public = [c for c in typed.columns if not c.startswith("__")]
+    public = [F.col(f"`{c}`") for c in typed.columns if not c.startswith("__")]
     data = typed.filter(F.col("__row_kind") == "d")
     good = data.filter(~F.col("__bad")).select(*public)
     bad = data.filter(F.col("__bad")).select(
