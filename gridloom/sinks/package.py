@@ -246,11 +246,13 @@ def update_workbook(data: bytes, updates: list, layout: Layout, mode: str) -> tu
         u.sheet_existed, u.n_rows, u.first_row = False, len(u.rows), layout.start_row + 1
     drop_parts: set = set()
     if "calcChain" in removed:
-        for rtype, target in info.rels.values():
-            if rtype == "calcChain":
-                drop_parts.add(target)
-                changed[rels_part] = _remove_relationship_type(read(rels_part), "calcChain")
-                changed["[Content_Types].xml"] = _remove_override(read("[Content_Types].xml"), target)
+        chains = {target for rtype, target in info.rels.values() if rtype == "calcChain"}
+        chains |= {n for n in zin.namelist() if posixpath.basename(n).lower() == "calcchain.xml"}
+        for target in chains:
+            drop_parts.add(target)
+            changed["[Content_Types].xml"] = _remove_override(read("[Content_Types].xml"), target)
+        if chains and rels_part in zin.NameToInfo:
+            changed[rels_part] = _remove_relationship_type(read(rels_part), "calcChain")
     out = io.BytesIO()
     with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as zout:
         for item in zin.infolist():
