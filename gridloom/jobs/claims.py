@@ -132,7 +132,7 @@ def scan_enforced_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _schema_rows(spark: SparkSession, files: DataFrame, **options) -> DataFrame:
     """(position, column_name, data_type) inferred from the data cells of the claims books."""
-    scan = scan_cells(spark, CLAIMS_GLOB, files=files, sheetName="Claims", **options)
+    scan = scan_cells(spark, CLAIMS_GLOB, files=files, sheetName="Claims", check_header=True, **options)
     width = len(scan.names)
     found = type_bits(scan.raw, list(range(width)), scan.options.sampling_ratio)
     rows = [(i, scan.names[i], type_of_bits(found.get(i, 0)).simpleString()) for i in range(width)]

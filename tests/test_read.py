@@ -116,3 +116,16 @@ def test_partition_filter_prunes_before_decoding(spark, books):
     assert {r["region"] for r in df.collect()} == {"n"}
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert plan.index("MapInArrow") < plan.index("= n) ELSE false")
+
+
+def test_inference_fails_on_a_file_with_another_header(spark):
+    from gridloom.operators.inference import infer_types  # noqa: F401
+    from gridloom.sources.workbooks import scan_cells
+
+    a = make_workbook({"S": ("sheet1.xml", HEADER + row(2, "x", 1, "1"))})
+    other = HEADER.replace(">amount<", ">total<")
+    b = make_workbook({"S": ("sheet1.xml", other + row(2, "y", 2, "2"))})
+    files = files_frame(spark, {"/h/a.xlsx": a, "/h/b.xlsx": b})
+    scan = scan_cells(spark, "/h/", files=files, check_header=True)
+    with pytest.raises(Exception, match=r"/h/b.xlsx.*header"):
+        scan.raw.count()
