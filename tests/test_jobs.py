@@ -167,3 +167,58 @@ def test_reports_ingest_and_totals(spark, tables_root):
 def test_failfast_names_file_and_row(spark, tables_root):
     with pytest.raises(Exception, match=r"malformed row \d+ \(0-based \d+\) in /landing/claims/"):
         claims.ingest_fail_fast(spark, os.path.join(tables_root, "sf0.001"))
+
+
+def _json_or_none(v, kind):
+    import json
+
+    if v is None:
+        return None
+    if kind == "tags":
+        return json.dumps(list(v), separators=(",", ":"), ensure_ascii=False)
+    d = {k: x for k, x in v.items() if x is not None}
+    return json.dumps(d, separators=(",", ":"), ensure_ascii=False)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_export_reload_round_trip_law(spark, tables_root, folder):
+    from collections import Counter
+
+    from gridloom.jobs import writes
+
+    tables = os.path.join(tables_root, folder)
+    src = pq.read_table(os.path.join(tables, "expense_lines.parquet")).to_pylist()
+    want = Counter()
+    for r in src:
+        ts = r["submitted_at"]
+        ts = ts.replace(microsecond=ts.microsecond // 1000 * 1000) if ts else None
+        amount = r["amount"]
+        amount = None if amount is not None and math.isnan(amount) else amount
+        want[(r["line_id"], r["claim_id"], r["office_code"], r["employee_ref"], r["category"], amount,
+              r["quantity"], r["currency"], r["incurred_on"], ts, r["approved"], r["account_number"],
+              _json_or_none(r["tags"], "tags"), _json_or_none(r["receipt"], "receipt"))] += 1
+    got = Counter(tuple(r) for r in writes.export_reload_roundtrip(spark, tables).collect())
+    assert got == want
+
+
+def test_plain_numbers_law(spark, tables_root):
+    from collections import Counter
+    from decimal import Decimal
+
+    from gridloom.jobs import writes
+
+    def plain(v):
+        if v is None or (isinstance(v, float) and math.isnan(v)):
+            return None
+        if isinstance(v, float) and math.isinf(v):
+            return "inf" if v > 0 else "-inf"
+        if isinstance(v, int):
+            return str(v)
+        s = format(Decimal(repr(v)), "f")
+        return s.rstrip("0").rstrip(".") if "." in s else s
+
+    tables = os.path.join(tables_root, "sf0.001")
+    src = pq.read_table(os.path.join(tables, "expense_lines.parquet"), columns=["line_id", "amount", "account_number"])
+    want = Counter((plain(a), plain(b), plain(c)) for a, b, c in zip(*[src.column(i).to_pylist() for i in range(3)]))
+    got = Counter(tuple(r) for r in writes.plain_number_format(spark, tables).collect())
+    assert got == want
