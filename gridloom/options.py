@@ -46,7 +46,7 @@ WRITE_OPTIONS = {
     "usePlainNumberFormat", "workbookPassword", "writeMode", "mode", "partitionColumns",
     "createSingleOutputFile", "sheetName", "naRep", "floatFormat", "index", "indexLabel", "indexLable",
     "startRow", "startColumn", "pandasWriteMode", "orderBy", "fileName", "rowIdColumns",
-    "maxRowsPerFile", "keyColumns", "columns",
+    "maxRowsPerFile", "keyColumns", "columns", "numPartitions",
 }
 
 
@@ -317,6 +317,7 @@ class WriteOptions:
     update_mode: str | None = None
     key_columns: list = field(default_factory=list)
     columns: list | None = None
+    num_partitions: int | None = None
     max_rows_per_file: int = MAX_SHEET_ROWS - 1
 
 
@@ -383,6 +384,7 @@ def write_options(options: dict) -> WriteOptions:
     o.update_mode = um
     cols = options.get("columns")
     o.columns = [cols] if isinstance(cols, str) else (list(cols) if cols else None)
+    o.num_partitions = _int("numPartitions", options.get("numPartitions"), 1)
     kc = options.get("keyColumns") or []
     o.key_columns = [kc] if isinstance(kc, str) else list(kc)
     mr = _int("maxRowsPerFile", options.get("maxRowsPerFile"), 1)

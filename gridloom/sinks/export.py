@@ -251,6 +251,10 @@ def write_workbooks(df: DataFrame, path: str, **options) -> DataFrame:
         # and every task writes few files, each sorted.
         pcols = [F.col(f"`{c}`") for c in o.partition_columns]
         placed = rendered.repartitionByRange(*pcols, *order).sortWithinPartitions(*pcols, *order)
+    elif o.num_partitions:
+        placed = (rendered.repartitionByRange(o.num_partitions, *order) if order
+                  else rendered.repartition(o.num_partitions))
+        placed = placed.sortWithinPartitions(*order) if order else placed
     else:
         placed = rendered
         target = spark.sparkContext.defaultParallelism

@@ -23,6 +23,7 @@ string table plus one batch of rows, whatever the sheet's row count.
 from __future__ import annotations
 
 import datetime as _dt
+import html
 import io
 import math
 import posixpath
@@ -451,6 +452,232 @@ def iter_sheet_cells(zf: zipfile.ZipFile, part: str, sst: list, styles: list,
     yield from done
 
 
+_ROW = re.compile(rb"<(?:\w+:)?row\b([^>]*?)(?:/>|>(.*?)</(?:\w+:)?row>)", re.S)
+_CELL = re.compile(rb"<(?:\w+:)?c\b([^>]*?)(?:/>|>(.*?)</(?:\w+:)?c>)", re.S)
+_ATTR_R = re.compile(rb'\br="([A-Za-z]{1,3})?(\d*)"')
+_ATTR_T = re.compile(rb'\bt="(\w+)"')
+_ATTR_S = re.compile(rb'\bs="(\d+)"')
+_VALUE = re.compile(rb"<(?:\w+:)?v(?:\s[^>]*)?>(.*?)</(?:\w+:)?v>", re.S)
+_TEXT = re.compile(rb"<(?:\w+:)?t(?:\s[^>]*)?>(.*?)</(?:\w+:)?t>", re.S)
+_PHONETIC = re.compile(rb"<(?:\w+:)?rPh\b.*?</(?:\w+:)?rPh>", re.S)
+_UNUSUAL = re.compile(rb"<!\[CDATA\[|<!--|<!DOCTYPE|<\?")
+_ROW_END = re.compile(rb"</(?:\w+:)?row>|<(?:\w+:)?row\b[^>]*/>")
+
+
+def _xml_text(raw: bytes) -> str:
+    text = raw.decode("utf-8")
+    if "&" in text:
+        text = html.unescape(text)
+    return text
+
+
+def fast_sheet_cells(zf: zipfile.ZipFile, part: str, sst: list, styles: list, first_col: int = 0,
+                     last_col: int | None = None, date1904: bool = False):
+    """Like ``iter_sheet_cells``, scanning the sheet with regular expressions.
+
+    Rows are cut from chunks of the inflated sheet at their closing tags, so
+    memory stays bounded.  Returns None when the sheet holds constructs the
+    scan does not handle (comments, CDATA, processing instructions, DTDs or
+    another encoding); the caller then uses the XML parser.
+    """
+    with zf.open(part) as fh:
+        head = fh.read(4096)
+    decl_end = head.find(b"?>") + 2 if head.startswith(b"<?xml") else 0
+    decl = head[:decl_end].lower()
+    if b"encoding" in decl and b"utf-8" not in decl:
+        return None
+    with zf.open(part) as fh:
+        while True:
+            chunk = fh.read(CHUNK)
+            if not chunk:
+                break
+            probe = chunk[decl_end:] if decl_end else chunk
+            decl_end = 0
+            if _UNUSUAL.search(probe):
+                return None
+    return _fast_rows(zf, part, sst, styles, first_col, last_col, date1904)
+
+
+# One whole cell with the usual attribute layout: reference, style, type, then a
+# value, an inline string or nothing (formulas before the value are skipped).
+_CELL_TUPLE = re.compile(
+    rb'<c r="([A-Z]{1,3})([0-9]+)"(?: s="([0-9]+)")?(?: t="([a-zA-Z]+)")?(?: s="([0-9]+)")?\s*'
+    rb'(?:/>|>(?:<f\b[^>]*?(?:/>|>[^<]*</f>))?(?:<v>([^<]*)</v>|<is>(.*?)</is>)?</c>)', re.S)
+_SIMPLE_T = re.compile(rb'<t(?: xml:space="preserve")?>([^<]*)</t>')
+
+
+def _fast_rows(zf, part, sst, styles, first_col, last_col, date1904):
+    pending = b""
+    state = {"row": -1}
+    with zf.open(part) as fh:
+        while True:
+            chunk = fh.read(CHUNK)
+            data = pending + chunk
+            if chunk:
+                cut = _last_row_end(data)
+                if cut is None:
+                    pending = data
+                    continue
+                pending = data[cut:]
+                data = data[:cut]
+            else:
+                pending = b""
+            cells = _CELL_TUPLE.findall(data)
+            if cells and len(cells) == data.count(b"<c ") and b"<c>" not in data:
+                yield from _tuple_rows(cells, sst, styles, first_col, last_col, date1904, state)
+            else:
+                yield from _generic_rows(data, sst, styles, first_col, last_col, date1904, state)
+            if not chunk:
+                break
+
+
+def _last_row_end(data: bytes):
+    """Offset just after the last closing row tag (``</row>`` or ``</x:row>``), or None."""
+    i = len(data)
+    while True:
+        i = data.rfind(b"row>", 0, i)
+        if i <= 0:
+            return None
+        if data[i - 1] in b"/:":
+            return i + 4
+        i -= 1
+
+
+def _tuple_rows(cells, sst, styles, first_col, last_col, date1904, state):
+    """Rows from (column letters, row number, style, type, style, value, inline) tuples."""
+    n_styles = len(styles)
+    letters_cache: dict = {}
+    style_cache: dict = {}
+    dates: dict = {}
+    current = None
+    row: dict = {}
+    for letters, rownum, s1, t, s2, v, inline in cells:
+        if rownum != current:
+            if row:
+                yield state["row"], row
+                row = {}
+            current = rownum
+            state["row"] = int(rownum) - 1
+        col = letters_cache.get(letters)
+        if col is None:
+            col = letters_cache[letters] = column_index(letters.decode())
+        if col < first_col or (last_col is not None and col > last_col):
+            continue
+        key = col - first_col
+        if not t or t == b"n":
+            if not v:
+                continue
+            si = s1 or s2
+            kind = style_cache.get(si)
+            if kind is None:
+                idx = int(si) if si else 0
+                kind = style_cache[si] = (styles[idx] if idx < n_styles else None) or "n"
+            if kind == "n":
+                row[key] = ("n", v.decode().strip())
+            else:
+                iso = dates.get(v)
+                if iso is None:
+                    if len(dates) > 100_000:
+                        dates.clear()
+                    iso = dates[v] = serial_text(v.decode().strip(), date1904)
+                row[key] = (kind, iso)
+        elif t == b"s":
+            if not v:
+                continue
+            try:
+                value = sst[int(v)]
+            except (ValueError, IndexError):
+                raise WorkbookError(f"shared string {v.decode()!r} out of range") from None
+            if value:
+                row[key] = ("s", value)
+        elif t == b"inlineStr":
+            if not inline:
+                continue
+            m = _SIMPLE_T.fullmatch(inline)
+            if m:
+                value = _xml_text(m.group(1))
+            else:
+                body = _PHONETIC.sub(b"", inline) if b"rPh" in inline else inline
+                value = "".join(_xml_text(x) for x in _TEXT.findall(body))
+            value = unescape_text(value)
+            if value:
+                row[key] = ("s", value)
+        elif not v:
+            continue
+        elif t == b"str":
+            value = unescape_text(_xml_text(v))
+            if value:
+                row[key] = ("s", value)
+        elif t == b"b":
+            row[key] = ("b", "true" if v.strip() in (b"1", b"true") else "false")
+        elif t == b"e":
+            row[key] = ("e", _xml_text(v))
+        else:
+            row[key] = ("s", _xml_text(v))
+    if row:
+        yield state["row"], row
+
+
+def _generic_rows(data, sst, styles, first_col, last_col, date1904, state):
+    n_styles = len(styles)
+    for row in _ROW.finditer(data):
+        attrs, body = row.group(1), row.group(2)
+        m = _ATTR_R.search(attrs)
+        state["row"] = int(m.group(2)) - 1 if m and m.group(2) else state["row"] + 1
+        if not body:
+            continue
+        cells = {}
+        col = -1
+        for cm in _CELL.finditer(body):
+            cattrs, inner = cm.group(1), cm.group(2)
+            rm = _ATTR_R.search(cattrs)
+            col = column_index(rm.group(1).decode()) if rm and rm.group(1) else col + 1
+            if not inner or col < first_col or (last_col is not None and col > last_col):
+                continue
+            tm = _ATTR_T.search(cattrs)
+            t = tm.group(1) if tm else b"n"
+            if t == b"inlineStr":
+                body_is = _PHONETIC.sub(b"", inner) if b"rPh" in inner else inner
+                value = unescape_text("".join(_xml_text(x) for x in _TEXT.findall(body_is)))
+                if value == "":
+                    continue
+                cells[col - first_col] = ("s", value)
+                continue
+            vm = _VALUE.search(inner)
+            if vm is None or not vm.group(1):
+                continue
+            text = _xml_text(vm.group(1))
+            if t == b"s":
+                try:
+                    value = sst[int(text)]
+                except (ValueError, IndexError):
+                    raise WorkbookError(f"shared string {text!r} out of range") from None
+                if value == "":
+                    continue
+                cells[col - first_col] = ("s", value)
+            elif t == b"str":
+                value = unescape_text(text)
+                if value:
+                    cells[col - first_col] = ("s", value)
+            elif t == b"b":
+                cells[col - first_col] = ("b", "true" if text.strip() in ("1", "true") else "false")
+            elif t == b"e":
+                cells[col - first_col] = ("e", text)
+            elif t == b"d":
+                if text:
+                    cells[col - first_col] = ("s", text)
+            else:
+                sm = _ATTR_S.search(cattrs)
+                si = int(sm.group(1)) if sm else 0
+                kind = (styles[si] if si < n_styles else None) or "n"
+                value = text.strip()
+                if kind != "n":
+                    value = serial_text(value, date1904)
+                cells[col - first_col] = (kind, value)
+        if cells:
+            yield state["row"], cells
+
+
 def _assemble(cells: dict) -> tuple:
     width = max(cells) + 1
     kinds = ["_"] * width
@@ -500,7 +727,9 @@ def decode_workbook(data: bytes, spec: SheetSpec):
     _, part = choose_sheet(info, spec.sheet)
     sst = shared_strings(zf, info)
     styles = style_kinds(zf, info)
-    cells = iter_sheet_cells(zf, part, sst, styles, spec.first_col, spec.last_col, info.date1904)
+    cells = fast_sheet_cells(zf, part, sst, styles, spec.first_col, spec.last_col, info.date1904)
+    if cells is None:
+        cells = iter_sheet_cells(zf, part, sst, styles, spec.first_col, spec.last_col, info.date1904)
     return info.date1904, _select_rows(cells, spec)
 
 

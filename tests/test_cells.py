@@ -123,3 +123,48 @@ def test_rejects_doctype_and_broken_zip():
     good = make_workbook({"S": ("sheet1.xml", "")})
     with pytest.raises(WorkbookError, match="not a workbook"):
         rows_of(good[: len(good) // 2])
+
+
+def _both_paths(data: bytes, sheet=None, first_col=0, last_col=None):
+    import gridloom.sources.cells as c
+
+    zf = c.open_package(data)
+    info = c.workbook_info(zf)
+    _, part = c.choose_sheet(info, sheet)
+    sst, styles = c.shared_strings(zf, info), c.style_kinds(zf, info)
+    fast = c.fast_sheet_cells(zf, part, sst, styles, first_col, last_col, info.date1904)
+    slow = c.iter_sheet_cells(zf, part, sst, styles, first_col, last_col, info.date1904)
+    return (list(fast) if fast is not None else None), list(slow)
+
+
+def test_fast_and_parser_paths_agree_on_every_landed_workbook(tables_root):
+    import os
+
+    import pyarrow.parquet as pq
+
+    from gridloom.sources.cells import WorkbookError, open_package, workbook_info
+
+    for folder in ("sf0.01", "odd"):
+        for f in pq.read_table(os.path.join(tables_root, folder, "workbook_files.parquet")).to_pylist():
+            try:
+                info = workbook_info(open_package(f["content"]))
+            except WorkbookError:
+                continue
+            for name, _, _ in info.sheets:
+                fast, slow = _both_paths(f["content"], name)
+                assert fast == slow, (f["path"], name)
+                fast, slow = _both_paths(f["content"], name, first_col=1, last_col=3)
+                assert fast == slow, (f["path"], name)
+
+
+def test_fast_path_falls_back_or_agrees_on_odd_markup():
+    bodies = [
+        '<row r="1"><c r="A1" s="0" t="s"><v>0</v></c><c t="b" r="B1"><v>1</v></c></row>',
+        '<row><c><v>1</v></c><c r="C1"><f>A1</f><v>2</v></c></row><row r="3"/>',
+        '<row r="1"><c r="A1"><!-- note --><v>1</v></c></row>',
+        '<row r="1"><c r="A1" t="inlineStr"><is><r><t>a&amp;</t></r><r><t>b</t></r><rPh><t>x</t></rPh></is></c></row>',
+        '<row r="1"><c r="A1" t="str"><f t="shared" si="0"/><v>x&lt;y</v></c><c r="B1" t="e"><v>#N/A</v></c></row>',
+    ]
+    for body in bodies:
+        fast, slow = _both_paths(make_workbook({"S": ("sheet1.xml", body)}, ["s0"]))
+        assert fast is None or fast == slow, body
