@@ -30,6 +30,8 @@ LOCALE_IDS = {"de-DE": "407", "en-US": "409", "en-GB": "809", "fr-FR": "40C", "n
 
 # Cell styles written by the encoder: index -> (number format id, format code or None).
 STYLE_GENERAL, STYLE_DATE, STYLE_DATETIME, STYLE_PLAIN = 0, 1, 2, 3
+# Deflate level of written parts: level 3 takes half the time of the default for ~15% larger files.
+COMPRESS_LEVEL = 3
 
 _BAD_XML = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f￾￿]")
 _ESCAPE_LIKE = re.compile(r"_(x[0-9A-Fa-f]{4}_)")
@@ -200,60 +202,73 @@ class CellRenderer:
         self.date_style = STYLE_DATE
         self.datetime_style = STYLE_DATETIME
 
-    def _text(self, ref: str, text: str, column: str, row_values) -> str:
-        if utf16_length(text) > MAX_CELL_CHARS:
-            ids = ", ".join(f"{n}={row_values[i]!r}" for n, i in self.layout.id_columns) or "a row"
-            raise CellTooLong(
-                f"text in column {column} at {ids} has {utf16_length(text)} characters; "
-                f"a cell holds at most {MAX_CELL_CHARS}")
-        return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{escape_text(text)}</t></is></c>'
-
-    def _missing(self, ref: str) -> str:
-        if self.na is None:
-            return ""
-        return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{self.na}</t></is></c>'
-
-    def row(self, r: int, values, index_value=None) -> str:
-        n = r + 1
-        parts = [f'<row r="{n}">']
-        if self.layout.index:
-            parts.append(f'<c r="{self.index_letter}{n}"{self.num_style}><v>{index_value}</v></c>')
-        for i, v in enumerate(values):
-            ref = f"{self.letters[i]}{n}"
-            kind = self.layout.kinds[i]
-            if v is None:
-                parts.append(self._missing(ref))
-            elif kind == "str":
-                parts.append(self._text(ref, v, self.layout.names[i], values))
-            elif kind == "float":
-                if math.isnan(v):
-                    parts.append(self._missing(ref))
-                elif math.isinf(v):
-                    parts.append(self._text(ref, "inf" if v > 0 else "-inf", self.layout.names[i], values))
+    def column_cells(self, i: int, values: list, rows: range, row_values=None) -> list:
+        """XML of one column's cells for consecutive sheet rows (1-based numbers in ``rows``)."""
+        letter = self.letters[i]
+        kind = self.layout.kinds[i]
+        name = self.layout.names[i]
+        na = self.na
+        missing = (lambda r: "") if na is None else (
+            lambda r: f'<c r="{letter}{r}" t="inlineStr"><is><t xml:space="preserve">{na}</t></is></c>')
+        ns = self.num_style
+
+        def text(v, r, k):
+            if len(v) * 2 > MAX_CELL_CHARS and utf16_length(v) > MAX_CELL_CHARS:
+                ids = ", ".join(f"{n}={row_values[j][k]!r}" for n, j in self.layout.id_columns) if row_values else ""
+                raise CellTooLong(f"text in column {name} at {ids or 'a row'} has {utf16_length(v)} characters; "
+                                  f"a cell holds at most {MAX_CELL_CHARS}")
+            return f'<c r="{letter}{r}" t="inlineStr"><is><t xml:space="preserve">{escape_text(v)}</t></is></c>'
+
+        if kind == "str":
+            return [missing(r) if v is None else text(v, r, k) for k, (v, r) in enumerate(zip(values, rows))]
+        if kind == "float":
+            fmt = self.layout.float_format
+            out = []
+            for k, (v, r) in enumerate(zip(values, rows)):
+                if v is None or v != v:
+                    out.append(missing(r))
+                elif v in (math.inf, -math.inf):
+                    out.append(text("inf" if v > 0 else "-inf", r, k))
                 else:
-                    if self.layout.float_format:
-                        v = float(self.layout.float_format % v)
-                    parts.append(f'<c r="{ref}"{self.num_style}><v>{number_text(v)}</v></c>')
-            elif kind == "int":
-                v = int(v)
-                if abs(v) > MAX_EXACT_INT:
-                    parts.append(self._text(ref, str(v), self.layout.names[i], values))
-                else:
-                    parts.append(f'<c r="{ref}"{self.num_style}><v>{v}</v></c>')
-            elif kind == "bool":
-                parts.append(f'<c r="{ref}" t="b"><v>{1 if v else 0}</v></c>')
-            elif kind == "date":
-                parts.append(f'<c r="{ref}" s="{self.date_style}"><v>{date_serial(v)}</v></c>')
-            elif kind == "timestamp":
-                parts.append(f'<c r="{ref}" s="{self.datetime_style}"><v>{number_text(datetime_serial(v))}</v></c>')
-            elif kind == "decimal":
-                d = v if isinstance(v, Decimal) else Decimal(str(v))
-                text = format(d, "f")
-                parts.append(f'<c r="{ref}"{self.num_style}><v>{text}</v></c>')
-            else:
-                parts.append(self._text(ref, str(v), self.layout.names[i], values))
-        parts.append("</row>")
-        return "".join(parts)
+                    if fmt:
+                        v = float(fmt % v)
+                    t = repr(v)
+                    if t.endswith(".0"):
+                        t = t[:-2]
+                    out.append(f'<c r="{letter}{r}"{ns}><v>{t}</v></c>')
+            return out
+        if kind == "int":
+            return [missing(r) if v is None else (
+                text(str(int(v)), r, k) if abs(v) > MAX_EXACT_INT else f'<c r="{letter}{r}"{ns}><v>{int(v)}</v></c>')
+                for k, (v, r) in enumerate(zip(values, rows))]
+        if kind == "date":
+            st = self.date_style
+            return [missing(r) if v is None else f'<c r="{letter}{r}" s="{st}"><v>{date_serial(v)}</v></c>'
+                    for v, r in zip(values, rows)]
+        if kind == "timestamp":
+            st = self.datetime_style
+            return [missing(r) if v is None else
+                    f'<c r="{letter}{r}" s="{st}"><v>{number_text(datetime_serial(v))}</v></c>'
+                    for v, r in zip(values, rows)]
+        if kind == "bool":
+            return [missing(r) if v is None else f'<c r="{letter}{r}" t="b"><v>{1 if v else 0}</v></c>'
+                    for v, r in zip(values, rows)]
+        if kind == "decimal":
+            return [missing(r) if v is None else
+                    f'<c r="{letter}{r}"{ns}><v>{format(v if isinstance(v, Decimal) else Decimal(str(v)), "f")}</v></c>'
+                    for v, r in zip(values, rows)]
+        return [missing(r) if v is None else text(str(v), r, k) for k, (v, r) in enumerate(zip(values, rows))]
+
+    def rows_xml(self, columns: list, first_row: int, index_start: int = 0) -> str:
+        """XML of consecutive sheet rows from column lists; ``first_row`` is 0-based."""
+        n = len(columns[0]) if columns else 0
+        rows = range(first_row + 1, first_row + 1 + n)
+        cells = [self.column_cells(i, col, rows, columns) for i, col in enumerate(columns)]
+        if self.layout.index:
+            letter = self.index_letter
+            cells.insert(0, [f'<c r="{letter}{r}"{self.num_style}><v>{index_start + k}</v></c>'
+                             for k, r in enumerate(rows)])
+        return "".join(f'<row r="{r}">' + "".join(parts) + "</row>" for r, *parts in zip(rows, *cells))
 
     def header_row(self, r: int) -> str:
         n = r + 1
@@ -273,14 +288,13 @@ class CellRenderer:
 class WorkbookWriter:
     """Streams one single-sheet workbook into a binary output stream."""
 
-    FLUSH_ROWS = 512
 
     def __init__(self, out, layout: Layout, max_rows: int):
         self.out = out
         self.layout = layout
         self.max_rows = max_rows
         self.render = CellRenderer(layout)
-        self.zf = zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED, allowZip64=True)
+        self.zf = zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED, allowZip64=True, compresslevel=COMPRESS_LEVEL)
         self.sheet = self.zf.open("xl/worksheets/sheet1.xml", "w", force_zip64=True)
         self.sheet.write((XML_DECL + f'<worksheet xmlns="{MAIN}" xmlns:r="{REL}"><sheetData>').encode())
         self.next_row = layout.start_row
@@ -290,15 +304,16 @@ class WorkbookWriter:
             self.pending.append(self.render.header_row(self.next_row))
             self.next_row += 1
 
-    def add(self, values) -> None:
-        if self.n_rows >= self.max_rows:
+    def add_columns(self, columns: list) -> None:
+        """Append rows given as one list per column (already in row order)."""
+        n = len(columns[0]) if columns else 0
+        if self.n_rows + n > self.max_rows:
             raise SheetFull(f"sheet {self.layout.sheet!r} would exceed {self.max_rows} data rows")
-        index_value = self.layout.index_offset + self.n_rows if self.layout.index else None
-        self.pending.append(self.render.row(self.next_row, values, index_value))
-        self.next_row += 1
-        self.n_rows += 1
-        if len(self.pending) >= self.FLUSH_ROWS:
-            self._flush()
+        self._flush()
+        xml = self.render.rows_xml(columns, self.next_row, self.layout.index_offset + self.n_rows)
+        self.sheet.write(xml.encode("utf-8"))
+        self.next_row += n
+        self.n_rows += n
 
     def _flush(self) -> None:
         if self.pending:

@@ -148,24 +148,34 @@ def _writer_task(layout: Layout, staging: str, run: str, ext: str, o: WriteOptio
             data = [cols[c] for c in data_cols]
             keys = [cols[c] for c in (key_cols if named else group_cols)]
             names = cols[name_col] if named else None
-            for i in range(batch.num_rows):
-                key = tuple(k[i] for k in keys)
-                if named:
-                    fname = names[i]
-                    if state["writer"] is not None and state["final"] != fname:
-                        close()
+            n = batch.num_rows
+            start = 0
+            while start < n:
+                key = tuple(k[start] for k in keys)
+                fname = names[start] if named else None
+                end = start + 1
+                while end < n and (names[end] == fname if named else tuple(k[end] for k in keys) == key):
+                    end += 1
+                if state["writer"] is not None and (
+                        (named and state["final"] != fname) or (not named and state["key"] != key)):
+                    close()
+                pos = start
+                while pos < end:
                     if state["writer"] is None:
                         open_new(key, fname)
-                else:
-                    if state["writer"] is not None and (state["key"] != key or state["writer"].n_rows >= max_rows):
+                        if not named:
+                            state["final"] = folder_name(key)
+                    w = state["writer"]
+                    room = end - pos if named else min(end - pos, max_rows - w.n_rows)
+                    if room <= 0:
                         close()
-                    if state["writer"] is None:
-                        open_new(key, None)
-                        state["final"] = folder_name(key)
-                try:
-                    state["writer"].add([d[i] for d in data])
-                except SheetFull as exc:
-                    raise SheetFull(f"workbook {state['final']}: {exc}") from None
+                        continue
+                    try:
+                        w.add_columns([d[pos:pos + room] for d in data])
+                    except SheetFull as exc:
+                        raise SheetFull(f"workbook {state['final']}: {exc}") from None
+                    pos += room
+                start = end
         close()
         if manifest["file_name"]:
             yield pa.RecordBatch.from_pydict(

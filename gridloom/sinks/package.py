@@ -60,15 +60,11 @@ def _sheet_xml(rows_xml: str) -> bytes:
 
 
 def _rows_xml(render: CellRenderer, rows: list, first: int, header: bool, index_start: int = 0) -> str:
-    parts = []
-    r = first
-    if header:
-        parts.append(render.header_row(r))
-        r += 1
-    for i, values in enumerate(rows):
-        parts.append(render.row(r, values, index_start + i))
-        r += 1
-    return "".join(parts)
+    out = render.header_row(first) if header else ""
+    if rows:
+        columns = [list(c) for c in zip(*rows)]
+        out += render.rows_xml(columns, first + (1 if header else 0), index_start)
+    return out
 
 
 def _insert_rows(xml: bytes, rows_xml: str) -> bytes:
