@@ -42,6 +42,7 @@ def ship_package(spark: SparkSession) -> None:
     ``addPyFile``, so executors on any machine receive it.
     """
     import hashlib
+    import io
     import os
     import posixpath
     import zipfile
@@ -49,7 +50,7 @@ def ship_package(spark: SparkSession) -> None:
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
-    from gridloom.plans.storage import shared_dir
+    from gridloom.plans import storage
 
     root = os.path.dirname(os.path.abspath(__file__))
     entries = []
@@ -63,14 +64,18 @@ def ship_package(spark: SparkSession) -> None:
         digest.update(arc.encode())
         with open(full, "rb") as fh:
             digest.update(fh.read())
-    target_dir = posixpath.join(shared_dir(spark), "gridloom", "packages")
-    os.makedirs(target_dir, exist_ok=True)
-    target = posixpath.join(target_dir, f"gridloom-{digest.hexdigest()[:12]}.zip")
-    if not os.path.exists(target):
-        tmp = f"{target}.{os.getpid()}.part"
-        with zipfile.ZipFile(tmp, "w", zipfile.ZIP_DEFLATED) as zf:
+    target = posixpath.join(storage.shared_dir(spark), "gridloom", "packages",
+                            f"gridloom-{digest.hexdigest()[:12]}.zip")
+    if not storage.exists(target):
+        buf = io.BytesIO()
+        with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
             for full, arc in sorted(entries):
                 zf.write(full, arc)
-        os.replace(tmp, target)
+        staged = f"{target}.{storage.run_id()}.part"
+        storage.write_bytes(staged, buf.getvalue())
+        if storage.exists(target):
+            storage.remove_own_file(staged)
+        else:
+            storage.move(staged, target)
     spark.sparkContext.addPyFile(target)
     _SHIPPED.add(app)

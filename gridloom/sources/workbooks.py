@@ -41,6 +41,8 @@ RAW_FIELDS = [
     StructField("values", ArrayType(StringType(), True), True),
 ]
 FILE_COLUMNS = ("path", "content")
+# Rows of the first file that set the column count of a read without header or schema.
+WIDTH_ROWS = 1000
 
 
 # ---------------------------------------------------------------------------
@@ -323,8 +325,9 @@ def _probe(spark: SparkSession, files: DataFrame, o: ReadOptions, need_width: bo
     if not first:
         return None, [], 0
     sample = files.filter(F.col("path").isin(first))
-    spec = _spec(o, header_only=not need_width, max_data_rows=None, on_bad_file="quarantine", n_rows=None,
-                 skip_footer=0, keep_undefined_rows=False)
+    # Without a header the column count comes from the first rows of the first file.
+    spec = _spec(o, header_only=not need_width, max_data_rows=o.excerpt_size or WIDTH_ROWS,
+                 on_bad_file="quarantine", n_rows=None, skip_footer=0, keep_undefined_rows=False)
     raw = decode_files(sample, spec)
     stats = (raw.filter(F.col("row_kind") != "x")
              .groupBy("source_file")
@@ -443,7 +446,7 @@ def scan_cells(spark: SparkSession, path: str | None = None, *, files: DataFrame
 
 def _scan(spark: SparkSession, files: DataFrame, root: str, o: ReadOptions, keep_header: bool = False,
           check_header: bool = True, keep_footer: bool = False) -> CellScan:
-    need_width = not o.header or (o.schema is None and not o.columns)
+    need_width = not o.header and o.schema is None
     need_header = o.header and (o.schema is None or check_header)
     first_path, header, width = _probe(spark, files, o, need_width=need_width, need_header=need_header)
     pnames = partition_names(first_path, root) if first_path else []
