@@ -8,7 +8,6 @@ landing paths; the landing area itself is never modified.
 
 from __future__ import annotations
 
-import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -27,7 +27,6 @@ from pyspark.sql.types import (
     ArrayType, BooleanType, IntegerType, StringType, StructField, StructType,
 )
 
-from gridloom.functions import cells as fc
 from gridloom.functions import sql as sq
 from gridloom.options import ReadOptions, check_path, read_options
 from gridloom.sources.cells import SheetSpec, WorkbookError, decode_workbook

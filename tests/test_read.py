@@ -119,7 +119,6 @@ def test_partition_filter_prunes_before_decoding(spark, books):
 
 
 def test_inference_fails_on_a_file_with_another_header(spark):
-    from gridloom.operators.inference import infer_types  # noqa: F401
     from gridloom.sources.workbooks import scan_cells
 
     a = make_workbook({"S": ("sheet1.xml", HEADER + row(2, "x", 1, "1"))})
