@@ -200,6 +200,7 @@ class ReadOptions:
     partition_filter: object = None
     on_bad_file: str = "fail"
     batch_rows: int = 4096
+    max_part_bytes: int | None = None
     parallelism: int | None = None
 
 
@@ -287,7 +288,7 @@ def read_options(options: dict, schema: StructType | None = None) -> ReadOptions
     if rows:
         o.batch_rows = rows
     _int("tempFileThreshold", options.get("tempFileThreshold"), 0)
-    _int("maxByteArraySize", options.get("maxByteArraySize"), 0)
+    o.max_part_bytes = _int("maxByteArraySize", options.get("maxByteArraySize"), 1)
     o.parallelism = _int("parallelism", options.get("parallelism"), 1)
     return o
 

@@ -101,6 +101,7 @@ class SheetSpec:
     on_bad_file: str = "fail"  # fail | quarantine
     password: str | None = None
     batch_rows: int = 4096
+    max_part_bytes: int = MAX_PART_BYTES
 
 
 @dataclass
@@ -170,13 +171,20 @@ def _local(name: str) -> str:
     return name.rsplit(" ", 1)[-1]
 
 
-def _read_part(zf: zipfile.ZipFile, name: str) -> bytes:
+def _read_part(zf: zipfile.ZipFile, name: str, limit: int = MAX_PART_BYTES) -> bytes:
     info = zf.getinfo(name)
-    if info.file_size > MAX_PART_BYTES:
-        raise WorkbookError(f"part {name} inflates to {info.file_size} bytes")
+    if info.file_size > limit:
+        raise WorkbookError(f"part {name} inflates to {info.file_size} bytes, above the limit of {limit}")
     return zf.read(name)
 
 
+def check_part_sizes(zf: zipfile.ZipFile, limit: int) -> None:
+    """Reject packages whose parts inflate beyond ``limit`` bytes before reading any of them."""
+    for info in zf.infolist():
+        if info.file_size > limit:
+            raise WorkbookError(f"part {info.filename} inflates to {info.file_size} bytes, above the limit of {limit}")
+
+
 def _find_part(zf: zipfile.ZipFile, name: str) -> str | None:
     name = name.lstrip("/")
     if name in zf.NameToInfo:
@@ -723,6 +731,7 @@ def choose_sheet(info: WorkbookInfo, sheet: str | None):
 def decode_workbook(data: bytes, spec: SheetSpec):
     """Decode one workbook into (date1904, iterator of Row) under ``spec``."""
     zf = open_package(data, spec.password)
+    check_part_sizes(zf, spec.max_part_bytes)
     info = workbook_info(zf)
     _, part = choose_sheet(info, spec.sheet)
     sst = shared_strings(zf, info)

@@ -158,6 +158,8 @@ def _spec(o: ReadOptions, **overrides) -> SheetSpec:
         max_data_rows=o.excerpt_size if o.infer_schema else None,
         on_bad_file=o.on_bad_file, password=o.password, batch_rows=o.batch_rows,
     )
+    if o.max_part_bytes:
+        spec.max_part_bytes = o.max_part_bytes
     for k, v in overrides.items():
         setattr(spec, k, v)
     return spec

@@ -222,3 +222,41 @@ def test_plain_numbers_law(spark, tables_root):
     want = Counter((plain(a), plain(b), plain(c)) for a, b, c in zip(*[src.column(i).to_pylist() for i in range(3)]))
     got = Counter(tuple(r) for r in writes.plain_number_format(spark, tables).collect())
     assert got == want
+
+
+def _books(tables: str, prefix: str, sheet: str):
+    t = pq.read_table(os.path.join(tables, "workbook_files.parquet")).to_pylist()
+    for f in t:
+        name = f["path"].rsplit("/", 1)[1]
+        if f["path"].startswith(prefix) and (fnmatch.fnmatchcase(name, "2024-*.xlsx")
+                                             or fnmatch.fnmatchcase(name, "2024-*.xlsm")):
+            yield f["path"], brute_sheet(f["content"], sheet)[1]
+
+
+def test_region_options_match_brute_force(spark, tables_root):
+    from gridloom.jobs import claims as cj, reports as rj
+
+    tables = os.path.join(tables_root, "sf0.01")
+    claims_books = dict(_books(tables, "/landing/claims/", "Claims"))
+    limited = {(r["source_file"], r["sheet_row"]) for r in cj.limit_rows(spark, tables).collect()}
+    assert limited == {(p, r) for p, rows in claims_books.items() for r in rows if 1 <= r <= 10}
+    gaps = {(r["source_file"], r["sheet_row"]) for r in cj.keep_undefined_rows(spark, tables).collect()}
+    assert gaps == {(p, r) for p, rows in claims_books.items() for r in range(1, max(rows) + 1)}
+
+    report_books = dict(_books(tables, "/landing/reports/", "Detail"))
+    ranged = {(r["source_file"], r["sheet_row"]): (r["Employee"], r["Category"])
+              for r in rj.select_cell_range(spark, tables).collect()}
+    want = {}
+    for p, rows in report_books.items():
+        for r, cells in rows.items():
+            if 3 <= r <= 39 and any(c in cells for c in (1, 2, 3)):
+                want[(p, r)] = tuple(cells[c][1] if c in cells else None for c in (2, 3))
+    assert ranged == want
+    footer = {(r["source_file"], r["sheet_row"]) for r in rj.skip_footer(spark, tables).collect()}
+    want = set()
+    for p, rows in report_books.items():
+        body = sorted(r for r, cells in rows.items() if r > 3 and any(c >= 1 for c in cells))
+        want |= {(p, r) for r in body[:-2]}
+    assert footer == want
+    sheet = {(r["source_file"], r["sheet_row"]) for r in rj.scan_sheet(spark, tables).collect()}
+    assert sheet == {(p, r) for p, rows in report_books.items() for r in rows}
