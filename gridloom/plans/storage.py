@@ -30,6 +30,12 @@ def read_file(path: str) -> bytes:
         return fh.read()
 
 
+def open_input(path: str):
+    """A seekable binary file, so large workbooks are read part by part, not whole."""
+    fs, p = resolve(path)
+    return fs.open_input_file(p)
+
+
 def open_output(path: str):
     fs, p = resolve(path)
     fs.create_dir(posixpath.dirname(p), recursive=True)

@@ -7,10 +7,10 @@ from pyspark.sql import SparkSession
 
 def get_session(master: str | None = None, app: str = "gridloom", shuffle_partitions: int | None = None,
                 extra: dict | None = None) -> SparkSession:
-    """Create or reuse a session: AQE on, UTC session time, Arrow batches kept small.
+    """Create or reuse a session: AQE on, UTC session time, Arrow batches bounded in bytes.
 
-    Workbooks travel to the decoders as Arrow batches of whole files, so the
-    batch row count is kept low to bound task memory.
+    Workbooks read from a table travel to the decoders as Arrow batches of
+    whole files, so batches are cut at 64 MiB as well as at 10,000 rows.
     """
     b = SparkSession.builder.appName(app)
     if master:
@@ -20,7 +20,8 @@ def get_session(master: str | None = None, app: str = "gridloom", shuffle_partit
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
-        "spark.sql.execution.arrow.maxRecordsPerBatch": "64",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "10000",
+        "spark.sql.execution.arrow.maxBytesPerBatch": str(64 << 20),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -696,8 +696,17 @@ def _assemble(cells: dict) -> tuple:
     return "".join(kinds), values
 
 
-def open_package(data: bytes, password: str | None = None) -> zipfile.ZipFile:
-    """Open workbook bytes as a ZIP package, decrypting protected workbooks."""
+def open_package(data, password: str | None = None) -> zipfile.ZipFile:
+    """Open workbook bytes, or a seekable binary file, as a ZIP package, decrypting protected workbooks."""
+    if not isinstance(data, (bytes, bytearray)):
+        head = data.read(8)
+        data.seek(0)
+        if head != CFB_MAGIC:
+            try:
+                return zipfile.ZipFile(data)
+            except zipfile.BadZipFile as exc:
+                raise WorkbookError(f"not a workbook package ({exc})") from None
+        data = data.read()
     if data[:8] == CFB_MAGIC:
         if password is None:
             raise WorkbookError("the workbook is encrypted and no password was given")
@@ -728,8 +737,8 @@ def choose_sheet(info: WorkbookInfo, sheet: str | None):
     return name, part
 
 
-def decode_workbook(data: bytes, spec: SheetSpec):
-    """Decode one workbook into (date1904, iterator of Row) under ``spec``."""
+def decode_workbook(data, spec: SheetSpec):
+    """Decode one workbook (bytes or a seekable binary file) into (date1904, iterator of Row) under ``spec``."""
     zf = open_package(data, spec.password)
     check_part_sizes(zf, spec.max_part_bytes)
     info = workbook_info(zf)

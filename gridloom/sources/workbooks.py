@@ -165,10 +165,10 @@ def _spec(o: ReadOptions, **overrides) -> SheetSpec:
     return spec
 
 
-def _read_bytes(path: str) -> bytes:
-    from gridloom.plans.storage import read_file
+def _open_file(path: str):
+    from gridloom.plans.storage import open_input
 
-    return read_file(path)
+    return open_input(path)
 
 
 def _decoder(spec: SheetSpec, passthrough: list, has_content: bool):
@@ -214,8 +214,12 @@ def _decoder(spec: SheetSpec, passthrough: list, has_content: bool):
                     buf["values"].append(row.values)
                     for name in passthrough:
                         buf[name].append(extras[name][i])
+                handle = None
                 try:
-                    data = contents[i].as_py() if has_content else _read_bytes(path)
+                    if has_content:
+                        data = contents[i].as_py()
+                    else:
+                        data = handle = _open_file(path)
                     if data is None:
                         raise WorkbookError("no content")
                     date1904, rows = decode_workbook(data, spec)
@@ -236,6 +240,9 @@ def _decoder(spec: SheetSpec, passthrough: list, has_content: bool):
                         n += 1
                     else:
                         raise WorkbookError(f"cannot read workbook {path}: {reason}") from None
+                finally:
+                    if handle is not None:
+                        handle.close()
         if n:
             yield emit(buf, extra_types)
 
