@@ -298,26 +298,25 @@ def connector_names(header: list, width: int) -> list:
 
 
 def pandas_names(header: list, width: int) -> list:
-    """Header names where blank gives ``Unnamed: <i>`` and repeats get ``.1``, ``.2`` ..."""
-    out = []
-    seen: dict = {}
-    for i in range(width):
-        t = header[i] if i < len(header) else None
-        if t in (None, ""):
-            out.append(f"Unnamed: {i}")
-            continue
-        if t in seen:
-            seen[t] += 1
-            name = f"{t}.{seen[t]}"
-            while name in seen:
-                seen[t] += 1
-                name = f"{t}.{seen[t]}"
-            out.append(name)
-            seen[name] = 0
-        else:
-            seen[t] = 0
-            out.append(t)
-    return out
+    """Header names under the pandas rules: a blank cell at position i is ``Unnamed: i``,
+    and a repeated name gets ``.1``, ``.2`` ... skipping any name the header already holds.
+
+    Given names are settled before the generated ``Unnamed`` ones.
+    """
+    texts = [header[i] if i < len(header) else None for i in range(width)]
+    blank = [i for i, t in enumerate(texts) if t in (None, "")]
+    names = [f"Unnamed: {i}" if t in (None, "") else t for i, t in enumerate(texts)]
+    uses: dict = {}
+    for i in [i for i in range(width) if i not in blank] + blank:
+        base = name = names[i]
+        k = uses.get(base, 0)
+        while k > 0:
+            uses[base] = k + 1
+            name = f"{base}.{k}"
+            k = k + 1 if name in names else uses.get(name, 0)
+        names[i] = name
+        uses[name] = k + 1
+    return names
 
 
 def _probe(spark: SparkSession, files: DataFrame, o: ReadOptions, need_width: bool, need_header: bool = True):
