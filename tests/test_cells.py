@@ -168,3 +168,21 @@ def test_fast_path_falls_back_or_agrees_on_odd_markup():
     for body in bodies:
         fast, slow = _both_paths(make_workbook({"S": ("sheet1.xml", body)}, ["s0"]))
         assert fast is None or fast == slow, body
+
+
+def test_namespace_prefixed_sheets_decode_alike():
+    import io
+    import zipfile
+
+    good = make_workbook({"S": ("sheet1.xml", "")})
+    body = ('<x:worksheet xmlns:x="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><x:sheetData>'
+            '<x:row r="1"><x:c r="A1" t="inlineStr"><x:is><x:t>p</x:t></x:is></x:c><x:c r="B1"><x:v>2</x:v></x:c>'
+            '</x:row></x:sheetData></x:worksheet>')
+    src = zipfile.ZipFile(io.BytesIO(good))
+    out = io.BytesIO()
+    with zipfile.ZipFile(out, "w") as zf:
+        for item in src.infolist():
+            zf.writestr(item, body if item.filename == "xl/worksheets/sheet1.xml" else src.read(item.filename))
+    fast, slow = _both_paths(out.getvalue())
+    assert slow == [(0, {0: ("s", "p"), 1: ("n", "2")})]
+    assert fast is None or fast == slow
