@@ -40,8 +40,6 @@ RAW_FIELDS = [
     StructField("values", ArrayType(StringType(), True), True),
 ]
 FILE_COLUMNS = ("path", "content")
-# Rows of the first file that set the column count of a read without header or schema.
-WIDTH_ROWS = 1000
 
 
 # ---------------------------------------------------------------------------
@@ -320,21 +318,21 @@ def pandas_names(header: list, width: int) -> list:
 
 
 def _probe(spark: SparkSession, files: DataFrame, o: ReadOptions, need_width: bool, need_header: bool = True):
-    """Header texts and row width of the first readable file in path order.
+    """Header texts of the first readable file in path order, and the row width.
 
-    Without ``need_header`` and ``need_width`` only the first path is looked
-    up (for the partition folder names), and no file is opened.
+    Without ``need_header`` only the first path is looked up (for the
+    partition folder names); the width, needed only without header and
+    schema, is the widest row of all files.
     """
-    if not need_header and not need_width:
+    if not need_header:
         first = files.agg(F.min("path").alias("p")).first()["p"]
-        return first, [], 0
+        return first, [], (_row_width(files, o) if need_width and first is not None else 0)
     first = [r["path"] for r in files.select("path").orderBy("path").limit(8).collect()]
     if not first:
         return None, [], 0
     sample = files.filter(F.col("path").isin(first))
-    # Without a header the column count comes from the first rows of the first file.
-    spec = _spec(o, header_only=not need_width, max_data_rows=o.excerpt_size or WIDTH_ROWS,
-                 on_bad_file="quarantine", n_rows=None, skip_footer=0, keep_undefined_rows=False)
+    spec = _spec(o, header_only=True, max_data_rows=None, on_bad_file="quarantine", n_rows=None,
+                 skip_footer=0, keep_undefined_rows=False)
     raw = decode_files(sample, spec)
     stats = (raw.filter(F.col("row_kind") != "x")
              .groupBy("source_file")
@@ -346,10 +344,20 @@ def _probe(spark: SparkSession, files: DataFrame, o: ReadOptions, need_width: bo
     header = list(stats[0]["header"] or [])
     while header and header[-1] is None:
         header.pop()
-    width = max(len(header), stats[0]["width"] or 0) if need_width else len(header)
+    width = max(len(header), _row_width(files, o)) if need_width else len(header)
     return stats[0]["source_file"], header, width
 
 
+def _row_width(files: DataFrame, o: ReadOptions) -> int:
+    """The widest row of all chosen files, so a read without header or schema drops no cell.
+
+    One aggregate over every decoded row; only the maximum reaches the driver.
+    """
+    spec = _spec(o, on_bad_file="quarantine", max_data_rows=None)
+    raw = decode_files(files, spec).filter(F.col("row_kind") == "d")
+    return raw.agg(F.max(F.size("values"))).first()[0] or 0
+
+
 # ---------------------------------------------------------------------------
 # Typed projection
 

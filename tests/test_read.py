@@ -128,3 +128,12 @@ def test_inference_fails_on_a_file_with_another_header(spark):
     scan = scan_cells(spark, "/h/", files=files, check_header=True)
     with pytest.raises(Exception, match=r"/h/b.xlsx.*header"):
         scan.raw.count()
+
+
+def test_headerless_read_keeps_cells_of_the_widest_row(spark):
+    narrow = make_workbook({"S": ("sheet1.xml", '<row r="1"><c r="A1"><v>1</v></c></row>')})
+    wide = make_workbook({"S": ("sheet1.xml", '<row r="1"><c r="A1"><v>2</v></c><c r="E1"><v>5</v></c></row>')})
+    files = files_frame(spark, {"/n/a.xlsx": narrow, "/n/b.xlsx": wide})
+    df = read_workbooks(spark, "/n/", files=files, header=False)
+    assert df.columns == ["_c0", "_c1", "_c2", "_c3", "_c4"]
+    assert sorted((r["_c0"], r["_c4"]) for r in df.collect()) == [("1", None), ("2", "5")]
