@@ -123,14 +123,6 @@ def serial_to_timestamp(serial: Column, date1904: Column) -> Column:
     return F.when(ok, F.timestamp_add("MILLISECOND", ms, base))
 
 
-def timestamp_to_serial(ts: Column) -> Column:
-    """Spreadsheet serial (1900 system) of a timestamp, as a double."""
-    ntz = ts.cast("timestamp_ntz")
-    days = F.datediff(ntz.cast("date"), F.lit("1899-12-30").cast("date"))
-    secs = F.unix_micros(ntz.cast("timestamp")) % F.lit(86_400_000_000)
-    return days.cast("double") + secs.cast("double") / F.lit(86_400_000_000.0)
-
-
 def plain_number_text(c: Column) -> Column:
     """Number text without exponent or trailing zeros (``1.5E3`` -> ``1500``)."""
     has_exp = c.rlike("[eE]")

@@ -173,3 +173,11 @@ def comment_cells(values: str, kinds: str, marker: str, keep_tokens: list | None
     first = f"array_position(transform({values}, (x, i) -> {hit}), true)"
     return (f"transform({values}, (x, i) -> CASE WHEN {first} = 0 OR i + 1 < {first} THEN x "
             f"WHEN i + 1 = {first} THEN nullif(substr(x, 1, position({marker}, x) - 1), '') END)")
+
+
+def column_letters(index: str) -> str:
+    """SQL: the letters (A .. XFD) of a 0-based column index expression."""
+    return (f"CASE WHEN {index} < 26 THEN char(65 + {index}) "
+            f"WHEN {index} < 702 THEN concat(char(64 + {index} div 26), char(65 + {index} % 26)) "
+            f"ELSE concat(char(64 + ({index} - 26) div 676), char(65 + (({index} - 26) div 26) % 26), "
+            f"char(65 + {index} % 26)) END")

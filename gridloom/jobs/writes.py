@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from gridloom.functions import sql as sq
 from gridloom.jobs.common import table
 from gridloom.options import OptionError
 from gridloom.plans.storage import job_dir
@@ -233,8 +234,7 @@ def write_at_position(spark: SparkSession, tables_dir: str) -> DataFrame:
     first = (scan.raw.groupBy("source_file")
              .agg(F.min(F.struct("sheet_row", first_col.alias("col"))).alias("first"))
              .select(relative(F.col("source_file"), out).alias("file_name"), "first"))
-    letters = F.expr("substring('ABCDEFGHIJKLMNOPQRSTUVWXYZ', first.col + 1, 1)")
-    header_cell = F.concat(letters, (F.col("first.sheet_row") + 1).cast("string"))
+    header_cell = F.concat(F.expr(sq.column_letters("first.col")), (F.col("first.sheet_row") + 1).cast("string"))
     return (manifest.join(first, "file_name")
             .select("file_name", "sheet_name", header_cell.alias("header_cell"), "n_rows"))
 

@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql.types import StructType
 
-from gridloom.sources.cells import column_index, column_letters
+from gridloom.sources.cells import column_index
 
 # Text that pandas-style reading treats as missing by default.
 DEFAULT_NA_TOKENS = [
@@ -82,11 +82,6 @@ def parse_address(address: str) -> CellRange:
     return CellRange(sheet, first_row, first_col, last_row, last_col)
 
 
-def cell_name(row: int, col: int) -> str:
-    """A1 name of a 0-based (row, column)."""
-    return f"{column_letters(col)}{row + 1}"
-
-
 def parse_column_letters(spec: str) -> list:
     """``A,C,E:F`` -> [0, 2, 4, 5]: column positions in the order given."""
     out: list = []

@@ -99,3 +99,13 @@ def test_java_patterns_become_cell_formats():
     assert fc.java_to_excel_format("dd MMMM yyyy") == "dd mmmm yyyy"
     assert fc.java_to_excel_format("dd.MM.yyyy") == "dd.mm.yyyy"
     assert fc.java_to_excel_format("yyyy-MM-dd HH:mm:ss.SSS") == "yyyy-mm-dd hh:mm:ss.000"
+
+
+def test_column_letters_sql_matches_python(spark):
+    from gridloom.functions.sql import column_letters
+    from gridloom.sources.cells import column_letters as letters
+
+    idx = [0, 1, 25, 26, 27, 51, 52, 701, 702, 703, 18277 - 1894, 16383]
+    df = spark.createDataFrame([(i,) for i in idx], "i int")
+    got = [r[0] for r in df.select(F.expr(column_letters("i"))).collect()]
+    assert got == [letters(i) for i in idx]
