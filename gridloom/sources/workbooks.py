@@ -28,6 +28,8 @@ from pyspark.sql.types import (
 )
 
 from gridloom.functions import sql as sq
+from gridloom.operators.naming import connector_names, pandas_names
+from gridloom.operators.parse_modes import apply_parse_mode
 from gridloom.options import ReadOptions, check_path, read_options
 from gridloom.sources.cells import SheetSpec, WorkbookError, decode_workbook
 
@@ -273,50 +275,6 @@ def _balance(spark: SparkSession, files: DataFrame, o: ReadOptions) -> DataFrame
     return files.repartition(target, F.xxhash64("path"))
 
 
-# ---------------------------------------------------------------------------
-# Naming
-
-
-def connector_names(header: list, width: int) -> list:
-    """Header names where blank gives ``_c<i>`` and a repeated name gets its position appended."""
-    texts = [(header[i] if i < len(header) else None) for i in range(width)]
-    counts: dict = {}
-    for t in texts:
-        if t not in (None, ""):
-            counts[t] = counts.get(t, 0) + 1
-    out = []
-    for i, t in enumerate(texts):
-        if t in (None, ""):
-            out.append(f"_c{i}")
-        elif counts[t] > 1:
-            out.append(f"{t}{i}")
-        else:
-            out.append(t)
-    return out
-
-
-def pandas_names(header: list, width: int) -> list:
-    """Header names under the pandas rules: a blank cell at position i is ``Unnamed: i``,
-    and a repeated name gets ``.1``, ``.2`` ... skipping any name the header already holds.
-
-    Given names are settled before the generated ``Unnamed`` ones.
-    """
-    texts = [header[i] if i < len(header) else None for i in range(width)]
-    blank = [i for i, t in enumerate(texts) if t in (None, "")]
-    names = [f"Unnamed: {i}" if t in (None, "") else t for i, t in enumerate(texts)]
-    uses: dict = {}
-    for i in [i for i in range(width) if i not in blank] + blank:
-        base = name = names[i]
-        k = uses.get(base, 0)
-        while k > 0:
-            uses[base] = k + 1
-            name = f"{base}.{k}"
-            k = k + 1 if name in names else uses.get(name, 0)
-        names[i] = name
-        uses[name] = k + 1
-    return names
-
-
 def _probe(spark: SparkSession, files: DataFrame, o: ReadOptions, need_width: bool, need_header: bool = True):
     """Header texts of the first readable file in path order, and the row width.
 
@@ -553,21 +511,6 @@ def _typed(spark, path, files, schema, options) -> DataFrame:
     return apply_parse_mode(typed, o)
 
 
-def apply_parse_mode(typed: DataFrame, o: ReadOptions) -> DataFrame:
-    """Keep, drop or fail on malformed rows."""
-    bad = F.col("__bad")
-    if o.on_bad_file == "quarantine":
-        return typed
-    if o.parse_mode == "DROPMALFORMED":
-        return typed.filter(~bad)
-    if o.parse_mode == "FAILFAST":
-        msg = F.concat(F.lit("malformed row "), (F.col("__sheet_row") + 1).cast("string"),
-                       F.lit(" (0-based "), F.col("__sheet_row").cast("string"), F.lit(") in "),
-                       F.col("__source_file"), F.lit(": "), F.to_json(F.col("__values")))
-        return typed.filter(F.assert_true(~bad, msg).isNull())
-    return typed
-
-
 def read_with_quarantine(spark: SparkSession, files: DataFrame, path: str, schema: StructType,
                          **options) -> tuple:
     """(good rows, malformed rows with raw cells, unreadable files with reasons).
