@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from gridloom.jobs.common import landed_files, save_table
 from gridloom.operators.inference import type_bits
 from gridloom.options import OptionError, read_options, write_options
-from gridloom.sources.workbooks import cell, read_with_quarantine, read_workbooks, scan_cells
+from gridloom.sources.workbooks import cell, classify_rows, read_workbooks, scan_cells, split_classified
 from gridloom.functions.cells import type_of_bits
 
 CLAIMS_ROOT = "/landing/claims/"
@@ -167,13 +167,23 @@ def scan_mixed_date_systems(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_with_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Well-formed claims rows; malformed rows and unreadable files are saved aside."""
-    files = landed_files(spark, tables_dir)
-    good, bad, unreadable = read_with_quarantine(
-        spark, files, "/landing/claims/**.xls[xm]", StructType.fromDDL(CLAIMS_DDL), sheetName="Claims", **TRACE)
-    save_table(bad, "claims_malformed")
-    save_table(unreadable, "claims_unreadable")
-    return save_table(good.select(*CLAIM_COLUMNS), "claims_clean")
+    """Well-formed claims rows; malformed rows and unreadable files are kept aside.
+
+    The landing area is decoded once: every row is written to one Parquet
+    table partitioned by ``row_class`` (clean, malformed, unreadable), whose
+    partitions are the clean table, the quarantine of malformed rows with
+    their raw cells, and the list of unreadable files with the reason.
+    """
+    import posixpath
+
+    from gridloom.plans.storage import job_dir
+
+    rows = classify_rows(spark, landed_files(spark, tables_dir), "/landing/claims/**.xls[xm]",
+                         StructType.fromDDL(CLAIMS_DDL), sheetName="Claims", **TRACE)
+    out = posixpath.join(job_dir(spark, "claims-quarantine"), "rows")
+    rows.write.partitionBy("row_class").parquet(out)
+    clean, _malformed, _unreadable = split_classified(spark.read.parquet(out))
+    return clean.select(*CLAIM_COLUMNS)
 
 
 # Which option sets pass validation.

@@ -511,20 +511,48 @@ def _typed(spark, path, files, schema, options) -> DataFrame:
     return apply_parse_mode(typed, o)
 
 
+def classify_rows(spark: SparkSession, files: DataFrame, path: str, schema: StructType, **options) -> DataFrame:
+    """Every decoded row with ``row_class`` ``clean``, ``malformed`` or ``unreadable``, in one pass.
+
+    Typed columns are filled for clean and malformed rows; ``cells`` holds the
+    raw cell texts and ``reason`` why a file could not be read (one row per
+    such file).  Unreadable files never stop the job.
+    """
+    options = dict(options, onBadFile="quarantine")
+    typed = _typed(spark, path, files, schema, options)
+    public = [F.col(f"`{c}`") for c in typed.columns if not c.startswith("__")]
+    row_class = (F.when(F.col("__row_kind") == "x", F.lit("unreadable"))
+                 .when(F.col("__bad"), F.lit("malformed")).otherwise(F.lit("clean")))
+    return typed.select(*public, F.col("__source_file").alias("__file"), F.col("__sheet_row").alias("__row"),
+                        F.col("__values").alias("cells"),
+                        F.when(F.col("__row_kind") == "x", F.get(F.col("__values"), 0)).alias("reason"),
+                        row_class.alias("row_class"))
+
+
+def split_classified(rows: DataFrame) -> tuple:
+    """(clean rows, malformed rows with raw cells, unreadable files with reasons) of ``classify_rows``.
+
+    A file that failed part way through keeps none of its rows among the
+    clean ones: they are removed with an anti-join on the unreadable files.
+    """
+    unreadable = rows.filter(F.col("row_class") == "unreadable").select(
+        F.col("__file").alias("path"), "reason")
+    data_cols = [F.col(f"`{c}`") for c in rows.columns
+                 if c not in ("__file", "__row", "cells", "reason", "row_class")]
+    clean = (rows.filter(F.col("row_class") == "clean")
+             .join(unreadable.select(F.col("path").alias("__file")), "__file", "left_anti")
+             .select(*data_cols))
+    malformed = rows.filter(F.col("row_class") == "malformed").select(
+        F.col("__file").alias("source_file"), F.col("__row").alias("sheet_row"), "cells")
+    return clean, malformed, unreadable
+
+
 def read_with_quarantine(spark: SparkSession, files: DataFrame, path: str, schema: StructType,
                          **options) -> tuple:
     """(good rows, malformed rows with raw cells, unreadable files with reasons).
 
     Unreadable files never stop the job: they come back as rows of their own.
+    Each returned frame decodes the files again; write ``classify_rows``
+    once (partitioned by ``row_class``) to decode them a single time.
     """
-    options = dict(options, onBadFile="quarantine")
-    typed = _typed(spark, path, files, schema, options)
-    public = [F.col(f"`{c}`") for c in typed.columns if not c.startswith("__")]
-    data = typed.filter(F.col("__row_kind") == "d")
-    good = data.filter(~F.col("__bad")).select(*public)
-    bad = data.filter(F.col("__bad")).select(
-        F.col("__source_file").alias("source_file"), F.col("__sheet_row").alias("sheet_row"),
-        F.col("__values").alias("cells"))
-    unreadable = typed.filter(F.col("__row_kind") == "x").select(
-        F.col("__source_file").alias("path"), F.get(F.col("__values"), 0).alias("reason"))
-    return good, bad, unreadable
+    return split_classified(classify_rows(spark, files, path, schema, **options))
