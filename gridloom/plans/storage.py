@@ -86,6 +86,43 @@ def move(src: str, dst: str) -> None:
     fs.move(s, d)
 
 
+COMMIT_THREADS = 32
+
+
+def move_all(pairs: list) -> list:
+    """Rename many (source, target) files with a bounded pool of threads; returns the targets moved.
+
+    On object stores a rename is a copy, so a commit of many files is
+    dominated by waiting; parallel renames keep it short.  On the first
+    failure no further renames start, and the error is raised after the
+    ones in flight finish.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    done: list = []
+    errors: list = []
+
+    def one(pair):
+        if errors:
+            return
+        src, dst = pair
+        try:
+            if exists(dst):
+                raise FileExistsError(f"{dst} already exists")
+            move(src, dst)
+            done.append(dst)
+        except Exception as exc:
+            errors.append(exc)
+
+    with ThreadPoolExecutor(max_workers=min(COMMIT_THREADS, max(1, len(pairs)))) as pool:
+        list(pool.map(one, pairs))
+    if errors:
+        err = errors[0]
+        err.moved = done
+        raise err
+    return done
+
+
 def make_dir(path: str) -> None:
     fs, p = resolve(path)
     fs.create_dir(p, recursive=True)

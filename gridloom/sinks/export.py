@@ -303,21 +303,15 @@ def commit(path: str, root: str, staging: str, rows: list, o: WriteOptions, sing
         else:
             for name in storage.visible_entries(path):
                 storage.move(posixpath.join(path, name), posixpath.join(backup, name))
-    done = []
-    moved = []
+    pairs = [(r["staged_path"], path if single else posixpath.join(path, r["file_name"])) for r in rows]
     try:
-        for r in rows:
-            final = path if single else posixpath.join(path, r["file_name"])
-            if storage.exists(final):
-                raise FileExistsError(f"{final} already exists")
-            storage.move(r["staged_path"], final)
-            moved.append(final)
-            done.append((posixpath.basename(path) if single else r["file_name"], r["sheet_name"], r["n_rows"],
-                         r["group"]))
-    except BaseException:
-        for f in moved:
+        storage.move_all(pairs)
+    except BaseException as exc:
+        for f in getattr(exc, "moved", []):
             storage.remove_own_file(f)
         raise
+    done = [(posixpath.basename(path) if single else r["file_name"], r["sheet_name"], r["n_rows"], r["group"])
+            for r in rows]
     storage.remove_own_dir(staging)
     if not single:
         storage.make_dir(path)

@@ -127,13 +127,11 @@ def update_workbooks(updates: DataFrame, books: DataFrame | None, output_dir: st
         staged = {}
         for r in manifest:
             staged[r["target_path"]] = r["staged_path"]
-        for target, path in staged.items():
-            final = posixpath.join(output_dir, target.lstrip("/"))
-            if storage.exists(final):
-                raise FileExistsError(f"{final} already exists")
-            storage.move(path, final)
+        storage.move_all([(path, posixpath.join(output_dir, target.lstrip("/"))) for target, path in staged.items()])
         storage.remove_own_dir(staging)
-    except BaseException:
+    except BaseException as exc:
+        for f in getattr(exc, "moved", []):
+            storage.remove_own_file(f)
         storage.remove_own_dir(staging)
         raise
     data = [(r["target_path"], r["sheet_name"], r["n_rows"], r["first_row"], r["sheet_existed"],
