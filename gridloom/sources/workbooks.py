@@ -6,13 +6,15 @@ Plan of a read::
       -> file filters (lock files, hidden files, extension, glob, partitions)
       -> mapInArrow: decode each workbook into raw rows
          (source_file, sheet_row, row_kind, date1904, kinds, values[])
-      -> Column expressions: comments, trimming, null tokens, casts,
-         malformed-row flag and parse mode
+      -> SQL projections: comments, trimming, null tokens, casts,
+         malformed-row flag, then the parse mode
 
 A workbook is the unit of parallelism: it cannot be split, but it is decoded
 as a stream so a very large sheet needs no more memory than a small one.
-Nothing is shuffled on the way; the only driver round trips are the header
-probe of the first file and, with ``inferSchema``, one small aggregate.
+Nothing is shuffled on the way, except that an input with fewer partitions
+than cores is spread by a hash of the path first.  The only driver round
+trips are the header probe of the first file and, with ``inferSchema``, one
+small aggregate.
 """
 
 from __future__ import annotations
@@ -31,7 +33,7 @@ from gridloom.functions import sql as sq
 from gridloom.operators.naming import connector_names, pandas_names
 from gridloom.operators.parse_modes import apply_parse_mode
 from gridloom.options import ReadOptions, check_path, read_options
-from gridloom.sources.cells import SheetSpec, WorkbookError, decode_workbook
+from gridloom.sources.cells import Row, SheetSpec, WorkbookError, decode_workbook
 
 RAW_FIELDS = [
     StructField("source_file", StringType(), False),
@@ -234,8 +236,6 @@ def _decoder(spec: SheetSpec, passthrough: list, has_content: bool):
                     if spec.password:
                         reason = reason.replace(spec.password, "***")
                     if spec.on_bad_file == "quarantine":
-                        from gridloom.sources.cells import Row
-
                         add(Row(-1, "x", "s", [reason]), None)
                         n += 1
                     else:
