@@ -143,10 +143,15 @@ def parse_date_text(c: Column, pattern: str | None = None, locale: str | None =
 
 
 def parse_timestamp_text(c: Column, pattern: str | None = None) -> Column:
-    """Parse wall-clock timestamp text by a pattern (ISO by default) as timestamp_ntz."""
+    """Parse wall-clock timestamp text by a pattern (ISO by default) as timestamp_ntz.
+
+    The text is read directly as a wall-clock value, never through an
+    instant, so the session time zone cannot shift it.
+    """
     if pattern is None:
         return F.when(c.rlike(ISO_TIMESTAMP), F.to_timestamp_ntz(F.regexp_replace(c, "T", " ")))
-    return F.try_to_timestamp(c, F.lit(pattern)).cast("timestamp_ntz")
+    opts = {"timestampNTZFormat": pattern, "sep": "\u0001"}
+    return F.from_csv(c, "t TIMESTAMP_NTZ", opts).getField("t")
 
 
 def wall_clock_to_utc(ts_ntz: Column, zone) -> Column:

@@ -93,7 +93,9 @@ def date_text(v: str, pattern: str | None, locale: str | None) -> str:
 def timestamp_text(v: str, pattern: str | None) -> str:
     if pattern is None:
         return f"CASE WHEN {v} RLIKE {lit(ISO_TIMESTAMP)} THEN try_cast(replace({v}, 'T', ' ') AS TIMESTAMP_NTZ) END"
-    return f"CAST(try_to_timestamp({v}, {lit(pattern)}) AS TIMESTAMP_NTZ)"
+    # Parsed straight to a wall-clock value, so the session time zone never shifts it.
+    opts = f"map('timestampNTZFormat', {lit(pattern)}, 'sep', '\\u0001')"
+    return f"from_csv({v}, 't TIMESTAMP_NTZ', {opts}).t"
 
 
 def _integer(dt: DataType) -> bool:

@@ -109,3 +109,17 @@ def test_column_letters_sql_matches_python(spark):
     df = spark.createDataFrame([(i,) for i in idx], "i int")
     got = [r[0] for r in df.select(F.expr(column_letters("i"))).collect()]
     assert got == [letters(i) for i in idx]
+
+
+def test_patterned_timestamps_ignore_the_session_zone(spark):
+    from gridloom.functions import sql as sq
+
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        df = spark.createDataFrame([("2024-03-31 02:30:00.123",), ("bad",)], "v string")
+        pattern = "yyyy-MM-dd HH:mm:ss.SSS"
+        got = df.select(fc.parse_timestamp_text(F.col("v"), pattern).alias("a"),
+                        F.expr(sq.timestamp_text("v", pattern)).alias("b")).collect()
+        assert [tuple(r) for r in got] == [(dt.datetime(2024, 3, 31, 2, 30, 0, 123000),) * 2, (None, None)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
