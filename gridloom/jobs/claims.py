@@ -254,3 +254,21 @@ def upsert_claims_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
         rows = read_claims(spark, batch, columnNameOfModificationTime="loaded_at").select(*columns)
         upsert_by_file(rows, target)
     return spark.read.parquet(target).select(*columns)
+
+
+def claims_spend_by_office_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claimed spend per office and month of expense: lines, refunds, total and refunded amounts.
+
+    Rows come from every claims workbook as ingested; lines whose amount or
+    date did not convert still count in ``n_lines`` under a null month or
+    with no amount.  The aggregate combines map-side, so a hot office costs
+    no more in the shuffle than any other.
+    """
+    rows = read_claims(spark, landed_files(spark, tables_dir))
+    month = F.trunc("incurred_on", "month").alias("month")
+    return (rows.groupBy(F.col("office"), month)
+            .agg(F.count(F.lit(1)).alias("n_lines"),
+                 F.count(F.when(F.col("amount") < 0, 1)).alias("n_refunds"),
+                 F.sum(F.when(F.col("amount") >= 0, F.col("amount"))).alias("claimed"),
+                 F.sum(F.when(F.col("amount") < 0, -F.col("amount"))).alias("refunded"),
+                 F.countDistinct("source_file").alias("n_files")))

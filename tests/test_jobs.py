@@ -260,3 +260,24 @@ def test_region_options_match_brute_force(spark, tables_root):
     assert footer == want
     sheet = {(r["source_file"], r["sheet_row"]) for r in rj.scan_sheet(spark, tables).collect()}
     assert sheet == {(p, r) for p, rows in report_books.items() for r in rows}
+
+
+def test_claims_spend_by_office_month_matches_brute_force(spark, tables_root):
+    tables = os.path.join(tables_root, "sf0.001")
+    want: dict = {}
+    for (path, _row), v in expected_claims(tables).items():
+        office = re.search(r"/office=([^/]+)/", path).group(1)
+        day = v[6]
+        key = (office, day.replace(day=1) if day else None)
+        n, refunds, claimed, refunded, files = want.get(key, (0, 0, 0.0, 0.0, set()))
+        amount = v[4]
+        want[key] = (n + 1, refunds + (1 if amount is not None and amount < 0 else 0),
+                     claimed + (amount if amount is not None and amount >= 0 else 0.0),
+                     refunded + (-amount if amount is not None and amount < 0 else 0.0), files | {path})
+    got = {(r["office"], r["month"]): r for r in claims.claims_spend_by_office_month(spark, tables).collect()}
+    assert set(got) == set(want)
+    for key, (n, refunds, claimed, refunded, files) in want.items():
+        r = got[key]
+        assert (r["n_lines"], r["n_refunds"], r["n_files"]) == (n, refunds, len(files))
+        assert math.isclose(r["claimed"] or 0.0, claimed, abs_tol=1e-6)
+        assert math.isclose(r["refunded"] or 0.0, refunded, abs_tol=1e-6)
