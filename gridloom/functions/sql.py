@@ -151,12 +151,14 @@ def malformed(v: str, k: str, typed: str) -> str:
     return f"({v} IS NOT NULL AND ({typed} IS NULL OR {k} = 'e'))"
 
 
-def type_bit(v: str, k: str) -> str:
+def type_bit(v: str, k: str, numeric_text: bool = False) -> str:
     """Type evidence of one cell: 1 whole number, 2 fraction, 4 date, 8 date-time,
-    16 boolean, 32 text or error, 0 blank."""
+    16 boolean, 32 text or error, 0 blank.  With ``numeric_text`` text that
+    reads as a plain number counts as a number."""
     whole = f"(try_cast({v} AS DOUBLE) = floor(try_cast({v} AS DOUBLE)) AND abs(try_cast({v} AS DOUBLE)) < 9.2e18)"
+    number_kind = f"({k} = 'n' OR ({k} = 's' AND {v} RLIKE {lit(PLAIN_NUMBER)}))" if numeric_text else f"{k} = 'n'"
     return (f"CASE WHEN {v} IS NULL OR {k} = '_' THEN 0 "
-            f"WHEN {k} = 'n' THEN CASE WHEN {whole} THEN 1 ELSE 2 END "
+            f"WHEN {number_kind} THEN CASE WHEN {whole} THEN 1 ELSE 2 END "
             f"WHEN {k} IN ('d', 't') THEN CASE WHEN {v} NOT RLIKE '^[0-9]{{4}}-' THEN 32 "
             f"WHEN substring({v}, 12) <> '00:00:00.000' THEN 8 ELSE 4 END "
             f"WHEN {k} = 'b' THEN 16 ELSE 32 END")

@@ -228,7 +228,7 @@ def read_options(options: dict, schema: StructType | None = None) -> ReadOptions
     if o.n_rows is not None and o.skip_footer:
         raise OptionError("skipFooter cannot be combined with nRows")
     o.keep_undefined_rows = bool(_bool("keepUndefinedRows", options.get("keepUndefinedRows"), False))
-    o.infer_schema = bool(_bool("inferSchema", options.get("inferSchema"), False))
+    o.infer_schema = bool(_bool("inferSchema", options.get("inferSchema"), pandas))
     o.excerpt_size = _int("excerptSize", options.get("excerptSize"), 1)
     o.sampling_ratio = _float("samplingRatio", options.get("samplingRatio"))
     mode = (options.get("parseMode") or ("FAILFAST" if pandas else "PERMISSIVE")).upper()

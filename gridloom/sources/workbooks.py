@@ -494,7 +494,7 @@ def _typed(spark, path, files, schema, options) -> DataFrame:
             if o.excerpt_size:
                 spec = _spec(o, expected_header=None, max_data_rows=o.excerpt_size)
                 sample = decode_files(chosen, spec).filter(F.col("row_kind") == "d")
-            types = infer_types(sample, positions, o.sampling_ratio)
+            types = infer_types(sample, positions, o.sampling_ratio, o)
         else:
             types = [StringType()] * len(positions)
         schema = StructType([StructField(n, t, True) for n, t in zip(sel_names, types)])

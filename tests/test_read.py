@@ -137,3 +137,16 @@ def test_headerless_read_keeps_cells_of_the_widest_row(spark):
     df = read_workbooks(spark, "/n/", files=files, header=False)
     assert df.columns == ["_c0", "_c1", "_c2", "_c3", "_c4"]
     assert sorted((r["_c0"], r["_c4"]) for r in df.collect()) == [("1", None), ("2", "5")]
+
+
+def test_pandas_preset_infers_numbers_from_text_and_tokens(spark):
+    head = ('<row r="1"><c r="A1" t="inlineStr"><is><t>x</t></is></c>'
+            '<c r="B1" t="inlineStr"><is><t>y</t></is></c></row>')
+    rows = ('<row r="2"><c r="A2" t="inlineStr"><is><t>1.5</t></is></c><c r="B2"><v>3</v></c></row>'
+            '<row r="3"><c r="A3" t="inlineStr"><is><t>NaN</t></is></c><c r="B3" t="inlineStr"><is><t>n/a</t></is></c></row>')
+    files = files_frame(spark, {"/pp/a.xlsx": make_workbook({"S": ("sheet1.xml", head + rows)})})
+    df = read_workbooks(spark, "/pp/", files=files, preset="pandas", parseMode="PERMISSIVE")
+    assert [f.dataType.simpleString() for f in df.schema.fields] == ["double", "bigint"]
+    assert sorted(((r["x"], r["y"]) for r in df.collect()), key=str) == [(1.5, 3), (None, None)]
+    connector = read_workbooks(spark, "/pp/", files=files, inferSchema=True)
+    assert [f.dataType.simpleString() for f in connector.schema.fields] == ["string", "string"]
