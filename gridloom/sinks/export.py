@@ -140,14 +140,19 @@ def _writer_task(layout: Layout, staging: str, run: str, ext: str, o: WriteOptio
             state["key"], state["staged"], state["final"] = key, staged, file_name
 
         def folder_name(key):
-            prefix = "".join(f"{c}={escape_partition_value(v)}/" for c, v in zip(group_cols, key))
-            return f"{prefix}part-{part:05d}-{run}-{state['seq']:03d}.{ext}"
+            return f"{prefix(key)}part-{part:05d}-{run}-{state['seq']:03d}.{ext}"
+
+        def prefix(values):
+            return "".join(f"{c}={escape_partition_value(v)}/" for c, v in zip(group_cols, values))
 
         for batch in batches:
             cols = {name: batch.column(name).to_pylist() for name in batch.schema.names}
             data = [cols[c] for c in data_cols]
-            keys = [cols[c] for c in (key_cols if named else group_cols)]
+            keys = [cols[c] for c in ((key_cols or group_cols) if named else group_cols)]
+            folders = [cols[c] for c in group_cols] if named and group_cols else None
             names = cols[name_col] if named else None
+            if folders is not None:
+                names = [prefix(v) + f for v, f in zip(zip(*folders), names)]
             n = batch.num_rows
             start = 0
             while start < n:
@@ -218,7 +223,12 @@ def write_workbooks(df: DataFrame, path: str, **options) -> DataFrame:
     spark = df.sparkSession
     from gridloom.session import ship_package
 
-    single = o.single_file and o.file_name is None
+    # A single named workbook with partition columns becomes one such workbook per partition folder.
+    per_folder = o.single_file and o.file_name is None and bool(o.partition_columns)
+    single = o.single_file and o.file_name is None and not per_folder
+    book_name = posixpath.basename(path.rstrip("/"))
+    if per_folder:
+        path = posixpath.dirname(path.rstrip("/"))
     exists = target_exists(path)
     if exists and o.mode == "error":
         raise FileExistsError(f"target {path} already exists")
@@ -240,8 +250,8 @@ def write_workbooks(df: DataFrame, path: str, **options) -> DataFrame:
     data_cols = [c for c in written if c not in o.partition_columns]
     name_col = None
     plan = df
-    if o.file_name is not None or single:
-        name_expr = F.lit(posixpath.basename(path)) if single else (
+    if o.file_name is not None or single or per_folder:
+        name_expr = F.lit(book_name) if (single or per_folder) else (
             o.file_name if isinstance(o.file_name, Column) else F.expr(o.file_name))
         plan = plan.withColumn("__file_name", name_expr)
         name_col = "__file_name"
@@ -253,9 +263,10 @@ def write_workbooks(df: DataFrame, path: str, **options) -> DataFrame:
                            *[F.col(f"`{c}`").cast("string").alias(k) for c, k in zip(o.key_columns, keys_out)])
     order = [F.col(f"`{c}`") for c in o.order_by]
     if name_col:
-        # One task per file: hash the name; each group is bounded by the sheet's row limit.
+        # One task per file: hash the name (and folder); each group is bounded by the sheet's row limit.
+        file_key = [F.col(name_col)] + [F.col(f"`{c}`") for c in o.partition_columns]
         placed = rendered.repartition(1 if single else spark.sparkContext.defaultParallelism,
-                                      F.col(name_col)).sortWithinPartitions(F.col(name_col), *order)
+                                      *file_key).sortWithinPartitions(*file_key, *order)
     elif o.partition_columns:
         # Range on (partition values, order keys): a hot value spreads over several tasks,
         # and every task writes few files, each sorted.

@@ -156,3 +156,15 @@ def test_date_format_is_a_cell_format(spark, scratch):
         styles = zf.read("xl/styles.xml").decode()
     assert 'formatCode="[$-407]dd mmmm yyyy"' in styles
     assert sheet_cells(out)["B2"][1] == "1"
+
+
+def test_single_named_workbook_per_partition_folder(spark, scratch):
+    df = spark.createDataFrame([(i, ["F", "O", None][i % 3]) for i in range(12)], "id int, status string")
+    out = os.path.join(scratch, "r", "report.xlsx")
+    m = write_workbooks(df, out, createSingleOutputFile=True, partitionColumns=["status"], orderBy=["id"]).collect()
+    assert sorted(r["file_name"] for r in m) == ["status=F/report.xlsx", "status=O/report.xlsx",
+                                                 "status=__HIVE_DEFAULT_PARTITION__/report.xlsx"]
+    assert sum(r["n_rows"] for r in m) == 12
+    cells = sheet_cells(os.path.join(scratch, "r", "status=F", "report.xlsx"))
+    assert cells["A1"][2] == "id" and "B1" not in cells
+    assert sorted(int(v[2]) for k, v in cells.items() if k.startswith("A") and k != "A1") == [0, 3, 6, 9]
