@@ -214,7 +214,9 @@ def update_workbook(data: bytes, updates: list, layout: Layout, mode: str) -> tu
             if mode == "append":
                 last = last_used_row(read(part))
                 u.first_row = last + 1
-                changed[part] = _insert_rows(read(part), _rows_xml(render, u.rows, last + 1, False))
+                # With an index, appended rows continue it: a header sits at start_row.
+                index_start = max(0, last - layout.start_row) if layout.index else 0
+                changed[part] = _insert_rows(read(part), _rows_xml(render, u.rows, last + 1, False, index_start))
             else:
                 u.first_row = layout.start_row + 1
                 changed[part] = _sheet_xml(_rows_xml(render, u.rows, layout.start_row, True))

@@ -89,6 +89,8 @@ def update_workbooks(updates: DataFrame, books: DataFrame | None, output_dir: st
     ``updates`` holds the target workbook path and sheet name of each row;
     ``books`` (path, content) holds the existing workbooks.  A missing sheet
     is added as the last tab with a header; a missing workbook is created.
+    With ``index`` a leading index column is written, and rows appended to
+    an existing sheet continue its numbering.
     Updated workbooks are written below ``output_dir`` at their own paths.
     Returns one manifest row per target path and sheet.
     """
@@ -105,6 +107,7 @@ def update_workbooks(updates: DataFrame, books: DataFrame | None, output_dir: st
     order = list(orderBy)
     layout = Layout(names=columns, kinds=[_kind(updates.schema[c].dataType) for c in columns], sheet="",
                     header=True, start_row=o.start_row, start_col=o.start_col, na_rep=o.na_rep,
+                    index=o.index, index_label=o.index_label,
                     float_format=o.float_format,
                     date_code=java_date_format_code(o.date_format, o.locale) if o.date_format else None,
                     macro=o.file_extension == "xlsm")

@@ -59,3 +59,18 @@ def test_replace_keeps_position_and_drops_calc_chain(spark, scratch):
         claims = zf.read("xl/worksheets/sheet3.xml").decode()
         assert "summary" not in claims and '<row r="2"><c r="A2"><v>1</v></c>' in claims
         assert b"calcChain" not in zf.read("[Content_Types].xml")
+
+
+def test_append_continues_the_index(spark, scratch):
+    head = ('<row r="1"><c r="B1" t="inlineStr"><is><t>update_id</t></is></c></row>'
+            '<row r="2"><c r="A2"><v>0</v></c><c r="B2"><v>5</v></c></row>'
+            '<row r="3"><c r="A3"><v>1</v></c><c r="B3"><v>6</v></c></row>')
+    files = files_frame(spark, {"/l/i.xlsx": make_workbook({"Data": ("sheet1.xml", head)})})
+    rows = spark.createDataFrame([("/l/i.xlsx", "Data", 7), ("/l/i.xlsx", "Data", 8)],
+                                 "target_path string, sheet_name string, update_id bigint")
+    update_workbooks(rows, files, scratch, mode="append", orderBy=["update_id"], columns=["update_id"],
+                     index=True).collect()
+    with zipfile.ZipFile(os.path.join(scratch, "l/i.xlsx")) as zf:
+        xml = zf.read("xl/worksheets/sheet1.xml").decode()
+    assert '<row r="4"><c r="A4"><v>2</v></c><c r="B4"><v>7</v></c></row>' in xml
+    assert '<row r="5"><c r="A5"><v>3</v></c><c r="B5"><v>8</v></c></row>' in xml
