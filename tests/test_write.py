@@ -168,3 +168,14 @@ def test_single_named_workbook_per_partition_folder(spark, scratch):
     cells = sheet_cells(os.path.join(scratch, "r", "status=F", "report.xlsx"))
     assert cells["A1"][2] == "id" and "B1" not in cells
     assert sorted(int(v[2]) for k, v in cells.items() if k.startswith("A") and k != "A1") == [0, 3, 6, 9]
+
+
+def test_builders_round_trip(spark, scratch):
+    from gridloom import workbook_writer, workbooks
+
+    df = spark.createDataFrame([(i, f"n{i}", i % 2) for i in range(10)], "id bigint, name string, part int")
+    out = os.path.join(scratch, "b")
+    m = workbook_writer(df).mode("error").partitionBy("part").sortBy("id").option("sheetName", "S").save(out)
+    assert sum(r["n_rows"] for r in m.collect()) == 10
+    back = workbooks(spark).option("sheetName", "S").schema("id bigint, name string").load(out)
+    assert sorted((r["id"], r["name"], r["part"]) for r in back.collect()) == [(i, f"n{i}", str(i % 2)) for i in range(10)]
