@@ -75,6 +75,21 @@ def serial_text(text: str, date1904: bool) -> str:
             f"{t.microsecond // 1000:03d}")
 
 
+_ISO_CELL = re.compile(r"^(\d{4}-\d{2}-\d{2})(?:T(\d{2}):(\d{2})(?::(\d{2})(?:\.(\d{1,9}))?)?)?(?:Z|[+-]\d{2}:?\d{2})?$")
+
+
+def iso_cell(text: str) -> tuple:
+    """(kind, value) of a cell stored as ISO 8601 text (``t="d"``): a date or a date-time."""
+    m = _ISO_CELL.match(text.strip())
+    if not m:
+        return "s", text
+    day, hh, mm, ss, frac = m.groups()
+    if hh is None:
+        return "d", f"{day} 00:00:00.000"
+    ms = (frac or "0")[:3].ljust(3, "0")
+    return "t", f"{day} {hh}:{mm}:{ss or '00'}.{ms}"
+
+
 class WorkbookError(Exception):
     """A workbook that cannot be read as asked; the message names the file."""
 
@@ -425,7 +440,7 @@ def iter_sheet_cells(zf: zipfile.ZipFile, part: str, sst: list, styles: list,
             elif t == "e":
                 value, kind = text, "e"
             elif t == "d":
-                value, kind = text, "s"
+                kind, value = iso_cell(text)
             else:
                 value = text.strip()
                 si = st["s"]
@@ -620,6 +635,8 @@ def _tuple_rows(cells, sst, styles, first_col, last_col, date1904, state):
             row[key] = ("b", "true" if v.strip() in (b"1", b"true") else "false")
         elif t == b"e":
             row[key] = ("e", _xml_text(v))
+        elif t == b"d":
+            row[key] = iso_cell(_xml_text(v))
         else:
             row[key] = ("s", _xml_text(v))
     if row:
@@ -673,7 +690,7 @@ def _generic_rows(data, sst, styles, first_col, last_col, date1904, state):
                 cells[col - first_col] = ("e", text)
             elif t == b"d":
                 if text:
-                    cells[col - first_col] = ("s", text)
+                    cells[col - first_col] = iso_cell(text)
             else:
                 sm = _ATTR_S.search(cattrs)
                 si = int(sm.group(1)) if sm else 0

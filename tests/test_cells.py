@@ -186,3 +186,12 @@ def test_namespace_prefixed_sheets_decode_alike():
     fast, slow = _both_paths(out.getvalue())
     assert slow == [(0, {0: ("s", "p"), 1: ("n", "2")})]
     assert fast is None or fast == slow
+
+
+def test_iso_date_cells_become_dates():
+    body = ('<row r="1"><c r="A1" t="d"><v>2024-03-05</v></c><c r="B1" t="d"><v>2024-03-05T14:30:15.5</v></c>'
+            '<c r="C1" t="d"><v>not a date</v></c></row>')
+    fast, slow = _both_paths(make_workbook({"S": ("sheet1.xml", body)}))
+    assert slow == [(0, {0: ("d", "2024-03-05 00:00:00.000"), 1: ("t", "2024-03-05 14:30:15.500"),
+                         2: ("s", "not a date")})]
+    assert fast is None or fast == slow
