@@ -77,7 +77,7 @@ def render_columns(df: DataFrame, columns: list) -> list:
         elif isinstance(dt, BinaryType):
             c = F.base64(c)
         elif isinstance(dt, DayTimeIntervalType):
-            c = F.unix_micros(F.lit("1970-01-01").cast("timestamp") + c).cast("double") / 86_400_000_000.0
+            c = F.unix_micros(F.timestamp_micros(F.lit(0)) + c).cast("double") / 86_400_000_000.0
         elif isinstance(dt, TimestampType):
             c = c.cast("timestamp_ntz")
         out.append(c.alias(name))
