@@ -121,6 +121,7 @@ def test_rejects_doctype_and_broken_zip():
     with pytest.raises(WorkbookError):
         rows_of(out.getvalue())
     good = make_workbook({"S": ("sheet1.xml", "")})
+    # Cut in half on purpose: a made-up damaged package.
     with pytest.raises(WorkbookError, match="not a workbook"):
         rows_of(good[: len(good) // 2])
 

@@ -85,6 +85,7 @@ def test_inference_widens_and_names_repeat(spark):
 
 
 def test_quarantine_sets_aside_unreadable_files(spark, books):
+    # A truncated package, made up for the test.
     broken = files_frame(spark, {"/in/region=s/broken.xlsx": b"PK\x03\x04 truncated"})
     files = books.unionByName(broken)
     good, bad, unreadable = read_with_quarantine(spark, files, "/in/", StructType.fromDDL(SCHEMA),
