@@ -72,6 +72,14 @@ def visible_entries(path: str) -> list:
     return sorted(out)
 
 
+def leftover_staging(path: str) -> list:
+    """Staging folders of earlier runs below ``path`` (their names start with ``_staging-``)."""
+    fs, p = resolve(path)
+    sel = pafs.FileSelector(p, allow_not_found=True)
+    return sorted(e.path for e in fs.get_file_info(sel)
+                  if e.type == pafs.FileType.Directory and posixpath.basename(e.path).startswith("_staging-"))
+
+
 def list_files(path: str) -> list:
     """Every file below ``path`` (recursively)."""
     fs, p = resolve(path)

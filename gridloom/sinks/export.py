@@ -17,6 +17,7 @@ never produce duplicates, and a failed job leaves the target untouched.
 
 from __future__ import annotations
 
+import logging
 import posixpath
 
 import pyarrow as pa
@@ -32,6 +33,8 @@ from gridloom.options import OptionError, WriteOptions, write_options
 from gridloom.plans import storage
 from gridloom.sinks.encoder import Layout, java_date_format_code
 
+log = logging.getLogger(__name__)
+
 DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Characters escaped in partition folder names, as Spark's file sources escape them.
 PARTITION_ESCAPES = set('"#%\'*/:=?\\\x7f{[]^') | {chr(c) for c in range(1, 32)}
@@ -242,6 +245,10 @@ def write_workbooks(df: DataFrame, path: str, **options) -> DataFrame:
     run = storage.run_id()
     root = posixpath.dirname(path.rstrip("/")) if single else path.rstrip("/")
     staging = posixpath.join(root, f"_staging-{run}")
+    stale = storage.leftover_staging(root)
+    if stale:
+        log.warning("staging folders of earlier, interrupted runs remain in %s (readers skip them): %s",
+                    root, ", ".join(stale[:10]))
 
     written = o.columns if o.columns is not None else df.columns
     for c in written:
