@@ -4,7 +4,8 @@ A protected workbook is a compound file (the structured-storage container)
 holding two streams: ``EncryptionInfo`` (an XML descriptor of the agile
 encryption: AES-256 in CBC mode, SHA-512 key derivation with a spin count)
 and ``EncryptedPackage`` (the original ZIP package, encrypted in 4096-byte
-segments).  Decryption and encryption run per file inside Spark tasks; the
+segments), next to the ``\x06DataSpaces`` storage that names the
+encryption transform.  Decryption and encryption run per file inside Spark tasks; the
 password never leaves the task's memory and is never part of an error.
 
 AES comes from the system's libcrypto through ctypes; without it protected
@@ -238,7 +239,11 @@ def _tree(indexes: list, names: list) -> tuple:
 
 
 def write_compound(streams: list) -> bytes:
-    """A version-4 compound file (4096-byte sectors) holding the given root-level streams."""
+    """A version-4 compound file (4096-byte sectors) of streams and storages.
+
+    ``streams`` lists (name, bytes) for a stream or (name, list) for a
+    storage holding its own such list.
+    """
     ssize, msize, cutoff = 4096, 64, 4096
     per_sector = ssize // 4
     sectors: list = []
@@ -254,41 +259,60 @@ def write_compound(streams: list) -> bytes:
             fat.append(start + k + 1 if k < n - 1 else END)
         return start
 
+    # Flatten the tree: entry 0 is the root storage.
+    names = ["Root Entry"]
+    kinds = [5]
+    datas: list = [None]
+    children: dict = {0: []}
+
+    def add(items, parent):
+        for name, body in items:
+            idx = len(names)
+            names.append(name)
+            children[parent].append(idx)
+            if isinstance(body, list):
+                kinds.append(1)
+                datas.append(None)
+                children[idx] = []
+                add(body, idx)
+            else:
+                kinds.append(2)
+                datas.append(body)
+
+    add(streams, 0)
     mini = b""
     mfat: list = []
-    placed = []
-    for name, data in streams:
-        if len(data) < cutoff:
-            start = len(mini) // msize
+    starts = [END] * len(names)
+    sizes = [0] * len(names)
+    for i, data in enumerate(datas):
+        if data is not None and len(data) < cutoff:
+            first = len(mini) // msize
             n = max(1, (len(data) + msize - 1) // msize)
             mini += data.ljust(n * msize, b"\0")
             for k in range(n):
-                mfat.append(start + k + 1 if k < n - 1 else END)
-            placed.append((name, start if data else END, len(data)))
-        else:
-            placed.append((name, None, len(data)))
-    mini_start = alloc(mini) if mini else END
-    final = []
-    for (name, start, size), (_, data) in zip(placed, streams):
-        if start is None:
-            start = alloc(data)
-        final.append((name, start, size))
+                mfat.append(first + k + 1 if k < n - 1 else END)
+            starts[i], sizes[i] = (first if data else END), len(data)
+    starts[0], sizes[0] = (alloc(mini) if mini else END), len(mini)
+    for i, data in enumerate(datas):
+        if data is not None and len(data) >= cutoff:
+            starts[i], sizes[i] = alloc(data), len(data)
     mfat_bytes = struct.pack(f"<{len(mfat)}I", *mfat) if mfat else b""
-    mfat_start = alloc(mfat_bytes.ljust(((len(mfat_bytes) + ssize - 1) // ssize) * ssize, b"\xff"))
     n_mfat = (len(mfat_bytes) + ssize - 1) // ssize
-    names = ["Root Entry"] + [n for n, _, _ in final]
-    root_child, links = _tree(list(range(1, len(names))), names)
-    entries = [_dir_entry("Root Entry", 5, mini_start, len(mini), child=root_child)]
-    for i, (name, start, size) in enumerate(final, 1):
-        left, right, red = links[i]
-        entries.append(_dir_entry(name, 2, start, size, left, right, red=red))
-    dir_bytes = b"".join(entries)
-    dir_bytes = dir_bytes.ljust(((len(dir_bytes) + ssize - 1) // ssize) * ssize, b"\0")
-    # Unused directory slots must be empty entries with no siblings.
+    mfat_start = alloc(mfat_bytes.ljust(n_mfat * ssize, b"\xff")) if mfat else END
+    links: dict = {}
+    child_of: dict = {}
+    for parent, kids in children.items():
+        root, tree = _tree(kids, names)
+        child_of[parent] = root
+        links.update(tree)
+    entries = []
+    for i, name in enumerate(names):
+        left, right, red = links.get(i, (NO_STREAM, NO_STREAM, False))
+        entries.append(_dir_entry(name, kinds[i], starts[i], sizes[i], left, right,
+                                  child_of.get(i, NO_STREAM), red))
     empty = b"\0" * 64 + struct.pack("<HBB", 0, 0, 0) + struct.pack("<III", NO_STREAM, NO_STREAM, NO_STREAM) + b"\0" * 44
-    slots = len(dir_bytes) // 128
-    dir_bytes = b"".join(entries) + empty * (slots - len(entries))
-    dir_start = alloc(dir_bytes)
+    slots = -(-len(entries) * 128 // ssize) * ssize // 128
+    dir_start = alloc(b"".join(entries) + empty * (slots - len(entries)))
     # FAT sectors cover every sector including themselves.
     n_fat = 1
     while (len(sectors) + n_fat) > n_fat * per_sector:
@@ -304,13 +328,37 @@ def write_compound(streams: list) -> bytes:
         sectors[fat_start + k] = struct.pack(f"<{per_sector}I", *fat[k * per_sector:(k + 1) * per_sector])
     header = CFB_MAGIC + b"\0" * 16
     header += struct.pack("<HHHHH", 0x3E, 4, 0xFFFE, 12, 6) + b"\0" * 6
-    header += struct.pack("<IIIIIIIII", 0, n_fat, dir_start, 0, cutoff, mfat_start if n_mfat else END, n_mfat,
-                          END, 0)
+    header += struct.pack("<IIIIIIIII", 0, n_fat, dir_start, 0, cutoff, mfat_start, n_mfat, END, 0)
     difat = [fat_start + k for k in range(n_fat)] + [FREE] * (109 - n_fat)
     header += struct.pack("<109I", *difat)
     return header.ljust(ssize, b"\0") + b"".join(sectors)
 
 
+def _lp_unicode(text: str) -> bytes:
+    """A length-prefixed UTF-16 string padded to four bytes."""
+    raw = text.encode("utf-16-le")
+    return struct.pack("<I", len(raw)) + raw + b"\0" * (-len(raw) % 4)
+
+
+def data_spaces() -> list:
+    """The storage that names the encryption transform applied to ``EncryptedPackage``."""
+    version = _lp_unicode("Microsoft.Container.DataSpaces") + struct.pack("<6H", 1, 0, 1, 0, 1, 0)
+    entry = (struct.pack("<II", 1, 0) + _lp_unicode("EncryptedPackage")
+             + _lp_unicode("StrongEncryptionDataSpace"))
+    space_map = struct.pack("<II", 8, 1) + struct.pack("<I", len(entry) + 4) + entry
+    definition = struct.pack("<II", 8, 1) + _lp_unicode("StrongEncryptionTransform")
+    transform_id = _lp_unicode("{FF9A3F03-56EF-4613-BDD5-5A41C1D07246}")
+    header = struct.pack("<II", 8 + len(transform_id), 1) + transform_id
+    primary = (header + _lp_unicode("Microsoft.Container.EncryptionTransform") + struct.pack("<6H", 1, 0, 1, 0, 1, 0)
+               + struct.pack("<IIII", 0, 0, 0, 4))
+    return [("\x06DataSpaces", [
+        ("Version", version),
+        ("DataSpaceMap", space_map),
+        ("DataSpaceInfo", [("StrongEncryptionDataSpace", definition)]),
+        ("TransformInfo", [("StrongEncryptionTransform", [("\x06Primary", primary)])]),
+    ])]
+
+
 # ---------------------------------------------------------------------------
 # Agile encryption
 
@@ -404,7 +452,7 @@ def encrypt_package(package: bytes, password: str) -> bytes:
            f'encryptedVerifierHashValue="{b64(enc_verifier_hash)}" encryptedKeyValue="{b64(enc_key)}"/>'
            '</keyEncryptor></keyEncryptors></encryption>')
     info = struct.pack("<HHI", 4, 4, 0x40) + xml.encode("utf-8")
-    return write_compound([("EncryptionInfo", info), ("EncryptedPackage", enc_package)])
+    return write_compound(data_spaces() + [("EncryptionInfo", info), ("EncryptedPackage", enc_package)])
 
 
 def encrypt_file(path: str, password: str) -> None:

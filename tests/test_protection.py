@@ -39,3 +39,12 @@ def test_read_protected_workbooks(spark):
         bad.count()
     assert "nope" not in str(err.value)
     assert PASSWORD not in bad._jdf.queryExecution().toString()
+
+
+def test_nested_storages_and_data_spaces():
+    nested = [("A", b"x" * 5000), ("S", [("B", b"small"), ("T", [("C", b"deep")])])]
+    assert read_compound(write_compound(nested)) == {"A": b"x" * 5000, "B": b"small", "C": b"deep"}
+    streams = read_compound(encrypt_package(b"PK made-up package", PASSWORD))
+    assert {"\x06Primary", "Version", "DataSpaceMap", "StrongEncryptionDataSpace",
+            "EncryptionInfo", "EncryptedPackage"} <= set(streams)
+    assert streams["Version"][4:64].decode("utf-16-le") == "Microsoft.Container.DataSpaces"
