@@ -102,10 +102,17 @@ def _hash(*parts: bytes) -> bytes:
     return h.digest()
 
 
+_ROUNDS: list = []
+
+
 def _password_hash(password: str, salt: bytes, spin: int) -> bytes:
+    """SHA-512 of salt and password, rehashed ``spin`` times with the round number in front."""
+    if len(_ROUNDS) < spin:
+        _ROUNDS.extend(i.to_bytes(4, "little") for i in range(len(_ROUNDS), spin))
     h = _hash(salt, password.encode("utf-16-le"))
-    for i in range(spin):
-        h = hashlib.sha512(struct.pack("<I", i) + h).digest()
+    sha = hashlib.sha512
+    for prefix in _ROUNDS[:spin]:
+        h = sha(prefix + h).digest()
     return h
 
 
