@@ -281,3 +281,83 @@ def test_claims_spend_by_office_month_matches_brute_force(spark, tables_root):
         assert (r["n_lines"], r["n_refunds"], r["n_files"]) == (n, refunds, len(files))
         assert math.isclose(r["claimed"] or 0.0, claimed, abs_tol=1e-6)
         assert math.isclose(r["refunded"] or 0.0, refunded, abs_tol=1e-6)
+
+
+GERMAN_MONTHS = ["Januar", "Februar", "März", "April", "Mai", "Juni", "Juli", "August", "September", "Oktober",
+                 "November", "Dezember"]
+DEFAULT_TOKENS = {"", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+                  "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"}
+
+
+def _office_number(text, thousands, decimal):
+    if text is None:
+        return None
+    d, t = re.escape(decimal), re.escape(thousands) if thousands else None
+    grouped = rf"^-?([0-9]{{1,3}}({t}[0-9]{{3}})+|[0-9]+)({d}[0-9]+)?$" if t else rf"^-?[0-9]+({d}[0-9]+)?$"
+    if not re.match(grouped, text):
+        return None
+    if thousands:
+        text = text.replace(thousands, "")
+    return float(text.replace(decimal, "."))
+
+
+def _office_date(text, pattern):
+    if text is None:
+        return None
+    try:
+        if pattern == "dd MMMM yyyy":
+            m = re.match(r"^(\d{2}) (\S+) (\d{4})$", text)
+            if not m or m.group(2) not in GERMAN_MONTHS:
+                return None
+            return dt.date(int(m.group(3)), GERMAN_MONTHS.index(m.group(2)) + 1, int(m.group(1)))
+        fmt = {"dd.MM.yyyy": "%d.%m.%Y", "MM/dd/yyyy": "%m/%d/%Y", "dd/MM/yyyy": "%d/%m/%Y",
+               "dd-MM-yyyy": "%d-%m-%Y"}[pattern]
+        return dt.datetime.strptime(text, fmt).date()
+    except ValueError:
+        return None
+
+
+def _office_utc(text, zone):
+    from zoneinfo import ZoneInfo
+
+    if text is None or not re.match(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3}$", text):
+        return None
+    local = dt.datetime.strptime(text, "%Y-%m-%d %H:%M:%S.%f").replace(tzinfo=ZoneInfo(zone))
+    return local.astimezone(dt.timezone.utc).replace(tzinfo=None)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_text_exports_match_brute_force(spark, tables_root, folder):
+    from gridloom.jobs import exports
+
+    tables = os.path.join(tables_root, folder)
+    offices = {o["office_code"]: o for o in pq.read_table(os.path.join(tables, "offices.parquet")).to_pylist()}
+    want = {}
+    for path, rows in _books(tables, "/landing/exports/", "Sheet1"):
+        o = offices[re.search(r"/office=([^/]+)/", path).group(1)]
+        for r, cells in rows.items():
+            if r == 0:
+                continue
+            texts = [cells[c][1] if c in cells else None for c in range(10)]
+            for i, t in enumerate(texts):
+                if t is not None and o["comment_char"] in t:
+                    texts = texts[:i] + [t.split(o["comment_char"], 1)[0] or None] + [None] * (9 - i)
+                    break
+            clean = []
+            for t in texts:
+                t = t.strip(" \t\r\n") if t is not None else None
+                clean.append(None if t is None or t == "" or t == o["null_token"] or t in DEFAULT_TOKENS else t)
+            ref, name, amount, active, segment, rate, date, ts, note, after = clean
+            special = {o["nan_token"]: "nan", o["pos_inf_token"]: math.inf, o["neg_inf_token"]: -math.inf}
+            rate_v = special.get(rate, None) if rate in special else _office_number(rate, o["thousands_char"], o["decimal_char"])
+            want[(path, r)] = (ref, name, _office_number(amount, o["thousands_char"], o["decimal_char"]),
+                               {o["true_token"]: True, o["false_token"]: False}.get(active), segment, rate_v,
+                               _office_date(date, o["date_pattern"]), _office_utc(ts, o["zone_id"]), note, after)
+    got = {}
+    for r in exports.clean_export_rows(spark, tables).collect():
+        rate = "nan" if r["rate"] is not None and math.isnan(r["rate"]) else r["rate"]
+        got[(r["source_file"], r["sheet_row"])] = (r["ref"], r["name"], r["amount"], r["active"], r["segment"],
+                                                   rate, r["date"], r["ts_utc"], r["note"], r["after"])
+    assert set(got) == set(want)
+    diffs = [(k, got[k], want[k]) for k in want if got[k] != want[k]]
+    assert not diffs[:3]
