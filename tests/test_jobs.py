@@ -361,3 +361,31 @@ def test_text_exports_match_brute_force(spark, tables_root, folder):
     assert set(got) == set(want)
     diffs = [(k, got[k], want[k]) for k in want if got[k] != want[k]]
     assert not diffs[:3]
+
+
+def test_report_rows_match_brute_force(spark, tables_root):
+    from gridloom.jobs import reports as rj
+
+    tables = os.path.join(tables_root, "sf0.01")
+    want = {}
+    for f in pq.read_table(os.path.join(tables, "workbook_files.parquet")).to_pylist():
+        name = f["path"].rsplit("/", 1)[1]
+        if not f["path"].startswith("/landing/reports/") or not fnmatch.fnmatchcase(name, "2024-*.xls[xm]"):
+            continue
+        d1904, rows = brute_sheet(f["content"], "Detail")
+        body = sorted(r for r, cells in rows.items() if r > 3 and any(1 <= c <= 6 for c in cells))
+        for r in body[:-2]:
+            cells = rows[r]
+
+            def num(c):
+                k, v = cells.get(c, (None, None))
+                return float(v) if k == "n" or (k == "s" and PLAIN.match(v)) else None
+
+            k, v = cells.get(1, (None, None))
+            posted = serial_day(v, d1904) if k == "d" else None
+            text = {c: cells[c][1] if c in cells and cells[c][0] == "s" else None for c in (2, 3)}
+            want[(f["path"], r)] = (posted, text[2], text[3], num(4), num(5), num(6))
+    got = {(r["source_file"], r["sheet_row"]): (r["posted"], r["employee"], r["category"], r["net"], r["vat"],
+                                                r["gross"])
+           for r in rj.read_reports(spark, claims.landed_files(spark, tables)).collect()}
+    assert got == want
