@@ -421,12 +421,18 @@ def _scan(spark: SparkSession, files: DataFrame, root: str, o: ReadOptions, keep
           check_header: bool = True, keep_footer: bool = False) -> CellScan:
     need_width = not o.header and o.schema is None
     need_header = o.header and (o.schema is None or check_header)
-    first_path, header, width = _probe(spark, files, o, need_width=need_width, need_header=need_header)
-    pnames = partition_names(first_path, root) if first_path else []
+    # Folder columns come from the first path, without opening any file, so the folder
+    # filter runs before the header probe and no file outside the kept folders is read.
+    first_any = files.agg(F.min("path").alias("p")).first()["p"]
+    pnames = partition_names(first_any, root) if first_any else []
     files = with_partition_columns(files, root, pnames)
     if o.partition_filter is not None:
         pf = o.partition_filter
         files = files.filter(F.expr(pf) if isinstance(pf, str) else pf)
+    if need_header or need_width:
+        _, header, width = _probe(spark, files, o, need_width=need_width, need_header=need_header)
+    else:
+        header, width = [], 0
     files = _balance(spark, files, o)
     passthrough = pnames + (["modification_time"] if o.time_column and "modification_time" in files.columns else [])
     if o.header:

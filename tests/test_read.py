@@ -151,3 +151,14 @@ def test_pandas_preset_infers_numbers_from_text_and_tokens(spark):
     assert sorted(((r["x"], r["y"]) for r in df.collect()), key=str) == [(1.5, 3), (None, None)]
     connector = read_workbooks(spark, "/pp/", files=files, inferSchema=True)
     assert [f.dataType.simpleString() for f in connector.schema.fields] == ["string", "string"]
+
+
+def test_header_probe_reads_only_kept_folders(spark):
+    from pyspark.sql import functions as F
+
+    head = '<row r="1"><c r="A1" t="inlineStr"><is><t>n</t></is></c></row><row r="2"><c r="A2"><v>1</v></c></row>'
+    good = make_workbook({"S": ("sheet1.xml", head)})
+    # A made-up damaged file in a folder the filter drops: opening it would fail the read.
+    files = files_frame(spark, {"/f/k=a/x.xlsx": b"PK\x03\x04 damaged", "/f/k=b/y.xlsx": good})
+    df = read_workbooks(spark, "/f/", files=files, partitionFilter=F.col("k") == "b")
+    assert [(r["k"], r["n"]) for r in df.collect()] == [("b", "1")]
