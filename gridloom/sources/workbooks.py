@@ -275,7 +275,8 @@ def _balance(spark: SparkSession, files: DataFrame, o: ReadOptions) -> DataFrame
     return files.repartition(target, F.xxhash64("path"))
 
 
-def _probe(spark: SparkSession, files: DataFrame, o: ReadOptions, need_width: bool, need_header: bool = True):
+def _probe(spark: SparkSession, files: DataFrame, o: ReadOptions, need_width: bool, need_header: bool = True,
+           first_paths: list | None = None):
     """Header texts of the first readable file in path order, and the row width.
 
     Without ``need_header`` only the first path is looked up (for the
@@ -285,7 +286,8 @@ def _probe(spark: SparkSession, files: DataFrame, o: ReadOptions, need_width: bo
     if not need_header:
         first = files.agg(F.min("path").alias("p")).first()["p"]
         return first, [], (_row_width(files, o) if need_width and first is not None else 0)
-    first = [r["path"] for r in files.select("path").orderBy("path").limit(8).collect()]
+    first = first_paths if first_paths is not None else [
+        r["path"] for r in files.select("path").orderBy("path").limit(8).collect()]
     if not first:
         return None, [], 0
     sample = files.filter(F.col("path").isin(first))
@@ -423,14 +425,21 @@ def _scan(spark: SparkSession, files: DataFrame, root: str, o: ReadOptions, keep
     need_header = o.header and (o.schema is None or check_header)
     # Folder columns come from the first path, without opening any file, so the folder
     # filter runs before the header probe and no file outside the kept folders is read.
-    first_any = files.agg(F.min("path").alias("p")).first()["p"]
+    probe_header = need_header and o.partition_filter is None
+    if probe_header:
+        first_paths = [r["path"] for r in files.select("path").orderBy("path").limit(8).collect()]
+        first_any = first_paths[0] if first_paths else None
+    else:
+        first_paths = None
+        first_any = files.agg(F.min("path").alias("p")).first()["p"]
     pnames = partition_names(first_any, root) if first_any else []
     files = with_partition_columns(files, root, pnames)
     if o.partition_filter is not None:
         pf = o.partition_filter
         files = files.filter(F.expr(pf) if isinstance(pf, str) else pf)
     if need_header or need_width:
-        _, header, width = _probe(spark, files, o, need_width=need_width, need_header=need_header)
+        _, header, width = _probe(spark, files, o, need_width=need_width, need_header=need_header,
+                                  first_paths=first_paths)
     else:
         header, width = [], 0
     files = _balance(spark, files, o)
