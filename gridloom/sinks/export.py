@@ -29,7 +29,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from gridloom.options import OptionError, WriteOptions, write_options
+from gridloom.options import MAX_SHEET_COLUMNS, OptionError, WriteOptions, write_options
 from gridloom.plans import storage
 from gridloom.sinks.encoder import Layout, java_date_format_code
 
@@ -255,6 +255,9 @@ def write_workbooks(df: DataFrame, path: str, **options) -> DataFrame:
         if c not in df.columns:
             raise OptionError(f"column {c!r} is not in the table")
     data_cols = [c for c in written if c not in o.partition_columns]
+    if o.start_col + len(data_cols) + (1 if o.index else 0) > MAX_SHEET_COLUMNS:
+        raise OptionError(f"{len(data_cols)} columns from column {o.start_col} do not fit in a sheet "
+                          f"of {MAX_SHEET_COLUMNS} columns")
     name_col = None
     plan = df
     if o.file_name is not None or single or per_folder:

@@ -179,3 +179,10 @@ def test_builders_round_trip(spark, scratch):
     assert sum(r["n_rows"] for r in m.collect()) == 10
     back = workbooks(spark).option("sheetName", "S").schema("id bigint, name string").load(out)
     assert sorted((r["id"], r["name"], r["part"]) for r in back.collect()) == [(i, f"n{i}", str(i % 2)) for i in range(10)]
+
+
+def test_too_many_columns_fail_before_writing(spark, scratch):
+    df = spark.range(1).select(*[F.col("id").alias(f"c{i}") for i in range(3)])
+    with pytest.raises(OptionError, match="do not fit"):
+        write_workbooks(df, os.path.join(scratch, "w"), startColumn=16382)
+    assert not os.path.exists(os.path.join(scratch, "w"))
