@@ -1,0 +1 @@
+"""Operators over decoded rows: header naming, type inference and parse modes."""

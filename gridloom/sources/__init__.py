@@ -1,0 +1 @@
+"""Task-side codecs and the distributed reader: decoding workbooks into rows, and protected packages."""

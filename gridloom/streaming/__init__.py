@@ -1,0 +1 @@
+"""Structured Streaming over landing folders: exactly-once ingestion and running totals."""
