@@ -1,4 +1,4 @@
-"""Column helpers shared by the text operators."""
+"""Column and table helpers shared by the text operators."""
 
 from __future__ import annotations
 
@@ -20,3 +20,11 @@ def free_name(df: DataFrame, name: str) -> str:
         name += "_"
     return name
 
+
+
+def saved(df: DataFrame) -> DataFrame:
+    """The table written once to the cluster's shared checkpoint folder, so later steps survive lost executors."""
+    from gridloom.plans.storage import shared_dir
+
+    shared_dir(df.sparkSession)  # names a folder where the setting is missing on a local master
+    return df.checkpoint()

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridloom.llm import chat, quality, secrets
+from gridloom.llm import chat, packing, quality, secrets
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -38,3 +38,10 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return secrets.find_secrets(_table(spark, tables_dir, "documents")).select(
         "doc_id", *(count(k).alias(f"n_{k}") for k in base),
         F.sha2(listed(F.filter(spans, lambda s: s["kind"].isin(*base))), 256).alias("base_sha256"), listed(spans).alias("spans"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's token pieces with their place in sequences of 2048 tokens."""
+    pieces = packing.token_pieces(_table(spark, tables_dir, "documents"))
+    return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
