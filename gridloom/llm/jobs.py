@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridloom.llm import chat, contamination, packing, quality, secrets
+from gridloom.llm import chat, contamination, near, packing, quality, secrets
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -53,3 +53,9 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     items = F.array_sort(F.transform(F.coalesce("items", F.array()), lambda i: i.cast("string")))
     return found.select("doc_id", "n_words", "n_hit", F.size(items).cast("bigint").alias("n_items"),
                         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of every document among texts that share 80% of their four-word shingles."""
+    return near.near_duplicates(_table(spark, tables_dir, "documents"), words_per_shingle=4).withColumn(
+        "kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
