@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridloom.llm import chat, contamination, near, packing, quality, secrets
+from gridloom.llm import chat, contamination, near, packing, pages, quality, secrets
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -59,3 +59,9 @@ def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The class of every document among texts that share 80% of their four-word shingles."""
     return near.near_duplicates(_table(spark, tables_dir, "documents"), words_per_shingle=4).withColumn(
         "kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return pages.extract(_table(spark, tables_dir, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
