@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridloom.llm import chat, contamination, near, packing, pages, quality, secrets
+from gridloom.llm import chat, contamination, grades, near, packing, pages, quality, secrets
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -65,3 +65,15 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page."""
     return pages.extract(_table(spark, tables_dir, "pages")).select(
         "page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def document_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's expected grade and chance of the best grade, from a model fitted to the rated ones.
+
+    A document's grade is a point for quality and a point for not being toxic.
+    """
+    documents, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
+    rated = labels.join(documents.select("doc_id", "text"), "doc_id").withColumn("grade", F.col("quality") + 1 - F.col("toxic"))
+    best = F.element_at("tails", -1)
+    return grades.grade(documents, grades.fit(rated)).select(
+        "doc_id", "expected_grade", best.alias("best_chance"), (best >= 0.5).alias("kept"), "tails")
