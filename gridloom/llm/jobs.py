@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridloom.llm import chat, contamination, grades, near, packing, pages, quality, secrets
+from gridloom.llm import chat, contamination, grades, lines, near, packing, pages, quality, secrets
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -77,3 +77,8 @@ def document_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
     best = F.element_at("tails", -1)
     return grades.grade(documents, grades.fit(rated)).select(
         "doc_id", "expected_grade", best.alias("best_chance"), (best >= 0.5).alias("kept"), "tails")
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its lines, those seen before in the corpus up to two edits, and those to take out."""
+    return lines.repeated_lines(_table(spark, tables_dir, "documents"))

@@ -16,6 +16,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -24,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from gridloom.llm.clusters import KEY, compared, placed
 from gridloom.llm.columns import saved
 from gridloom.llm.graph import components
 from gridloom.llm.words import BY_WHITE_SPACE, chunks, mix, prepare, shingles, words
@@ -131,34 +133,19 @@ def linked(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
 
 
 def _compare(k: int, percent: int):
-    """Arrow function over rows sorted by block pair: the links found in each pair of blocks."""
-    def solve(rows: pa.Table) -> list[tuple[int, int]]:
-        nodes, sets = [], []
-        for node, s in zip(rows.column("node").to_pylist(), _sets(rows.column("text").to_pylist(), k)):
-            # Rows that share an id may hold other texts; only the node's own set counts, once.
-            if len(s) and node not in nodes[-1:] and _name(s) == node:
-                nodes.append(node), sets.append(s)
-        return [(nodes[i], nodes[j]) for i, j in linked(sets, percent)] if len(sets) > 1 else []
+    """The links found in groups of (node, text) rows."""
+    def solve(rows: pa.Table, cuts: np.ndarray) -> pa.RecordBatch:
+        nodes, sets = rows.column("node").to_numpy(), _sets(rows.column("text").to_pylist(), k)
+        links = []
+        for lo, hi in zip(cuts, cuts[1:]):
+            # Rows that share an id may hold other texts; only the node's own set counts.
+            own = {n: s for n, s in zip(nodes[lo:hi].tolist(), islice(sets, int(hi - lo))) if len(s) and _name(s) == n}
+            if len(own) > 1:
+                names = list(own)
+                links += [(names[i], names[j]) for i, j in linked(list(own.values()), percent)]
+        return pa.record_batch([pa.array([a for a, _ in links], pa.int64()), pa.array([b for _, b in links], pa.int64())], names=["a", "b"])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = None
-        for batch in _with_end(batches):
-            table = batch if rest is None else rest if batch is None else pa.concat_tables([rest, batch])
-            if table is None or not table.num_rows:
-                continue
-            keys = np.array([table.column(c).to_numpy() for c in ("cluster", "low", "high")])
-            cuts = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1).tolist(), table.num_rows]
-            whole = len(cuts) - 1 if batch is None else len(cuts) - 2
-            links = [x for a, b in zip(cuts[:whole], cuts[1:]) for x in solve(table.slice(a, b - a))]
-            rest = None if batch is None else table.slice(cuts[-2])
-            yield pa.record_batch([pa.array([a for a, _ in links], pa.int64()), pa.array([b for _, b in links], pa.int64())], names=["a", "b"])
-
-    return run
-
-
-def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table | None]:
-    yield from (pa.Table.from_batches([b]) for b in batches)
-    yield None
+    return solve
 
 
 def near_duplicates(documents: DataFrame, id: str = "doc_id", text: str = "text", words_per_shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -184,17 +171,10 @@ def near_duplicates(documents: DataFrame, id: str = "doc_id", text: str = "text"
         _estimate("sketch_a", "sketch_b", "n_a", "n_b") >= percent / 100 - MARGIN)
     clusters = components(near.select(F.col("node").alias("a"), F.col("hub").alias("b")))
 
-    members = clusters.join(nodes.select("node", "id", "n"), "node")
-    blocks = clusters.join(nodes.select("node", "n"), "node").groupBy("root").agg(
-        F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"))
-    placed = members.join(blocks, "root").withColumn("block", F.pmod(F.xxhash64("node"), "blocks")).select(
-        "node", F.col("id").alias("of"), F.col("root").alias("cluster"), "block",
-        F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("with"))
-    placed = placed.select("node", "of", "cluster", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"))
-    texts = placed.join(documents.select(F.col(id).alias("id"), F.col(text).alias("text")), F.col("of").eqNullSafe(F.col("id")))
-    key = ["cluster", "low", "high"]
-    links = texts.select(*key, "node", "text").repartition(*key).sortWithinPartitions(*key, "node").mapInArrow(
-        _compare(words_per_shingle, percent), "a bigint, b bigint")
+    members = clusters.join(nodes.select("node", F.col("id").alias("of"), "n"), "node")
+    texts = placed(members, F.col("n"), BLOCK_SHINGLES).join(
+        documents.select(F.col(id).alias("id"), F.col(text).alias("text")), F.col("of").eqNullSafe(F.col("id")))
+    links = compared(texts.select(*KEY, "node", "text"), _compare(words_per_shingle, percent), "a bigint, b bigint")
     classes = components(links)
 
     named = nodes.select("node", "id").join(classes, "node").groupBy("root").agg(F.min("id").alias("component_id"))
