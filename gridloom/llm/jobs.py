@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridloom.llm import chat, contamination, grades, lines, near, packing, pages, quality, secrets
+from gridloom.llm import chat, contamination, grades, lines, near, packing, pages, passages, quality, secrets
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -82,3 +82,8 @@ def document_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: its lines, those seen before in the corpus up to two edits, and those to take out."""
     return lines.repeated_lines(_table(spark, tables_dir, "documents"))
+
+
+def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of fifty words or more that a document shares with another one."""
+    return passages.shared_passages(_table(spark, tables_dir, "documents"))
