@@ -76,8 +76,14 @@ def special_float(v: str, o) -> str:
 
 
 def plain_number(v: str) -> str:
-    dec = (f"CASE WHEN {v} RLIKE '[eE]' THEN coalesce(CAST(try_cast(try_cast({v} AS DOUBLE) AS DECIMAL(38,18)) "
-           f"AS STRING), {v}) ELSE {v} END")
+    """Number text without an exponent or trailing zeros: the digits stay, only the point moves."""
+    whole, part = f"regexp_extract({v}, '^-?([0-9]+)', 1)", f"regexp_extract({v}, '[.]([0-9]+)', 1)"
+    exponent = f"int(regexp_extract({v}, '[eE]([-+]?[0-9]+)$', 1))"
+    moved = (f"get(transform(array(named_struct('s', regexp_extract({v}, '^-', 0), 'd', concat({whole}, {part}), "
+             f"'p', length({whole}) + {exponent})), x -> concat(x.s, CASE "
+             f"WHEN x.p <= 0 THEN concat('0.', repeat('0', -x.p), x.d) WHEN x.p >= length(x.d) THEN rpad(x.d, x.p, '0') "
+             f"ELSE concat(substring(x.d, 1, x.p), '.', substring(x.d, x.p + 1)) END)), 0)")
+    dec = f"CASE WHEN {v} RLIKE '^-?[0-9]+([.][0-9]+)?[eE][-+]?[0-9]{{1,3}}$' THEN {moved} ELSE {v} END"
     return f"regexp_replace(regexp_replace({dec}, '([.][0-9]*?)0+$', '$1'), '[.]$', '')"
 
 

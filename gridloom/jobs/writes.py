@@ -41,7 +41,7 @@ OFFICE_DIRECTORY_SQL = "SELECT 'office_directory.xlsx' AS file_name, count(*) AS
 
 # Report rows as read back: 0-based index in file order, amounts rounded by %.2f or as text.
 REPORT_ROWS_SQL = """
-SELECT 'report_' || office_code || '_' || strftime(incurred_on, '%Y-%m') || '.xlsx' AS file_name,
+SELECT 'report_' || office_code || '_' || coalesce(strftime(incurred_on, '%Y-%m'), 'none') || '.xlsx' AS file_name,
        row_number() OVER (PARTITION BY office_code, strftime(incurred_on, '%Y-%m')
                           ORDER BY line_id, submitted_at) - 1 AS idx,
        line_id,
@@ -49,7 +49,7 @@ SELECT 'report_' || office_code || '_' || strftime(incurred_on, '%Y-%m') || '.xl
        CASE WHEN amount IS NULL OR isnan(amount) THEN 'N/A' WHEN amount > 0 AND isinf(amount) THEN 'inf'
             WHEN isinf(amount) THEN '-inf' END AS amount_text,
        incurred_on
-FROM expense_lines WHERE incurred_on IS NOT NULL
+FROM expense_lines
 """
 
 # One workbook of sheet updates per office.
@@ -175,7 +175,7 @@ def export_single_workbook(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_office_report_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Formatted report workbooks per office and month, read back row by row."""
-    df = expense_lines(spark, tables_dir).filter(F.col("incurred_on").isNotNull())
+    df = expense_lines(spark, tables_dir)
     name = F.concat(F.lit("report_"), F.col("office_code"), F.lit("_"), month_of(F.col("incurred_on")),
                     F.lit(".xlsx"))
     out = job_dir(spark, "office-reports")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
+from collections import defaultdict
+
 
 def connector_names(header: list, width: int) -> list:
     """Header names where blank gives ``_c<i>`` and a repeated name gets its position appended."""
@@ -22,22 +25,22 @@ def connector_names(header: list, width: int) -> list:
 
 
 def pandas_names(header: list, width: int) -> list:
-    """Header names under the pandas rules: a blank cell at position i is ``Unnamed: i``,
-    and a repeated name gets ``.1``, ``.2`` ... skipping any name the header already holds.
+    """Header names under the pandas rules.
 
-    Given names are settled before the generated ``Unnamed`` ones.
+    A blank cell at position i is ``Unnamed: i``.  The first use of a name
+    keeps it; each repeat takes the next of ``.1``, ``.2`` ... that no other
+    column has.  Given names choose before the ones of blank cells.
     """
     texts = [header[i] if i < len(header) else None for i in range(width)]
-    blank = [i for i, t in enumerate(texts) if t in (None, "")]
-    names = [f"Unnamed: {i}" if t in (None, "") else t for i, t in enumerate(texts)]
-    uses: dict = {}
-    for i in [i for i in range(width) if i not in blank] + blank:
-        base = name = names[i]
-        k = uses.get(base, 0)
-        while k > 0:
-            uses[base] = k + 1
-            name = f"{base}.{k}"
-            k = k + 1 if name in names else uses.get(name, 0)
-        names[i] = name
-        uses[name] = k + 1
-    return names
+    wanted = [t or f"Unnamed: {i}" for i, t in enumerate(texts)]
+    taken: set = set()
+    suffixes: dict = defaultdict(lambda: itertools.count(1))
+    result: dict = {}
+    for i in sorted(range(width), key=lambda i: not texts[i]):
+        name = wanted[i]
+        if name in taken:
+            free = (f"{name}.{k}" for k in suffixes[name])
+            name = next(c for c in free if c not in taken and c not in wanted)
+        taken.add(name)
+        result[i] = name
+    return [result[i] for i in range(width)]

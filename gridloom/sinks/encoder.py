@@ -76,6 +76,10 @@ def date_serial(d: dt.date) -> int:
     return days
 
 
+#: Days between the first days of the 1900 and the 1904 date system.
+SHIFT_1904 = 1462
+
+
 def datetime_serial(t: dt.datetime) -> float:
     """1900-system serial of a date-time, cut to the millisecond."""
     t = t.replace(microsecond=(t.microsecond // 1000) * 1000, tzinfo=None)
@@ -200,6 +204,7 @@ class CellRenderer:
         self.na = escape_text(layout.na_rep) if layout.na_rep is not None else None
         self.num_style = f' s="{STYLE_PLAIN}"' if layout.plain_numbers else ""
         self.date_style = STYLE_DATE
+        self.serial_shift = 0
         self.datetime_style = STYLE_DATETIME
 
     def column_cells(self, i: int, values: list, rows: range, row_values=None) -> list:
@@ -243,12 +248,12 @@ class CellRenderer:
                 for k, (v, r) in enumerate(zip(values, rows))]
         if kind == "date":
             st = self.date_style
-            return [missing(r) if v is None else f'<c r="{letter}{r}" s="{st}"><v>{date_serial(v)}</v></c>'
+            return [missing(r) if v is None else f'<c r="{letter}{r}" s="{st}"><v>{date_serial(v) - self.serial_shift}</v></c>'
                     for v, r in zip(values, rows)]
         if kind == "timestamp":
             st = self.datetime_style
             return [missing(r) if v is None else
-                    f'<c r="{letter}{r}" s="{st}"><v>{number_text(datetime_serial(v))}</v></c>'
+                    f'<c r="{letter}{r}" s="{st}"><v>{number_text(datetime_serial(v) - self.serial_shift)}</v></c>'
                     for v, r in zip(values, rows)]
         if kind == "bool":
             return [missing(r) if v is None else f'<c r="{letter}{r}" t="b"><v>{1 if v else 0}</v></c>'

@@ -316,20 +316,25 @@ def commit(path: str, root: str, staging: str, rows: list, o: WriteOptions, sing
     if len(set(finals)) != len(finals):
         dup = sorted({f for f in finals if finals.count(f) > 1})[:3]
         raise RuntimeError(f"several tasks wrote the same workbook name: {dup}")
+    aside: list = []
     if o.mode == "overwrite" and storage.exists(path):
         # Previous output is moved aside into a hidden folder, never deleted.
         backup = posixpath.join(root, f"_superseded-{run}")
-        if single:
-            storage.move(path, posixpath.join(backup, posixpath.basename(path)))
-        else:
-            for name in storage.visible_entries(path):
-                storage.move(posixpath.join(path, name), posixpath.join(backup, name))
+        names = [(path, posixpath.basename(path))] if single else [
+            (posixpath.join(path, name), name) for name in storage.visible_entries(path)]
+        aside = [(old, posixpath.join(backup, name)) for old, name in names]
     pairs = [(r["staged_path"], path if single else posixpath.join(path, r["file_name"])) for r in rows]
+    hidden: list = []
     try:
+        for old, kept in aside:
+            storage.move(old, kept)
+            hidden.append((old, kept))
         storage.move_all(pairs)
     except BaseException as exc:
         for f in getattr(exc, "moved", []):
             storage.remove_own_file(f)
+        for old, kept in hidden:  # the previous output is visible again
+            storage.move(kept, old)
         raise
     done = [(posixpath.basename(path) if single else r["file_name"], r["sheet_name"], r["n_rows"], r["group"])
             for r in rows]

@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from xml.parsers import expat
 
 from gridloom.sinks.encoder import (
+    SHIFT_1904,
     MAIN, REL, XML_DECL, CellRenderer, Layout, content_types_xml, escape_attr, styles_xml,
     workbook_xml,
 )
@@ -199,6 +200,7 @@ def update_workbook(data: bytes, updates: list, layout: Layout, mode: str) -> tu
             d, t = 1, 2
         r = CellRenderer(start_col_layout)
         r.date_style, r.datetime_style = d, t
+        r.serial_shift = SHIFT_1904 if info.date1904 else 0
         return r
 
     removed: set = set()

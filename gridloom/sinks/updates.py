@@ -27,6 +27,7 @@ from gridloom.plans import storage
 from gridloom.sinks.export import _kind, render_columns
 from gridloom.sinks.encoder import Layout, java_date_format_code
 
+DEFAULT_SHEET = "Sheet1"
 MANIFEST_DDL = ("target_path string, sheet_name string, n_rows bigint, first_row int, sheet_existed boolean, "
                 "book_existed boolean, staged_path string, tabs array<string>")
 
@@ -45,7 +46,7 @@ def _rewrite_task(layout: Layout, columns: list, order: list, mode: str, staging
         ups = []
         for sheet, rows in sorted(updates.groupby(sheet_col, sort=True), key=lambda kv: kv[0]):
             rows = rows.sort_values(order, kind="stable") if order else rows
-            values = [[None if _is_na(v) else _py(v) for v in rec]
+            values = [[None if _is_na(v) else _py(v, kind) for v, kind in zip(rec, layout.kinds)]
                       for rec in rows[columns].itertuples(index=False, name=None)]
             ups.append(SheetUpdate(sheet, values))
         book_existed = not books.empty and books["content"].iloc[0] is not None
@@ -73,7 +74,9 @@ def _is_na(v) -> bool:
         return False
 
 
-def _py(v):
+def _py(v, kind: str):
+    if kind == "int":
+        return int(v)
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime()
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
@@ -87,6 +90,7 @@ def update_workbooks(updates: DataFrame, books: DataFrame | None, output_dir: st
     """Route rows to sheets of workbooks and append (``mode="append"``) or replace them.
 
     ``updates`` holds the target workbook path and sheet name of each row;
+    Rows without a sheet name go to ``Sheet1``.
     ``books`` (path, content) holds the existing workbooks.  A missing sheet
     is added as the last tab with a header; a missing workbook is created.
     With ``index`` a leading index column is written, and rows appended to
@@ -114,7 +118,10 @@ def update_workbooks(updates: DataFrame, books: DataFrame | None, output_dir: st
     run = storage.run_id()
     staging = posixpath.join(output_dir.rstrip("/"), f"_staging-{run}")
     extra = [c for c in order if c not in columns]
-    rows = updates.select(F.col(target_column), F.col(sheet_column), *render_columns(updates, columns),
+    # pandas holds whole numbers with gaps as doubles; decimals keep every digit.
+    cells = [F.col(c).cast("decimal(20,0)").alias(c) if kind == "int" else rendered
+             for c, kind, rendered in zip(columns, layout.kinds, render_columns(updates, columns))]
+    rows = updates.select(F.col(target_column), F.coalesce(F.col(sheet_column), F.lit(DEFAULT_SHEET)).alias(sheet_column), *cells,
                           *[F.col(c) for c in extra])
     if books is None:
         books = spark.createDataFrame([], "path string, content binary")

@@ -35,6 +35,8 @@ from gridloom.operators.parse_modes import apply_parse_mode
 from gridloom.options import ReadOptions, check_path, read_options
 from gridloom.sources.cells import Row, SheetSpec, WorkbookError, decode_workbook
 
+#: Folder value that stands for null.
+DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 RAW_FIELDS = [
     StructField("source_file", StringType(), False),
     StructField("sheet_row", IntegerType(), True),
@@ -126,13 +128,20 @@ def with_partition_columns(files: DataFrame, root: str, names: list) -> DataFram
         if name in files.columns:
             continue
         value = F.regexp_extract(F.col("path"), "/" + re.escape(name) + "=([^/]*)/", 1)
-        files = files.withColumn(name, F.when(value != "", F.try_url_decode(value)))
+        # Only %XX is an escape in folder names; URL decoding would also turn a plus sign into a space.
+        text = F.coalesce(F.try_url_decode(F.replace(value, F.lit("+"), F.lit("%2B"))), value)
+        files = files.withColumn(name, F.when((value != "") & (value != DEFAULT_PARTITION), text))
     return files
 
 
-def partition_names(sample_path: str, root: str) -> list:
-    rel = sample_path[len(root):] if root and sample_path.startswith(root) else sample_path
-    return [seg.split("=", 1)[0] for seg in rel.split("/")[:-1] if "=" in seg and not seg.startswith("=")]
+def partition_names(files: DataFrame, root: str) -> list:
+    """Names of the ``name=value`` folders below ``root`` that any file lies in, outer ones first."""
+    below = F.when(F.col("path").startswith(root), F.substring("path", len(root) + 1, 1 << 30)).otherwise(F.col("path"))
+    folders = F.slice(F.split(below, "/"), F.lit(1), F.greatest(F.size(F.split(below, "/")) - 1, F.lit(0)))
+    names = (files.select(F.posexplode(folders).alias("depth", "folder"))
+             .select("depth", F.regexp_extract("folder", "^([^=]+)=", 1).alias("name")).where("name != ''")
+             .groupBy("name").agg(F.min("depth").alias("depth")).orderBy("depth", "name"))
+    return [r["name"] for r in names.collect()]
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
@@ -157,7 +166,6 @@ def _spec(o: ReadOptions, **overrides) -> SheetSpec:
         first_col=o.cells.first_col, last_col=o.cells.last_col, skip_rows=o.skip_rows,
         header=o.header, ignore_after_header=o.ignore_after_header, n_rows=o.n_rows,
         skip_footer=o.skip_footer, keep_undefined_rows=o.keep_undefined_rows,
-        max_data_rows=o.excerpt_size if o.infer_schema else None,
         on_bad_file=o.on_bad_file, password=o.password, batch_rows=o.batch_rows,
     )
     if o.max_part_bytes:
@@ -275,37 +283,34 @@ def _balance(spark: SparkSession, files: DataFrame, o: ReadOptions) -> DataFrame
     return files.repartition(target, F.xxhash64("path"))
 
 
-def _probe(spark: SparkSession, files: DataFrame, o: ReadOptions, need_width: bool, need_header: bool = True,
-           first_paths: list | None = None):
-    """Header texts of the first readable file in path order, and the row width.
+def _probe(spark: SparkSession, files: DataFrame, o: ReadOptions, need_width: bool, need_header: bool = True):
+    """Header texts of the first file in path order that has a header, and the row width.
 
-    Without ``need_header`` only the first path is looked up (for the
-    partition folder names); the width, needed only without header and
-    schema, is the widest row of all files.
+    The first few files usually settle the header; if all of them are empty
+    or unreadable, every file is asked.  The width, needed only without a
+    schema, is the widest row of all files, so cells beyond the header keep a column.
     """
     if not need_header:
         first = files.agg(F.min("path").alias("p")).first()["p"]
         return first, [], (_row_width(files, o) if need_width and first is not None else 0)
-    first = first_paths if first_paths is not None else [
-        r["path"] for r in files.select("path").orderBy("path").limit(8).collect()]
+    first = [r["path"] for r in files.select("path").orderBy("path").limit(8).collect()]
     if not first:
         return None, [], 0
     sample = files.filter(F.col("path").isin(first))
     spec = _spec(o, header_only=True, max_data_rows=None, on_bad_file="quarantine", n_rows=None,
                  skip_footer=0, keep_undefined_rows=False)
     raw = decode_files(sample, spec)
-    stats = (raw.filter(F.col("row_kind") != "x")
-             .groupBy("source_file")
-             .agg(F.max(F.when(F.col("row_kind") == "h", F.col("values"))).alias("header"),
-                  F.max(F.size("values")).alias("width"))
-             .orderBy("source_file").limit(1).collect())
-    if not stats:
-        return first[0], [], 0
-    header = list(stats[0]["header"] or [])
+    found = _first_header(raw) or _first_header(decode_files(files, spec))
+    header = list(found["values"]) if found else []
     while header and header[-1] is None:
         header.pop()
     width = max(len(header), _row_width(files, o)) if need_width else len(header)
-    return stats[0]["source_file"], header, width
+    return found["source_file"] if found else first[0], header, width
+
+
+def _first_header(raw: DataFrame):
+    """The header row of the first file in path order that has one."""
+    return raw.filter(F.col("row_kind") == "h").select("source_file", "values").orderBy("source_file").first()
 
 
 def _row_width(files: DataFrame, o: ReadOptions) -> int:
@@ -421,25 +426,17 @@ def scan_cells(spark: SparkSession, path: str | None = None, *, files: DataFrame
 
 def _scan(spark: SparkSession, files: DataFrame, root: str, o: ReadOptions, keep_header: bool = False,
           check_header: bool = True, keep_footer: bool = False) -> CellScan:
-    need_width = not o.header and o.schema is None
+    need_width = o.schema is None and not o.columns
     need_header = o.header and (o.schema is None or check_header)
-    # Folder columns come from the first path, without opening any file, so the folder
+    # Folder columns come from the paths, without opening any file, so the folder
     # filter runs before the header probe and no file outside the kept folders is read.
-    probe_header = need_header and o.partition_filter is None
-    if probe_header:
-        first_paths = [r["path"] for r in files.select("path").orderBy("path").limit(8).collect()]
-        first_any = first_paths[0] if first_paths else None
-    else:
-        first_paths = None
-        first_any = files.agg(F.min("path").alias("p")).first()["p"]
-    pnames = partition_names(first_any, root) if first_any else []
+    pnames = partition_names(files, root)
     files = with_partition_columns(files, root, pnames)
     if o.partition_filter is not None:
         pf = o.partition_filter
         files = files.filter(F.expr(pf) if isinstance(pf, str) else pf)
     if need_header or need_width:
-        _, header, width = _probe(spark, files, o, need_width=need_width, need_header=need_header,
-                                  first_paths=first_paths)
+        _, header, width = _probe(spark, files, o, need_width=need_width, need_header=need_header)
     else:
         header, width = [], 0
     files = _balance(spark, files, o)
