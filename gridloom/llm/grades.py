@@ -110,21 +110,35 @@ def fit_rows(rows: list[np.ndarray], grades: np.ndarray, steps: int = 250, rate:
     return Model(weights, theta[len(used)] + np.append(0, np.cumsum(np.exp(theta[len(used) + 1:]))))
 
 
-def fit(rated: DataFrame, grade: str = "grade", text: str = "text", id: str = "doc_id", most_rows: int = 4000) -> Model:
-    """A model fitted to at most ``most_rows`` rated texts, chosen by a hash of their ids.
+def rated_texts(documents: DataFrame, ratings: DataFrame, id: str = "doc_id", text: str = "text", grade: str = "grade",
+                most_rows: int = 4000) -> DataFrame:
+    """(grade, text) of at most ``most_rows`` rated documents, chosen by a hash of their ids.
 
-    Only that sample leaves the cluster's tasks, so the bound also bounds the driver's memory.
+    The choice is made on ids and hashes of texts, so only the chosen texts leave their partitions.
+    Repeated rows count once; ratings without a document, a grade or a text are left out.
     """
-    prepare(rated.sparkSession)
+    key = ["id", "content"]
+    texts = documents.where(F.length(text) > 0).select(F.col(id).alias("id"), F.xxhash64(text).alias("content"), F.col(text).alias("text"))
+    chosen = ratings.where(F.col(grade).isNotNull()).select(F.col(id).alias("id"), F.col(grade).cast("bigint").alias("grade")).distinct().join(
+        texts.select(*key).distinct(), "id").orderBy(F.xxhash64("id"), "content", "grade").limit(most_rows)
+    # At most ``most_rows`` rows of three numbers, whatever the tables hold.
+    return texts.join(F.broadcast(chosen), key).groupBy(*key, "grade").agg(F.min("text").alias("text")).select("grade", "text")
+
+
+def fit(documents: DataFrame, ratings: DataFrame, id: str = "doc_id", text: str = "text", grade: str = "grade", most_rows: int = 4000) -> Model:
+    """A model fitted to at most ``most_rows`` rated documents.
+
+    Only the features of that sample reach the driver, so the bound also bounds its memory.
+    """
+    prepare(documents.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data = [f.astype("<i4").tobytes() for f in features(batch.column(1).to_pylist())]
             yield pa.record_batch([batch.column(0), pa.array(data, pa.binary())], names=["grade", "features"])
 
-    usable = rated.where(F.col(grade).isNotNull() & (F.length(text) > 0))
-    sample = usable.orderBy(F.xxhash64(id), F.xxhash64(text)).limit(most_rows)
-    rows = sample.select(F.col(grade).cast("bigint"), text).mapInArrow(run, "grade bigint, features binary").collect()
+    sample = rated_texts(documents, ratings, id, text, grade, most_rows)
+    rows = sorted(sample.mapInArrow(run, "grade bigint, features binary").collect())
     if not rows:
         raise ValueError("no rated text to fit a model to")
     return fit_rows([np.frombuffer(r["features"], dtype="<i4") for r in rows], np.array([r["grade"] for r in rows]))

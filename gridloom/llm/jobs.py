@@ -73,9 +73,9 @@ def document_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
     A document's grade is a point for quality and a point for not being toxic.
     """
     documents, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
-    rated = labels.join(documents.select("doc_id", "text"), "doc_id").withColumn("grade", F.col("quality") + 1 - F.col("toxic"))
+    ratings = labels.select("doc_id", (F.col("quality") + 1 - F.col("toxic")).alias("grade"))
     best = F.element_at("tails", -1)
-    return grades.grade(documents, grades.fit(rated)).select(
+    return grades.grade(documents, grades.fit(documents, ratings)).select(
         "doc_id", "expected_grade", best.alias("best_chance"), (best >= 0.5).alias("kept"), "tails")
 
 
