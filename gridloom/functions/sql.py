@@ -181,8 +181,10 @@ def comment_cells(values: str, kinds: str, marker: str, keep_tokens: list | None
         hit += f" AND NOT {in_list('x', keep_tokens)}"
     hit += ", false)"
     first = f"array_position(transform({values}, (x, i) -> {hit}), true)"
-    return (f"transform({values}, (x, i) -> CASE WHEN {first} = 0 OR i + 1 < {first} THEN x "
-            f"WHEN i + 1 = {first} THEN nullif(substr(x, 1, position({marker}, x) - 1), '') END)")
+    # The place of the comment is bound to a name, so a row is searched once and not once per cell.
+    return (f"get(transform(array({first}), comment_at -> transform({values}, (x, i) -> "
+            f"CASE WHEN comment_at = 0 OR i + 1 < comment_at THEN x "
+            f"WHEN i + 1 = comment_at THEN nullif(substr(x, 1, position({marker}, x) - 1), '') END)), 0)")
 
 
 def column_letters(index: str) -> str:

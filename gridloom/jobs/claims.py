@@ -13,7 +13,8 @@ from pyspark.sql.types import StructType
 
 from gridloom.jobs.common import landed_files, save_table
 from gridloom.operators.inference import type_bits
-from gridloom.options import OptionError, read_options, write_options
+from gridloom.options import OptionError
+from gridloom.sinks.export import write_workbooks
 from gridloom.sources.workbooks import cell, classify_rows, read_workbooks, scan_cells, split_classified
 from gridloom.functions.cells import type_of_bits
 
@@ -80,12 +81,12 @@ def select_column_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def error_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The amount column read as text keeping error codes, and as a number with errors as null."""
+    """The amount column read as text keeping error codes, and as a number with errors and text cells as null."""
     scan = scan_cells(spark, CLAIMS_GLOB, files=landed_files(spark, tables_dir), sheetName="Claims")
     return scan.raw.select(
         "source_file", "sheet_row",
         cell(4, "string", useNullForErrorCells=False).alias("amount_text"),
-        cell(4, "double", useNullForErrorCells=True).alias("amount_value"))
+        F.when(F.substring("kinds", 5, 1) == "n", cell(4, "double", useNullForErrorCells=True)).alias("amount_value"))
 
 
 def parse_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -207,23 +208,22 @@ VALIDATION_CASES = [
 
 
 def validate_read_options(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Check option sets before any job: invalid sets raise, valid ones plan a read."""
+    """Give option sets to the reader and the writer: invalid sets raise before any job, valid ones plan a read."""
+    from gridloom.plans.storage import job_dir
+    import posixpath
+
     files = landed_files(spark, tables_dir)
+    target = job_dir(spark, "option-check")
     out = []
     for case, opts in VALIDATION_CASES:
-        opts = dict(opts)
         try:
             if "write" in opts:
-                write_options(opts.pop("write"))
-            path = opts.pop("path", CLAIMS_GLOB)
-            read_options(dict(opts))
-            if not path:
-                raise OptionError("path cannot be empty")
+                write_workbooks(files.select("path"), posixpath.join(target, case), **opts["write"])
+            else:
+                read_claims(spark, files, **opts)
             accepted = True
         except OptionError:
             accepted = False
-        if accepted:
-            read_claims(spark, files, path=path, **opts)
         out.append((case, accepted))
     return spark.createDataFrame(out, "case string, accepted boolean")
 

@@ -123,3 +123,23 @@ def test_patterned_timestamps_ignore_the_session_zone(spark):
         assert [tuple(r) for r in got] == [(dt.datetime(2024, 3, 31, 2, 30, 0, 123000),) * 2, (None, None)]
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_office_rates_take_grouped_digits_only_where_asked(spark):
+    from gridloom.jobs.exports import office_rate_sql
+
+    rows = [("1.863", None), ("1,5", 1.5), ("-12", -12.0), ("inf", float("inf")), ("x", None), (None, None)]
+    df = spark.createDataFrame([(v, ",", ".", "nan", "inf", "-inf") for v, _ in rows],
+                               "v string, decimal_char string, thousands_char string, nan_token string, pos_inf_token string, neg_inf_token string")
+    got = df.select(F.expr(office_rate_sql("v", grouped=False)), F.expr(office_rate_sql("v"))).collect()
+    assert [r[0] for r in got] == [want for _, want in rows]
+    assert [r[1] for r in got] == [1863.0] + [want for _, want in rows[1:]]
+
+
+def test_cells_right_of_a_comment_are_blank(spark):
+    from gridloom.functions.sql import comment_cells
+
+    rows = [(["a", "b;c", "d"], "sss"), ([";", "b"], "ss"), (["a", None, "1"], "s_n"), (["a;b", "c;d"], "ns"), ([], ""), (None, None)]
+    df = spark.createDataFrame(rows, "values array<string>, kinds string")
+    got = [r[0] for r in df.select(F.expr(comment_cells("values", "kinds", "';'"))).collect()]
+    assert got == [["a", "b", None], [None, None], ["a", None, "1"], ["a;b", "c"], [], None]
