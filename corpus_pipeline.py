@@ -19,8 +19,9 @@ def good_documents(spark: SparkSession, documents: DataFrame, tables_dir: str) -
 
 
 def without_boilerplate(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without lines that an earlier document has; ``n_chars`` follows the text."""
-    return lines.without_repeated_lines(documents).withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
+    """Documents without lines that an earlier document has, if any text is left; ``n_chars`` follows the text."""
+    left = lines.without_repeated_lines(documents).where(F.col("text").rlike(r"\S"))
+    return left.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
 
 
 def one_per_group(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:

@@ -104,12 +104,13 @@ def within(a: list[str], b: list[str], edits: int) -> np.ndarray:
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(id, text) to a row number and the names of the text's lines in order."""
+    """(id, text) to a row number, and the names and lengths of the text's lines in order."""
     row = TaskContext.get().partitionId() << 40
     for batch in batches:
-        names = [[_name(x) for x in t.split("\n")] if t is not None else [] for t in batch.column(1).to_pylist()]
-        yield pa.record_batch([pa.array(np.arange(row, row + batch.num_rows)), batch.column(0), pa.array(names, pa.list_(pa.int64()))],
-                              names=["row", "id", "lines"])
+        split = [t.split("\n") if t is not None else [] for t in batch.column(1).to_pylist()]
+        yield pa.record_batch([pa.array(np.arange(row, row + batch.num_rows)), batch.column(0),
+                               pa.array([[_name(x) for x in t] for t in split], pa.list_(pa.int64())),
+                               pa.array([[len(x) for x in t] for t in split], pa.list_(pa.int32()))], names=["row", "id", "lines", "sizes"])
         row += batch.num_rows
 
 
@@ -187,29 +188,45 @@ def line_classes(documents: DataFrame, scanned: DataFrame, id: str, text: str, e
 
 
 def repeated_lines(documents: DataFrame, id: str = "doc_id", text: str = "text", edits: int = EDITS, least: int = LEAST_CHARS,
-                   copied_percent: int = 50) -> DataFrame:
+                   copy_percent: int = 80) -> DataFrame:
     """One row per document: ``id``, ``n_lines``, ``n_repeated``, the lines seen before, and ``drop``, the places of those to take out.
 
     Every line but the first of its class (by id, then row, then place) is
-    repeated.  A document in which more than ``copied_percent`` of the lines
-    are repeated is a copy rather than a text with boilerplate, and is left
-    whole for document deduplication: its ``drop`` is empty.
+    repeated and taken out.  Only a copy keeps the lines it has from its
+    original, once each, so document deduplication still finds the two alike.
+    A document is a copy if these lines are ``copy_percent`` of the characters
+    that it and the original have without the lines repeated from elsewhere.
     """
     prepare(documents.sparkSession)
     kind = documents.schema[id].dataType.simpleString()
-    scanned = saved(documents.select(id, text).mapInArrow(_scan, f"row bigint, id {kind}, lines array<bigint>"))
+    scanned = saved(documents.select(id, text).mapInArrow(_scan, f"row bigint, id {kind}, lines array<bigint>, sizes array<int>"))
     classes = line_classes(documents, scanned, id, text, edits, least)
-    places = scanned.select("row", "id", F.posexplode("lines").alias("place", "node")).where("node != 0")
-    known = places.join(classes, "node", "left").select("row", "id", "place", F.coalesce("root", "node").alias("root"))
+    places = scanned.select("row", "id", "sizes", F.posexplode("lines").alias("place", "node")).where("node != 0").select(
+        "row", "id", "place", "node", F.get("sizes", F.col("place")).alias("size"))
+    known = places.join(classes, "node", "left").select("row", "id", "place", "size", F.coalesce("root", "node").alias("root"))
     firsts = known.groupBy("root").agg(F.min(F.struct("id", "row", "place")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    repeated = known.join(firsts, "root").where((F.col("row") != F.col("first.row")) | (F.col("place") != F.col("first.place")))
-    by_row = repeated.groupBy("row").agg(F.array_sort(F.collect_list("place")).alias("places"))
-    n = F.size(F.filter("lines", lambda x: x != 0))
-    again = F.coalesce(F.size("places"), F.lit(0))
+    repeated = known.join(firsts, "root").where((F.col("row") != F.col("first.row")) | (F.col("place") != F.col("first.place"))).select(
+        "row", "place", "size", "root", F.col("first.row").alias("of"))
+
+    # Within a document: by line, then by the document that has the line first, then all.
+    by_line = repeated.repartition("row").groupBy("row", "of", "root").agg(
+        F.min(F.struct("place", "size")).alias("once"), F.collect_list("place").alias("places"), F.sum("size").alias("size"))
+    by_first = by_line.groupBy("row", "of").agg(F.sum("once.size").alias("shared"), F.collect_list("once.place").alias("once"),
+                                                F.flatten(F.collect_list("places")).alias("places"), F.sum("size").alias("size"))
+    by_row = by_first.groupBy("row").agg(F.max(F.when(F.col("of") != F.col("row"), F.struct("shared", "of", "once"))).alias("most"),
+                                         F.flatten(F.collect_list("places")).alias("places"), F.sum("size").alias("size"))
+    total = F.aggregate(F.zip_with("lines", "sizes", lambda x, n: F.when(x != 0, n).otherwise(0)), F.lit(0).cast("bigint"), lambda a, n: a + n)
+    judged = saved(scanned.join(by_row, "row", "left").select(
+        "row", "id", F.size(F.filter("lines", lambda x: x != 0)).cast("bigint").alias("n_lines"), "places", "most",
+        (total - F.coalesce("size", F.lit(0))).alias("own")))
+    likely = judged.where(100 * F.col("most.shared") >= copy_percent * F.col("own")).select("row", "own", "most.*")
+    copies = likely.join(judged.select(F.col("row").alias("of"), F.col("own").alias("others")), "of").where(
+        100 * F.col("shared") >= copy_percent * (F.col("own") + F.col("others"))).select("row", "once")
     none = F.array().cast("array<int>")
-    return scanned.join(by_row, "row", "left").select(
-        F.col("id").alias(id), n.cast("bigint").alias("n_lines"), again.cast("bigint").alias("n_repeated"),
-        F.when(100 * again <= copied_percent * n, F.coalesce("places", none)).otherwise(none).alias("drop"))
+    places = F.coalesce("places", none)
+    return judged.join(copies, "row", "left").select(
+        F.col("id").alias(id), "n_lines", F.size(places).cast("bigint").alias("n_repeated"),
+        F.array_sort(F.array_except(places, F.coalesce("once", none))).alias("drop"))
 
 
 def without_repeated_lines(documents: DataFrame, id: str = "doc_id", text: str = "text", **options) -> DataFrame:
