@@ -3,13 +3,14 @@
 1. Each document's set of word shingles is hashed into 256 buckets; a bucket
    keeps its smallest hash as a count of leading zeros and ten mantissa bits.
    Documents with equal sets become one node from here on.
-2. Sketches that agree on a band of six registers become candidates of the
-   smallest node with that band.  A Jaccard estimate, corrected for registers
-   that agree by chance, drops pairs far below the threshold.
-3. Candidates reaching each other form a cluster.  Clusters are cut into
-   blocks of bounded size, and every two blocks of a cluster are compared on
-   their full sets, so large clusters spread over many tasks and no link
-   between different texts is lost.
+2. Sketches that agree on a band of six registers fall into one group, and
+   groups that reach each other form a cluster.  In it, every two sketches
+   with a common band are compared: a Jaccard estimate, corrected for
+   registers that agree by chance, drops pairs far below the threshold.
+3. What the remaining pairs connect is compared on its full sets.  In both
+   steps clusters are cut into blocks of bounded size and every two blocks
+   meet, so large clusters spread over many tasks and no link between
+   different texts is lost.
 4. Linked documents form classes, named by their smallest id.
 """
 
@@ -19,11 +20,9 @@ from collections.abc import Iterator
 from itertools import islice
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from gridloom.llm.clusters import KEY, compared, placed
 from gridloom.llm.columns import saved
@@ -36,6 +35,7 @@ BANDS, ROWS = 42, 6
 #: Six standard deviations of the estimate at the threshold.
 MARGIN = 0.15
 BLOCK_SHINGLES = 1_000_000
+BLOCK_SKETCHES = 4096
 
 _EDGES = np.arange(BUCKETS, dtype=np.uint64) << np.uint64(56)
 _VALUE = np.uint64((1 << 56) - 1)
@@ -56,13 +56,46 @@ def registers(distinct: np.ndarray) -> np.ndarray:
     return ((56 - exponent) * (1 << MANTISSA_BITS) + (np.maximum(fraction - 0.5, 0) * (2 << MANTISSA_BITS)).astype(np.int64)).astype(np.uint16)
 
 
-def jaccard(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
-    """Estimated Jaccard similarity of sketches (rows), without the share of registers that agree by chance."""
-    agree = (a == b).mean(axis=1)
+def _octaves(sizes: np.ndarray) -> np.ndarray:
+    """How likely a register of a set of each size (rows) has each count of leading zeros."""
     high = 0.5 ** np.arange(56)
-    octave = lambda n: np.exp(-n[:, None] / BUCKETS * high / 2) - np.exp(-n[:, None] / BUCKETS * high)
-    chance = (octave(size_a) * octave(size_b)).sum(axis=1) / (1 << MANTISSA_BITS)
-    return (agree - chance) / (1 - chance)
+    return np.exp(-sizes[:, None] / BUCKETS * high / 2) - np.exp(-sizes[:, None] / BUCKETS * high)
+
+
+def band_hashes(sketches: np.ndarray) -> np.ndarray:
+    """Hash of every band of each sketch (rows); the band's number is part of it."""
+    r = sketches[:, :BANDS * ROWS].reshape(-1, BANDS, ROWS).astype(np.uint64)
+    h = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), r.shape[:2])
+    for i in range(ROWS):
+        h = mix(h * np.uint64(0x9E3779B97F4A7C15) + r[:, :, i])
+    return h
+
+
+def alike(sketches: np.ndarray, sizes: np.ndarray, least: float) -> list[tuple[int, int]]:
+    """Pairs (i, j) that connect all sketches with a common band and an estimated Jaccard similarity of ``least``.
+
+    The estimate leaves out the share of registers that agree by chance.
+    """
+    band = np.unique(band_hashes(sketches), return_inverse=True)[1].reshape(len(sketches), BANDS)
+    holders, first = np.argsort(band, axis=None, kind="stable") // BANDS, np.append(0, np.cumsum(np.bincount(band.reshape(-1))))
+    octaves = _octaves(sizes)
+    root = np.arange(len(sketches))
+    out = []
+    for i in range(len(sketches)):
+        open_ = np.zeros(len(sketches), dtype=bool)
+        for k in band[i]:
+            if first[k + 1] - first[k] > 1:
+                open_[holders[first[k]:first[k + 1]]] = True
+        others = np.flatnonzero(open_ & (root != root[i]))
+        if not len(others):
+            continue
+        chance = octaves[others] @ octaves[i] / (1 << MANTISSA_BITS)
+        near = ((sketches[others] == sketches[i]).mean(axis=1) - chance) / (1 - chance) >= least
+        for j in others[near].tolist():
+            if root[i] != root[j]:
+                out.append((i, j))
+                root[root == root[j]] = root[i]
+    return out
 
 
 def _sets(texts: list, k: int) -> Iterator[np.ndarray]:
@@ -93,21 +126,23 @@ def _sketch(k: int):
 
 
 def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per node and band; the band's number is part of its hash."""
+    """One row per node and band."""
     for batch in batches:
         if batch.num_rows:
-            r = np.frombuffer(b"".join(batch.column(1).to_pylist()), dtype=np.uint16).reshape(-1, BUCKETS)
-            r = r[:, :BANDS * ROWS].reshape(-1, BANDS, ROWS).astype(np.uint64)
-            h = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), r.shape[:2])
-            for i in range(ROWS):
-                h = mix(h * np.uint64(0x9E3779B97F4A7C15) + r[:, :, i])
+            h = band_hashes(np.frombuffer(b"".join(batch.column(1).to_pylist()), dtype=np.uint16).reshape(-1, BUCKETS))
             yield pa.record_batch([pa.array(h.reshape(-1).view(np.int64)), pa.array(np.repeat(batch.column(0).to_numpy(), BANDS))], names=["band", "node"])
 
 
-@F.pandas_udf(DoubleType())
-def _estimate(a: pd.Series, b: pd.Series, size_a: pd.Series, size_b: pd.Series) -> pd.Series:
-    rows = lambda s: np.frombuffer(b"".join(s), dtype=np.uint16).reshape(-1, BUCKETS)
-    return pd.Series(jaccard(rows(a), rows(b), size_a.to_numpy(), size_b.to_numpy()) if len(a) else [], dtype="float64")
+def _alike(least: float):
+    """The links found in groups of (node, n, sketch) rows."""
+    def solve(rows: pa.Table, cuts: np.ndarray) -> pa.RecordBatch:
+        nodes, sizes = rows.column("node").to_numpy(), rows.column("n").to_numpy()
+        sketches = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), dtype=np.uint16).reshape(-1, BUCKETS)
+        links = [(lo + i, lo + j) for lo, hi in zip(cuts, cuts[1:]) if hi - lo > 1 for i, j in alike(sketches[lo:hi], sizes[lo:hi], least)]
+        found = nodes[np.array(links, dtype=np.int64).reshape(-1, 2)]
+        return pa.record_batch([pa.array(found[:, 0]), pa.array(found[:, 1])], names=["a", "b"])
+
+    return solve
 
 
 def linked(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -165,11 +200,10 @@ def near_duplicates(documents: DataFrame, id: str = "doc_id", text: str = "text"
 
     bands = nodes.select("node", "sketch").mapInArrow(_bands, "band bigint, node bigint")
     hubs = bands.groupBy("band").agg(F.min("node").alias("hub"), F.max("node").alias("other")).where("hub != other").select("band", "hub")
-    pairs = bands.join(hubs, "band").where("node != hub").select("node", "hub").distinct()
-    side = lambda name, to: nodes.select(F.col("node").alias(to), F.col("n").alias(f"n_{name}"), F.col("sketch").alias(f"sketch_{name}"))
-    near = pairs.join(side("a", "node"), "node").join(side("b", "hub"), "hub").where(
-        _estimate("sketch_a", "sketch_b", "n_a", "n_b") >= percent / 100 - MARGIN)
-    clusters = components(near.select(F.col("node").alias("a"), F.col("hub").alias("b")))
+    pairs = bands.join(hubs, "band").where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
+    groups = components(pairs).join(nodes.select("node", "n", "sketch"), "node")
+    near = compared(placed(groups, F.lit(1), BLOCK_SKETCHES).select(*KEY, "node", "n", "sketch"), _alike(percent / 100 - MARGIN), "a bigint, b bigint")
+    clusters = components(near)
 
     members = clusters.join(nodes.select("node", F.col("id").alias("of"), "n"), "node")
     texts = placed(members, F.col("n"), BLOCK_SHINGLES).join(
