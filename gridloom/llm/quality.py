@@ -21,8 +21,46 @@ from gridloom.llm.columns import let
 SPACES = r"[\x20\x09-\x0D]+"
 WINDOW = 8
 
-#: English insults; a document with two or more of them is taken as abusive.
-INSULTS = ("clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless")
+#: Common insults and abusive adjectives by language: stems, and the endings they take.  Words that are
+#: harmless in another of the languages (French "con" and "retard", German "dick") are left out.
+INSULTS = {
+    "en": ("arsehole asshole bastard bitch bullshit clown coward creep crybaby cunt degenerate dickhead disgusting douchebag dumb dumbass fool "
+           "freak fucker fucking garbage hypocrite idiot idiotic imbecile jerk liar loser lowlife lunatic moron moronic motherfucker nitwit "
+           "pathetic pig prick retarded scum scumbag shithead shitty simpleton slut stupid sucker trash twat vermin wanker weirdo whore worthless",
+           " s es"),
+    "de": ("abschaum armselig arschloch arschlöcher bastard bescheuert blöd blödmann blödmänner depp dreckig drecksau dreckskerl dumm dummkopf "
+           "dummköpfe dämlich ekelhaft erbärmlich feigling fotze heuchler hirnlos hure hurensohn idiot idiotisch jämmerlich lächerlich lügner "
+           "missgeburt mistkerl nichtsnutz nutzlos penner sau schlampe schwachkopf schwachköpfe schwachsinnig schwein scheiß scheiße scheisse "
+           "scheißkerl spast spinner trottel verlierer versager vollidiot widerlich wertlos wichser ungeziefer",
+           " e en er es em n s"),
+    "fr": ("abruti bouffon connard connasse conne crétin débile dégoûtant dégueulasse enculé enfoiré fumier idiot imbécile lamentable lâche menteur "
+           "menteuse merde merdeux minable misérable méprisable ordure pathétique pourriture pouffiasse pétasse racaille raté ridicule répugnant salaud "
+           "salope stupide taré vermine crapule ignoble clown hypocrite",
+           " e s es"),
+    "es": ("asqueros bastard bobo boba cabrón cabrona cabrones capull cerd cobarde cretin despreciable escoria estúpid fracasad gilipollas hipócrita "
+           "hijoputa idiota imbécil imbéciles inútil inútiles maldit mentiros mierda miserable patétic payas pendej perdedor perdedora perdedores puta "
+           "ridícul repugnante subnormal tarad tont zorra basura",
+           " o a os as s"),
+}
+
+
+def any_word(words: set[str]) -> str:
+    """Regular expression of the words in any case, as a tree of their letters, so a text is not tried against each word."""
+    tree: dict = {}
+    for word in sorted(words):
+        at = tree
+        for letter in word:
+            at = at.setdefault(letter, {})
+        at[""] = {}
+
+    def pattern(at: dict) -> str:
+        letters = [(c if c.isascii() else f"[{c}{c.upper()}]") + pattern(below) for c, below in at.items() if c]
+        return f"(?:{'|'.join(letters)}){'?' if '' in at else ''}" if letters else ""
+
+    return rf"(?i)(?<!\p{{L}}){pattern(tree)}(?!\p{{L}})"
+
+
+_INSULT = any_word({stem + end for stems, ends in INSULTS.values() for stem in stems.split() for end in ends.split(" ")})
 
 
 class Rule(NamedTuple):
@@ -40,7 +78,8 @@ RULES = (
     Rule(3, "shouting", lambda m: 100 * m["n_capitals"] > 50 * m["word_chars"]),
     Rule(4, "repeated_lines", lambda m: 100 * m["n_dup_lines"] > 50 * m["n_lines"]),
     Rule(5, "overlong_words", lambda m: m["word_chars"] > 25 * m["n_words"]),
-    Rule(6, "abusive", lambda m: m["n_insults"] >= 2),
+    # One insult may be a quotation, and a long text may hold a few.
+    Rule(6, "abusive", lambda m: (m["n_insults"] >= 2) & (200 * m["n_insults"] >= m["n_words"])),
 )
 
 
@@ -56,7 +95,7 @@ class Policy(NamedTuple):
 
 #: Too short or made of repeated passages: no training use under any policy.
 BASE = Policy("base", ("too_few_words", "repeated_passages"))
-STRICT = Policy("strict-1", tuple(r.name for r in RULES))
+STRICT = Policy("strict-2", tuple(r.name for r in RULES))
 
 
 def _repeated_words(hashes: Column) -> Column:
@@ -94,7 +133,7 @@ def measurements(text: Column) -> Column:
             "n_words": m["w"]["n"], "word_chars": m["w"]["chars"], "n_repeat_words": m["w"]["repeated"],
             "n_lines": m["l"]["n"], "n_dup_lines": m["l"]["again"],
             "n_symbols": count("[#*$%&|<>]"), "n_capitals": count("[A-Z]"),
-            "n_insults": count(rf"(?i)\b(?:{'|'.join(INSULTS)})\b"),
+            "n_insults": count(_INSULT),
         }.items())))
 
 
