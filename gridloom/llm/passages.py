@@ -28,7 +28,8 @@ from gridloom.llm.words import BY_WHITE_SPACE, chunks, mix, prepare, rolling, wo
 SHINGLE = 5
 LEAST_WORDS = 50
 #: Pairs of hash functions; one pair of minima in common makes two intervals candidates.
-FUNCTIONS = ((1, 2), (3, 4))
+#: At a similarity of 0.8 a pair agrees with probability 0.64, so eight miss 0.03% of single windows.
+FUNCTIONS = tuple((i, i + 1) for i in range(1, 17, 2))
 MEMBERS_PER_GROUP = 256
 _SPACES = r"[\x20\x09-\x0D]+"
 
