@@ -79,7 +79,7 @@ def _hashes(texts: list) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(node, text) to interval rows; of equal keys in a batch, each is tied to the first under a key of its own."""
+    """(node, text) to interval rows; of equal keys in a batch, those of other texts are tied to the first under a key of their own."""
     for batch in batches:
         names, texts = batch.column(0).to_numpy(), batch.column(1).to_pylist()
         one = np.unique(names, return_index=True)[1]
@@ -89,6 +89,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             node = names[part][owner]
             _, first, which = np.unique(key, return_index=True, return_inverse=True)
             hub = first[which]
+            first = np.flatnonzero(node == node[hub])  # with the further places in the same text
             tied = np.flatnonzero(node != node[hub])
             tie = mix(mix(key[tied].view(np.uint64)) + node[tied].view(np.uint64)).view(np.int64)
             yield pa.record_batch([pa.array(np.concatenate((key[first], tie, tie))), pa.array(np.concatenate((node[first], node[tied], node[hub[tied]]))),
