@@ -3,7 +3,9 @@
 Every partition packs its pieces best-fit decreasing.  A lower bound from
 dual-feasible functions certifies how many sequences a partition needs at
 least; partitions above their bound hand the pieces of their unfilled
-sequences to the next round, where fewer, newly mixed partitions pack them.
+sequences to the next round, where newly mixed partitions of bounded size pack
+them, until a round saves no sequence.  Only keys and lengths take part; the
+tokens are joined to their places at the end.
 
 A document's tokens are followed by one end token, so a null or empty text is
 that token alone.  Only documents longer than a sequence are cut.  Repeated
@@ -25,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, BooleanType, IntegerType, LongType, StructField, StructType
 
-from gridloom.llm.columns import saved
+from gridloom.llm.columns import free_name, saved
 from gridloom.llm.words import chunks, prepare
 
 #: Split of a text into the pieces that byte-pair merges stay within.
@@ -190,21 +192,25 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     ``pieces`` needs a ``length`` of 1 to ``capacity``; its other columns are kept.
     """
     prepare(pieces.sparkSession)
-    columns = pieces.columns
-    schema = StructType([*pieces.schema.fields, StructField("sequence_id", LongType()), StructField("offset", LongType()),
-                         StructField("open", BooleanType())])
-    todo, done = saved(pieces), []
-    partitions = None
+    key = free_name(pieces, "key")
+    stored = saved(pieces.withColumn(key, F.monotonically_increasing_id()))
+    schema = StructType([StructField(key, LongType()), StructField("length", LongType()), StructField("sequence_id", LongType()),
+                         StructField("offset", LongType()), StructField("open", BooleanType())])
+    todo, done = stored.select(key, F.col("length").cast("bigint").alias("length")), []
+    held, sequences = None, 0
     for round in range(64):
-        needed = -(-todo.count() // PIECES_PER_PARTITION) or 1
-        # Each exchange halves the partitions at least, so the rounds end with a single small one.
-        partitions = needed if partitions is None else min(needed, max(1, partitions // 2))
+        partitions = -(-todo.count() // PIECES_PER_PARTITION) or 1
         packed = saved(todo.repartition(partitions).mapInArrow(_pack_partition(round, capacity, partitions == 1), schema))
-        done.append(packed.where(~F.col("open")).drop("open"))
-        if partitions == 1:
+        # Every sequence has one piece at offset 0.
+        if held is not None and packed.where("offset = 0").count() >= sequences:
             break
-        todo = packed.where("open").select(columns)
-    out = done[0]
-    for more in done[1:]:
+        done.append(packed.where(~F.col("open")))
+        held = packed.where("open")
+        sequences = held.where("offset = 0").count()
+        if not sequences:
+            break
+        todo = held.select(key, "length")
+    out = held
+    for more in done:
         out = out.unionByName(more)
-    return out
+    return stored.join(out.select(key, "sequence_id", "offset"), key).select(*pieces.columns, "sequence_id", "offset")
