@@ -21,6 +21,19 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def bitmap(places: DataFrame, size: int) -> bytes:
+    """The places (whole numbers from 0 to ``size``, a power of two from 2 ** 15 on) in a column, as one bitmap.
+
+    Only rows of bits reach the driver, ``size / 8`` bytes in all.
+    """
+    place = places[places.columns[0]] + 1  # Spark's bitmaps begin at 1
+    rows = places.groupBy(F.bitmap_bucket_number(place).alias("row")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect()
+    whole = bytearray(size // 8)
+    for r in rows:
+        at = (r["row"] - 1) << 12
+        whole[at:at + len(r["bits"])] = r["bits"]
+    return bytes(whole)
+
 
 def saved(df: DataFrame) -> DataFrame:
     """The table written once to the cluster's shared checkpoint folder, so later steps survive lost executors."""

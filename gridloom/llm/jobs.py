@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridloom.llm import chat, contamination, grades, lines, near, packing, pages, passages, quality, secrets
+from gridloom.llm import chat, contamination, grades, lines, near, packing, pages, passages, phrases, quality, secrets
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -87,3 +87,8 @@ def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of fifty words or more that a document shares with another one."""
     return passages.shared_passages(_table(spark, tables_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words stand together most above chance."""
+    return phrases.collocations(_table(spark, tables_dir, "documents"))

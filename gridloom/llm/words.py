@@ -31,6 +31,9 @@ def _table(is_separator) -> bytes:
 BY_WHITE_SPACE = _table(lambda b: b == SPACE or 9 <= b <= 13)
 #: Words are runs of ASCII letters, ASCII digits and all characters beyond ASCII.
 BY_PUNCTUATION = _table(lambda b: b < 0x80 and not (48 <= b <= 57 or 97 <= b <= 122))
+#: These characters and line breaks end a piece of text; words in it are runs of anything but spaces and tabs.
+PIECE_ENDS = b".,;:!?\n\v\f\r"
+IN_PIECES = _table(lambda b: b in PIECE_ENDS or b in (SPACE, 9))
 
 
 class Words(NamedTuple):
