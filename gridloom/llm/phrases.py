@@ -1,12 +1,11 @@
 """Phrases whose words stand together far more often than chance, with exact counts.
 
-A phrase can be frequent only if all its parts are.  So the corpus is first
-read for the frequent single words, then pairs, then triples; each reading
-leaves a bitmap of fixed size that tells which parts the next one may pass over.
+A phrase can be frequent only if all pairs of neighbouring words in it are.  So
+the corpus is first read for these pairs; they leave a bitmap of fixed size.
 
-The last reading gives the edges of a weighted de Bruijn graph: from each word
-on, the longest stretch of known parts, five words at most, or fewer where a
-piece of text or the known parts end.  The weight of every edge flows to the
+The second reading gives the edges of a weighted de Bruijn graph: from each word
+on, the longest stretch of frequent pairs, five words at most, or fewer where a
+piece of text or the frequent pairs end.  The weight of every edge flows to the
 nodes it begins with, so one sum over the edges counts all shorter phrases too,
 those at the end of a piece included.  A node whose whole flow comes in or goes
 out by one edge lies inside an unary path; it is merged into the longer phrase.
@@ -26,102 +25,84 @@ from gridloom.llm.columns import bitmap, saved
 from gridloom.llm.words import IN_PIECES, PIECE_ENDS, chunks, mix, prepare, words
 
 MOST_WORDS = 5
-#: Lengths of the parts that are counted before the phrases.
-PARTS = (1, 2, 3)
-#: Bits of a bitmap of frequent parts.  A part that shares another's bit is counted in vain, no more.
+#: Bits of the bitmap of frequent pairs.  A pair that shares another's bit is followed in vain, no more.
 BITS = 1 << 25
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _MARKS = bytes(b in PIECE_ENDS for b in range(256))
 
 
-def _positions(texts: list, languages: list, known: list[np.ndarray], lengths: int) -> tuple:
-    """The words of the texts, and per length the hash of the phrase that begins at each word, with whether all its parts are known.
-
-    Hashes differ by language.  A phrase never leaves its piece.
-    """
+def _positions(texts: list, languages: list) -> tuple:
+    """The words of the texts, the number of each word's language among ``kinds``, a hash of word and language, and whether the next word is in the same piece."""
     found = words(texts, IN_PIECES)
-    n = len(found.hashes)
-    raw = b" ".join(b"" if t is None else t.encode("utf-8", "surrogatepass") for t in texts) + b" "
-    marks = np.cumsum(np.frombuffer(raw.translate(_MARKS), dtype=np.uint8), dtype=np.int32)
-    follows = np.zeros(n, dtype=bool)
-    if n:
+    follows = np.zeros(len(found.hashes), dtype=bool)
+    if len(follows):
+        raw = b" ".join(b"" if t is None else t.encode("utf-8", "surrogatepass") for t in texts) + b" "
+        marks = np.cumsum(np.frombuffer(raw.translate(_MARKS), dtype=np.uint8), dtype=np.int32)
         follows[:-1] = marks[found.starts[1:]] == marks[found.ends[:-1] - 1]
-        ends = found.first[1:-1]
+        ends = found.first[1:]
         follows[ends[ends > 0] - 1] = False
-    text = np.repeat(np.arange(len(texts)), np.diff(found.first))
-    kinds = {k: i for i, k in enumerate(dict.fromkeys(languages))}
-    language = np.array([kinds[k] for k in languages], dtype=np.int64)[text]
-    salts = np.array([xxhash.xxh3_64_intdigest(k) for k in kinds], dtype=np.uint64)[language]
-    hashes, alive = [], []
-    for k in range(1, lengths + 1):
-        if k == 1:
-            hash, whole = mix(found.hashes + salts), np.ones(n, dtype=bool)
-        else:
-            hash, whole = np.zeros(n, dtype=np.uint64), np.zeros(n, dtype=bool)
-            hash[:n - k + 1] = hashes[-1][:n - k + 1] * _BASE + found.hashes[k - 1:]
-            whole[:n - 1] = alive[-1][:-1] & alive[-1][1:] & follows[:n - 1]
-            hash = mix(hash)
-        if k <= len(known):
-            at = np.flatnonzero(whole)
-            bit = hash[at] % np.uint64(BITS)
-            whole[at] = known[k - 1][(bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 == 1
-        hashes.append(hash)
-        alive.append(whole)
-    return found, language, list(kinds), hashes, alive
-
-
-def _count_parts(k: int, known: list):
-    """How often each part of ``k`` words occurs in a stretch of the corpus, by hash."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        maps = [np.frombuffer(m.value, dtype=np.uint8) for m in known]
-        for batch in batches:
-            texts, languages = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            for part in chunks(texts):
-                *_, hashes, alive = _positions(texts[part], languages[part], maps, k)
-                keys, counts = np.unique(hashes[-1][alive[-1]], return_counts=True)
-                yield pa.record_batch([pa.array(keys.view(np.int64)), pa.array(counts)], names=["part", "n"])
+    kinds = list(dict.fromkeys(languages))
+    language = np.repeat(np.array([kinds.index(k) for k in languages], dtype=np.int64), np.diff(found.first))
+    salts = np.array([xxhash.xxh3_64_intdigest(k) for k in kinds], dtype=np.uint64)
+    return found, language, kinds, mix(found.hashes + salts[language]), follows
+
+
+def _longer(shorter: np.ndarray, hashes: np.ndarray, k: int) -> np.ndarray:
+    """Hashes of the stretches of ``k`` words from those of one word less; 0 where the words end."""
+    out = np.zeros(len(hashes), dtype=np.uint64)
+    n = max(len(hashes) - k + 1, 0)
+    out[:n] = mix(shorter[:n] * _BASE + hashes[k - 1:])
+    return out
 
-    return run
 
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each pair of neighbouring words occurs in a stretch of the corpus, by hash."""
+    for batch in batches:
+        texts, languages = batch.column(0).to_pylist(), batch.column(1).to_pylist()
+        for part in chunks(texts):
+            *_, hashes, follows = _positions(texts[part], languages[part])
+            pairs, counts = np.unique(_longer(hashes, hashes, 2)[follows], return_counts=True)
+            yield pa.record_batch([pa.array(pairs.view(np.int64)), pa.array(counts)], names=["pair", "n"])
 
-def _edges(known: list):
-    """(lang, phrase, n): the longest known stretch from each word on; the phrase without words counts all words."""
+
+def _edges(frequent):
+    """(lang, phrase, n): the longest stretch of frequent pairs from each word on; the phrase without words counts all words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        maps = [np.frombuffer(m.value, dtype=np.uint8) for m in known]
+        known = np.frombuffer(frequent.value, dtype=np.uint8)
         for batch in batches:
             texts, languages = batch.column(0).to_pylist(), batch.column(1).to_pylist()
             for part in chunks(texts):
-                found, language, kinds, hashes, alive = _positions(texts[part], languages[part], maps, MOST_WORDS)
-                reach = np.sum(alive, axis=0)
-                at = np.flatnonzero(reach)
-                hash = np.stack(hashes)[reach[at] - 1, at] + reach[at].astype(np.uint64)
-                _, first, counts = np.unique(hash, return_index=True, return_counts=True)
-                at = at[first]
-                spans = zip(at.tolist(), (at + reach[at]).tolist())
-                word = lambda i: found.data[found.starts[i]:found.ends[i]]
-                phrases = [b" ".join(map(word, range(a, b))).decode("utf-8", "replace") for a, b in spans]
+                found, language, kinds, hashes, follows = _positions(texts[part], languages[part])
+                edge, reach = hashes.copy(), np.ones(len(hashes), dtype=np.int64)
+                stretch, more = hashes, follows
+                for k in range(2, MOST_WORDS + 1):
+                    stretch = _longer(stretch, hashes, k)
+                    if k == 2:
+                        bit = stretch & np.uint64(BITS - 1)
+                        pair = more = follows & (known[(bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 == 1)
+                    else:
+                        more = more & np.append(pair[k - 2:], np.zeros(min(k - 2, len(pair)), dtype=bool))
+                    edge[more], reach[more] = stretch[more], k
+                _, at, counts = np.unique(edge, return_index=True, return_counts=True)
+                starts, ends, data = found.starts.tolist(), found.ends.tolist(), found.data
+                phrases = [data[starts[i]:ends[i]] if n == 1 else b" ".join(data[starts[j]:ends[j]] for j in range(i, i + n))
+                           for i, n in zip(at.tolist(), reach[at].tolist())]
                 total = np.bincount(language, minlength=len(kinds))
-                yield pa.record_batch([pa.array([kinds[i] for i in language[at].tolist()] + kinds, pa.string()), pa.array(phrases + [""] * len(kinds), pa.string()),
-                                       pa.array(np.concatenate((counts, total)))], names=["lang", "phrase", "n"])
+                lang = pa.array(kinds, pa.string()).take(pa.array(np.concatenate((language[at], np.arange(len(kinds))))))
+                yield pa.record_batch([lang, pa.array(phrases + [b""] * len(kinds), pa.binary()).cast(pa.string()), pa.array(np.concatenate((counts, total)))],
+                                      names=["lang", "phrase", "n"])
 
     return run
 
 
-def _frequent(parts: DataFrame, least: int) -> bytes:
-    """The parts that occur at least so often, as a bitmap of fixed size."""
-    counted = parts.groupBy("part").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    return bitmap(counted.select(F.pmod("part", F.lit(BITS))), BITS)
-
-
 def phrase_counts(documents: DataFrame, text: str = "text", lang: str = "lang", least: int = 100) -> DataFrame:
     """(lang, phrase, n): all phrases of up to five words that occur ``least`` times, and the empty phrase, which counts all words."""
     spark = documents.sparkSession
     prepare(spark)
     texts = documents.select(F.col(text).alias("text"), F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang")).where("text is not null")
-    known: list = []
-    for k in PARTS:
-        known.append(spark.sparkContext.broadcast(_frequent(texts.mapInArrow(_count_parts(k, list(known)), "part bigint, n bigint"), least)))
-    edges = texts.mapInArrow(_edges(known), "lang string, phrase string, n bigint")
+    pairs = texts.mapInArrow(_count_pairs, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    frequent = spark.sparkContext.broadcast(bitmap(pairs.select(F.pmod("pair", F.lit(BITS))), BITS))
+    edges = texts.mapInArrow(_edges(frequent), "lang string, phrase string, n bigint")
     word = F.split("phrase", " ", -1)
     nodes = F.transform(F.sequence(F.lit(1), F.size(word)), lambda k: F.array_join(F.slice(word, 1, k), " "))
     return edges.select("lang", F.explode(nodes).alias("phrase"), "n").groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(
