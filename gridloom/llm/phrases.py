@@ -27,6 +27,8 @@ from gridloom.llm.words import IN_PIECES, PIECE_ENDS, chunks, mix, prepare, word
 MOST_WORDS = 5
 #: Bits of the bitmap of frequent pairs.  A pair that shares another's bit is followed in vain, no more.
 BITS = 1 << 25
+#: Text whose edges are counted at once; smaller than elsewhere, since each edge is written out.
+EDGE_BYTES = 3 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _MARKS = bytes(b in PIECE_ENDS for b in range(256))
 
@@ -71,7 +73,7 @@ def _edges(frequent):
         known = np.frombuffer(frequent.value, dtype=np.uint8)
         for batch in batches:
             texts, languages = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            for part in chunks(texts):
+            for part in chunks(texts, EDGE_BYTES):
                 found, language, kinds, hashes, follows = _positions(texts[part], languages[part])
                 edge, reach = hashes.copy(), np.ones(len(hashes), dtype=np.int64)
                 stretch, more = hashes, follows
@@ -84,9 +86,8 @@ def _edges(frequent):
                         more = more & np.append(pair[k - 2:], np.zeros(min(k - 2, len(pair)), dtype=bool))
                     edge[more], reach[more] = stretch[more], k
                 _, at, counts = np.unique(edge, return_index=True, return_counts=True)
-                starts, ends, data = found.starts.tolist(), found.ends.tolist(), found.data
-                phrases = [data[starts[i]:ends[i]] if n == 1 else b" ".join(data[starts[j]:ends[j]] for j in range(i, i + n))
-                           for i, n in zip(at.tolist(), reach[at].tolist())]
+                spans = zip(found.starts[at].tolist(), found.ends[at + reach[at] - 1].tolist())
+                phrases = [b" ".join(found.data[a:b].split()) for a, b in spans]
                 total = np.bincount(language, minlength=len(kinds))
                 lang = pa.array(kinds, pa.string()).take(pa.array(np.concatenate((language[at], np.arange(len(kinds))))))
                 yield pa.record_batch([lang, pa.array(phrases + [b""] * len(kinds), pa.binary()).cast(pa.string()), pa.array(np.concatenate((counts, total)))],

@@ -94,12 +94,12 @@ def words(texts: list, table: bytes) -> Words:
     return Words(join(hashes, np.uint64), starts_, join(ends, np.int64), np.searchsorted(starts_, offsets), data)
 
 
-def chunks(texts: list) -> Iterator[slice]:
+def chunks(texts: list, size_limit: int = CHUNK_BYTES) -> Iterator[slice]:
     """Slices of the list with a few megabytes of text each (or one text), to bound memory."""
     lo = size = 0
     for i, t in enumerate(texts):
         n = len(t or "")
-        if i > lo and size + n > CHUNK_BYTES:
+        if i > lo and size + n > size_limit:
             yield slice(lo, i)
             lo, size = i, 0
         size += n
