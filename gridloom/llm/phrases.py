@@ -124,7 +124,11 @@ def collocations(documents: DataFrame, text: str = "text", lang: str = "lang", l
     line breaks.  Null texts have no words; a null language is ``und``.  Repeated
     rows count as often as they occur.  A table without words gives no rows.
     """
-    counts = saved(phrase_counts(documents, text, lang, least))
+    return ranked(saved(phrase_counts(documents, text, lang, least)), covered, most)
+
+
+def ranked(counts: DataFrame, covered: int = 100, most: int = 2000) -> DataFrame:
+    """The best phrases of a table of phrase counts; see ``collocations``."""
     word = F.split("phrase", " ", -1)
     size = F.size(word)
     part = lambda at, n: F.array_join(F.slice(word, at, n), " ")
