@@ -21,6 +21,16 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def with_row_key(df: DataFrame, id: str, text: str) -> tuple[DataFrame, str]:
+    """The table with a key of id and text, and the key's name.
+
+    Rows of different texts have different keys, even if they share an id or
+    have none.  Keys sort by id, then those without an id.
+    """
+    key = free_name(df, "row_key")
+    return df.withColumn(key, F.struct(F.col(id).isNull().alias("last"), F.col(id).alias("id"), F.xxhash64(text).alias("content"))), key
+
+
 def bitmap(places: DataFrame, size: int) -> bytes:
     """The places (whole numbers from 0 to ``size``, a power of two from 2 ** 15 on) in a column, as one bitmap.
 

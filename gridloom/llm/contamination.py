@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from gridloom.llm.columns import saved
+from gridloom.llm.columns import saved, with_row_key
 from gridloom.llm.words import BY_PUNCTUATION, chunks, prepare, rolling, words
 
 #: Bits of the map of known shingles: 8 MiB, whatever the number of items.
@@ -150,10 +150,8 @@ def contamination(documents: DataFrame, benchmark: DataFrame, id: str = "doc_id"
     return out.select(F.col("id").alias(id), "n_words", "spans", F.coalesce(_covered(F.col("spans")), F.lit(0)).alias("n_hit"), "items")
 
 
-def without_benchmark(documents: DataFrame, benchmark: DataFrame, id: str = "doc_id", **options) -> DataFrame:
-    """The documents that hold no benchmark window, with their columns unchanged.
-
-    Documents are matched by id; those without an id are matched with each other.
-    """
-    found = contamination(documents, benchmark, id=id, **options).where("n_hit > 0").select(F.col(id).alias("_found")).distinct()
-    return documents.join(found, documents[id].eqNullSafe(found["_found"]), "left_anti")
+def without_benchmark(documents: DataFrame, benchmark: DataFrame, id: str = "doc_id", text: str = "text", **options) -> DataFrame:
+    """The documents that hold no benchmark window, with their columns unchanged."""
+    keyed, key = with_row_key(documents, id, text)
+    found = contamination(keyed, benchmark, id=key, text=text, **options).where("n_hit > 0").select(key).distinct()
+    return keyed.join(found, key, "left_anti").select(documents.columns)

@@ -125,8 +125,8 @@ def rated_texts(documents: DataFrame, ratings: DataFrame, id: str = "doc_id", te
     return texts.join(F.broadcast(chosen), key).groupBy(*key, "grade").agg(F.min("text").alias("text")).select("grade", "text")
 
 
-def fit(documents: DataFrame, ratings: DataFrame, id: str = "doc_id", text: str = "text", grade: str = "grade", most_rows: int = 4000) -> Model:
-    """A model fitted to at most ``most_rows`` rated documents.
+def fit(documents: DataFrame, ratings: DataFrame, id: str = "doc_id", text: str = "text", grade: str = "grade", most_rows: int = 4000) -> Model | None:
+    """A model fitted to at most ``most_rows`` rated documents; None if no rated document has a text.
 
     Only the features of that sample reach the driver, so the bound also bounds its memory.
     """
@@ -140,12 +140,17 @@ def fit(documents: DataFrame, ratings: DataFrame, id: str = "doc_id", text: str
     sample = rated_texts(documents, ratings, id, text, grade, most_rows)
     rows = sorted(sample.mapInArrow(run, "grade bigint, features binary").collect())
     if not rows:
-        raise ValueError("no rated text to fit a model to")
+        return None
     return fit_rows([np.frombuffer(r["features"], dtype="<i4") for r in rows], np.array([r["grade"] for r in rows]))
 
 
-def grade(documents: DataFrame, model: Model, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per document: ``id``, ``expected_grade`` and ``tails``, the chances of a grade above 0, 1, ..."""
+def grade(documents: DataFrame, model: Model | None, id: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row per document: ``id``, ``expected_grade`` and ``tails``, the chances of a grade above 0, 1, ...
+
+    Without a model both are null.
+    """
+    if model is None:
+        return documents.select(id, F.lit(None).cast("double").alias("expected_grade"), F.lit(None).cast("array<double>").alias("tails"))
     prepare(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(model)
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridloom.llm.clusters import KEY, compared, placed
-from gridloom.llm.columns import saved
+from gridloom.llm.columns import free_name, saved, with_row_key
 from gridloom.llm.graph import components
 from gridloom.llm.words import chunks, mix, prepare
 
@@ -232,10 +232,11 @@ def repeated_lines(documents: DataFrame, id: str = "doc_id", text: str = "text",
 def without_repeated_lines(documents: DataFrame, id: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """The documents without their repeated lines; other columns are unchanged.
 
-    Rows that share an id lose the lines repeated in all of them.
+    Rows that are equal in id and text stay equal: they lose the lines of the one that loses fewest.
     """
-    found = repeated_lines(documents, id=id, text=text, **options).where(F.size("drop") > 0)
-    cut = found.groupBy(F.col(id).alias("_of")).agg(F.first("drop").alias("_drop"))
-    kept = F.array_join(F.filter(F.split(text, "\n", -1), lambda x, i: ~F.array_contains("_drop", i)), "\n")
-    joined = documents.join(cut, documents[id].eqNullSafe(cut["_of"]), "left")
-    return joined.withColumn(text, F.when(F.col("_drop").isNull(), F.col(text)).otherwise(kept)).drop("_of", "_drop")
+    keyed, key = with_row_key(documents, id, text)
+    drop = free_name(keyed, "drop")
+    found = repeated_lines(keyed, id=key, text=text, **options)
+    cut = found.groupBy(key).agg(F.min_by("drop", F.size("drop")).alias(drop)).where(F.size(drop) > 0)
+    kept = F.array_join(F.filter(F.split(text, "\n", -1), lambda x, i: ~F.array_contains(drop, i)), "\n")
+    return keyed.join(cut, key, "left").withColumn(text, F.when(F.col(drop).isNull(), F.col(text)).otherwise(kept)).select(documents.columns)

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.llm.clusters import KEY, compared, placed
-from gridloom.llm.columns import saved
+from gridloom.llm.columns import saved, with_row_key
 from gridloom.llm.graph import components
 from gridloom.llm.words import BY_WHITE_SPACE, chunks, mix, prepare, shingles, words
 
@@ -218,11 +218,13 @@ def near_duplicates(documents: DataFrame, id: str = "doc_id", text: str = "text"
         F.col("id").alias(id), F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"))
 
 
-def one_of_each(documents: DataFrame, id: str = "doc_id", **options) -> DataFrame:
-    """The documents that name their class, one row each, with their columns unchanged.
+def one_of_each(documents: DataFrame, id: str = "doc_id", text: str = "text", **options) -> DataFrame:
+    """One document of each class, the one with the smallest id, with its columns unchanged.
 
-    Documents without an id are kept if nothing with an id is in their class.
+    Rows count as the same document only if id and text are equal; of these one
+    stays.  Rows without an id stay if nothing with an id is in their class.
     """
-    found = near_duplicates(documents, id=id, **options)
-    away = found.where(~F.col(id).eqNullSafe(F.col("component_id"))).select(F.col(id).alias("_away")).distinct()
-    return documents.join(away, documents[id].eqNullSafe(away["_away"]), "left_anti").dropDuplicates([id])
+    keyed, key = with_row_key(documents, id, text)
+    found = near_duplicates(keyed, id=key, text=text, **options)
+    away = found.where(F.col(key) != F.col("component_id")).select(key).distinct()
+    return keyed.join(away, key, "left_anti").dropDuplicates([key]).select(documents.columns)

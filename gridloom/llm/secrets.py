@@ -107,6 +107,8 @@ def _has(bitmap: Column, trigrams: list[str], query: list[frozenset[str]]) -> Co
     return found
 
 
+#: Matches of a rule whose places are added up in one go.
+MATCHES_PER_BLOCK = 256
 SPANS = "array<struct<start:bigint,place:int,end:bigint,kind:string>>"
 
 
@@ -118,16 +120,27 @@ def _spans(text: Column, rule: Rule, place: int) -> Column:
     checked = (F.transform(F.regexp_extract_all(text, pattern, F.lit(rule.group)), lambda s: F.length(s) >= rule.least)
                if rule.least else F.transform(matches, lambda n: F.lit(True)))
     steps = F.arrays_zip(F.slice(between, F.lit(1), F.size(matches)).alias("gap"), matches.alias("n"), checked.alias("ok"))
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit(None).cast(SPANS).alias("spans"))
+    nothing = F.array().cast(SPANS)
+    start = F.struct(F.lit(0).cast("bigint").alias("at"), nothing.alias("spans"))
+    moved = lambda s, by: F.struct((s["start"] + by).alias("start"), s["place"].alias("place"), (s["end"] + by).alias("end"), s["kind"].alias("kind"))
 
     def step(done: Column, s: Column) -> Column:
         begin = done["at"] + s["gap"]
         span = F.struct(begin.alias("start"), F.lit(place).alias("place"), (begin + s["n"]).alias("end"), F.lit(rule.kind).alias("kind"))
-        before = F.coalesce(done["spans"], F.array().cast(SPANS))
-        return F.struct((begin + s["n"]).alias("at"),
-                        F.when(s["ok"], F.concat(before, F.array(span))).otherwise(before).cast(SPANS).alias("spans"))
+        return F.struct((begin + s["n"]).alias("at"), F.when(s["ok"], F.concat(done["spans"], F.array(span))).otherwise(done["spans"]).cast(SPANS).alias("spans"))
+
+    def in_blocks(steps: Column) -> Column:
+        # Each block begins at 0 and is moved to its place, since a growing list is copied at every step.
+        last = F.floor((F.size(steps) - 1) / MATCHES_PER_BLOCK).cast("int")
+        blocks = F.transform(F.sequence(F.lit(0), last), lambda i: F.aggregate(F.slice(steps, i * MATCHES_PER_BLOCK + 1, F.lit(MATCHES_PER_BLOCK)), start, step))
+
+        def united(blocks: Column) -> Column:
+            begins = F.aggregate(blocks, F.array(F.lit(0).cast("bigint")), lambda b, x: F.concat(b, F.array(F.element_at(b, -1) + x["at"])))
+            return F.flatten(F.zip_with(blocks, F.slice(begins, F.lit(1), F.size(blocks)), lambda b, by: F.transform(b["spans"], lambda s: moved(s, by))))
+
+        return F.when(F.size(steps) > 0, let(blocks, united)).otherwise(nothing)
 
-    return F.coalesce(F.aggregate(steps, start, step)["spans"], F.array().cast(SPANS))
+    return F.coalesce(let(steps, in_blocks), nothing)
 
 
 def find_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES, id: str = "doc_id", text: str = "text") -> DataFrame:
