@@ -26,7 +26,7 @@ def without_boilerplate(spark: SparkSession, documents: DataFrame, tables_dir: s
 
 def one_per_group(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    return near.one_of_each(documents)
+    return near.one_of_each(documents, words_per_shingle=4)
 
 
 def without_benchmark(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
