@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from gridloom.jobs.common import landed_files, table
 from gridloom.plans.storage import job_dir
+from gridloom.sinks.inplace import update_in_place
 from gridloom.sinks.updates import update_workbooks
 from gridloom.sources.workbooks import cell, list_files, scan_cells
 
@@ -58,27 +59,40 @@ def replace_sheets_from_updates(spark: SparkSession, tables_dir: str) -> DataFra
     return manifest.select("target_path", "sheet_name", "n_rows", "sheet_existed", "book_existed")
 
 
-def append_to_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Appended rows read back from the updated workbooks, with the row index each landed on."""
-    out, manifest = _route(spark, tables_dir, "append", "appended-rows")
-    placed = manifest.select("target_path", "sheet_name", "first_row")
+def rows_below(spark: SparkSession, root: str, placed: DataFrame) -> DataFrame:
+    """The update rows found from ``first_row`` on in each sheet that ``placed`` (target_path, sheet_name, first_row) names."""
     sheets = [r["sheet_name"] for r in placed.select("sheet_name").distinct().collect()]
-    files = list_files(spark, out)
-    parts = []
+    files = list_files(spark, root)
+    result = None
     for sheet in sheets:
         targets = placed.filter(F.col("sheet_name") == sheet)
-        books = files.join(targets.select(F.concat(F.lit(out.rstrip("/")), F.col("target_path")).alias("path")),
+        books = files.join(targets.select(F.concat(F.lit(root.rstrip("/")), F.col("target_path")).alias("path")),
                            "path", "left_semi")
-        scan = scan_cells(spark, out, files=books, sheetName=sheet, header=False)
-        rows = scan.raw.select(F.regexp_replace("source_file", "^" + out.rstrip("/"), "").alias("target_path"),
+        scan = scan_cells(spark, root, files=books, sheetName=sheet, header=False)
+        rows = scan.raw.select(F.regexp_replace("source_file", "^" + root.rstrip("/"), "").alias("target_path"),
                                F.lit(sheet).alias("sheet_name"), "sheet_row",
                                cell(0, "bigint").alias("update_id"))
-        parts.append(rows.join(targets, ["target_path", "sheet_name"])
-                     .filter(F.col("sheet_row") >= F.col("first_row")).drop("first_row"))
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+        part = (rows.join(targets, ["target_path", "sheet_name"])
+                .filter(F.col("sheet_row") >= F.col("first_row")).drop("first_row"))
+        result = part if result is None else result.unionByName(part)
+    return result if result is not None else placed.select(
+        "target_path", "sheet_name", F.col("first_row").alias("sheet_row"), F.lit(None).cast("bigint").alias("update_id"))
+
+
+def append_to_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Appended rows read back from the updated workbooks, with the row index each landed on."""
+    out, manifest = _route(spark, tables_dir, "append", "appended-rows")
+    return rows_below(spark, out, manifest.select("target_path", "sheet_name", "first_row"))
+
+
+def post_in_place(spark: SparkSession, updates: list, root: str) -> DataFrame:
+    """Post batches of update rows one after another into the workbooks stored below ``root``; all their rows as found there."""
+    placed = None
+    for batch in updates:
+        found = update_in_place(batch, root, mode="append", columns=UPDATE_CELLS, orderBy=["update_id"]).select(
+            "target_path", "sheet_name", "first_row")
+        placed = found if placed is None else placed.unionByName(found)
+    return rows_below(spark, root, placed.groupBy("target_path", "sheet_name").agg(F.min("first_row").alias("first_row")))
 
 
 def replace_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -80,6 +80,13 @@ def leftover_staging(path: str) -> list:
                   if e.type == pafs.FileType.Directory and posixpath.basename(e.path).startswith("_staging-"))
 
 
+def folders(path: str, prefix: str) -> list:
+    """Folders directly below ``path`` whose names start with ``prefix``, by name."""
+    fs, p = resolve(path)
+    return sorted(e.path for e in fs.get_file_info(pafs.FileSelector(p, allow_not_found=True))
+                  if e.type == pafs.FileType.Directory and posixpath.basename(e.path).startswith(prefix))
+
+
 def list_files(path: str) -> list:
     """Every file below ``path`` (recursively)."""
     fs, p = resolve(path)
@@ -153,6 +160,13 @@ def run_id() -> str:
     return uuid.uuid4().hex[:16]
 
 
+def run_stamp() -> str:
+    """A run id that sorts by time."""
+    import time
+
+    return f"{time.time_ns():020d}-{run_id()}"
+
+
 def shared_dir(spark) -> str:
     """The cluster's shared working folder, from ``spark.checkpoint.dir``.
 

@@ -213,11 +213,20 @@ def write_workbooks(df: DataFrame, path: str, **options) -> DataFrame:
     one named workbook per name.  The manifest holds ``file_name`` (relative
     to ``path``, or the file name for single output), ``sheet_name``,
     ``n_rows`` and the partition or name columns.
+
+    With ``pandasWriteMode``, ``path`` is one workbook that is updated in
+    place: ``append`` adds the rows below the sheet's last one, ``overwrite``
+    replaces the sheet, and every other sheet stays.
     """
     o = write_options(options)
     storage_ok = path is not None and str(path).strip() != ""
     if not storage_ok:
         raise OptionError("path cannot be empty")
+    if o.update_mode:
+        from gridloom.sinks.inplace import update_one
+
+        rest = {k: v for k, v in options.items() if k not in ("pandasWriteMode", "sheetName")}
+        return update_one(df, path, o.update_mode, options.get("sheetName"), **rest)
     if o.password:
         from gridloom.sources.protection import encryption_available
 

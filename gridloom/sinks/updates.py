@@ -32,7 +32,7 @@ MANIFEST_DDL = ("target_path string, sheet_name string, n_rows bigint, first_row
                 "book_existed boolean, staged_path string, tabs array<string>")
 
 
-def _rewrite_task(layout: Layout, columns: list, order: list, mode: str, staging: str, target_col: str,
+def rewrite_task(layout: Layout, columns: list, order: list, mode: str, staging: str, target_col: str,
                   sheet_col: str):
     def rewrite(key, updates: pd.DataFrame, books: pd.DataFrame) -> pd.DataFrame:
         from pyspark import TaskContext
@@ -84,6 +84,38 @@ def _py(v, kind: str):
     return v
 
 
+#: Writer options that have no meaning for sheets of workbooks that exist already.
+NOT_FOR_UPDATES = ("workbookPassword", "header", "fileName", "partitionColumns", "createSingleOutputFile", "sheetName")
+
+
+def routed(updates: DataFrame, mode: str, target_column: str, sheet_column: str, columns: list | None, order: list,
+           options: dict) -> tuple:
+    """The update rows with their cells rendered, the layout of the sheets, and the columns written."""
+    if mode not in ("append", "overwrite"):
+        raise OptionError("mode must be append or overwrite")
+    given = [n for n in NOT_FOR_UPDATES if options.get(n) not in (None, "", [])]
+    if given:
+        raise OptionError(f"not supported when sheets are updated: {', '.join(given)}")
+    o = write_options(dict(options, orderBy=order))
+    from gridloom.session import ship_package
+
+    ship_package(updates.sparkSession)
+    columns = columns or [c for c in updates.columns if c not in (target_column, sheet_column)]
+    layout = Layout(names=columns, kinds=[_kind(updates.schema[c].dataType) for c in columns], sheet="",
+                    header=True, start_row=o.start_row, start_col=o.start_col, na_rep=o.na_rep,
+                    index=o.index, index_label=o.index_label,
+                    float_format=o.float_format,
+                    date_code=java_date_format_code(o.date_format, o.locale) if o.date_format else None,
+                    macro=o.file_extension == "xlsm")
+    extra = [c for c in order if c not in columns]
+    # pandas holds whole numbers with gaps as doubles; decimals keep every digit.
+    cells = [F.col(c).cast("decimal(20,0)").alias(c) if kind == "int" else rendered
+             for c, kind, rendered in zip(columns, layout.kinds, render_columns(updates, columns))]
+    rows = updates.select(F.col(target_column), F.coalesce(F.col(sheet_column), F.lit(DEFAULT_SHEET)).alias(sheet_column), *cells,
+                          *[F.col(c) for c in extra])
+    return rows, layout, columns
+
+
 def update_workbooks(updates: DataFrame, books: DataFrame | None, output_dir: str, *, mode: str,
                      target_column: str = "target_path", sheet_column: str = "sheet_name",
                      columns: list | None = None, orderBy=(), **options) -> DataFrame:
@@ -98,37 +130,19 @@ def update_workbooks(updates: DataFrame, books: DataFrame | None, output_dir: st
     Updated workbooks are written below ``output_dir`` at their own paths.
     Returns one manifest row per target path and sheet.
     """
-    if mode not in ("append", "overwrite"):
-        raise OptionError("mode must be append or overwrite")
-    o = write_options(dict(options, orderBy=list(orderBy)))
     if not output_dir:
         raise OptionError("path cannot be empty")
     spark = updates.sparkSession
-    from gridloom.session import ship_package
-
-    ship_package(spark)
-    columns = columns or [c for c in updates.columns if c not in (target_column, sheet_column)]
     order = list(orderBy)
-    layout = Layout(names=columns, kinds=[_kind(updates.schema[c].dataType) for c in columns], sheet="",
-                    header=True, start_row=o.start_row, start_col=o.start_col, na_rep=o.na_rep,
-                    index=o.index, index_label=o.index_label,
-                    float_format=o.float_format,
-                    date_code=java_date_format_code(o.date_format, o.locale) if o.date_format else None,
-                    macro=o.file_extension == "xlsm")
+    rows, layout, columns = routed(updates, mode, target_column, sheet_column, columns, order, options)
     run = storage.run_id()
     staging = posixpath.join(output_dir.rstrip("/"), f"_staging-{run}")
-    extra = [c for c in order if c not in columns]
-    # pandas holds whole numbers with gaps as doubles; decimals keep every digit.
-    cells = [F.col(c).cast("decimal(20,0)").alias(c) if kind == "int" else rendered
-             for c, kind, rendered in zip(columns, layout.kinds, render_columns(updates, columns))]
-    rows = updates.select(F.col(target_column), F.coalesce(F.col(sheet_column), F.lit(DEFAULT_SHEET)).alias(sheet_column), *cells,
-                          *[F.col(c) for c in extra])
     if books is None:
         books = spark.createDataFrame([], "path string, content binary")
     targets = rows.select(F.col(target_column).alias("__target")).distinct()
     existing = (books.select("path", "content")
                 .join(targets, F.col("path") == F.col("__target"), "left_semi"))
-    task = _rewrite_task(layout, columns, order, mode, staging, target_column, sheet_column)
+    task = rewrite_task(layout, columns, order, mode, staging, target_column, sheet_column)
     result = (rows.groupBy(target_column)
               .cogroup(existing.groupBy("path"))
               .applyInPandas(task, MANIFEST_DDL))

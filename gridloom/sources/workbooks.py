@@ -413,20 +413,21 @@ def scan_cells(spark: SparkSession, path: str | None = None, *, files: DataFrame
     and the partition columns of the path; use ``cell`` to type values.
     ``row_kind`` is ``d`` for data rows, ``h`` for header rows (with
     ``keep_header``) and ``f`` for the ``skipFooter`` rows (with
-    ``keep_footer``, instead of dropping them).  ``check_header`` fails the
-    job on a file whose header differs from the first file's.
+    ``keep_footer``, instead of dropping them).  ``check_header`` names the
+    columns and fails the job on a file whose header differs from the first file's.
     """
     o = read_options(options)
     check_path(path) if files is None or path is not None else None
     if files is None:
         files = list_files(spark, path)
     chosen, root = select_files(files, path, o)
-    return _scan(spark, chosen, root, o, keep_header, check_header, keep_footer)
+    return _scan(spark, chosen, root, o, keep_header, check_header, keep_footer, name_columns=check_header)
 
 
 def _scan(spark: SparkSession, files: DataFrame, root: str, o: ReadOptions, keep_header: bool = False,
-          check_header: bool = True, keep_footer: bool = False) -> CellScan:
-    need_width = o.schema is None and not o.columns
+          check_header: bool = True, keep_footer: bool = False, name_columns: bool = True) -> CellScan:
+    # The width is only needed to name the columns; finding it takes a pass over all rows.
+    need_width = name_columns and o.schema is None and not o.columns
     need_header = o.header and (o.schema is None or check_header)
     # Folder columns come from the paths, without opening any file, so the folder
     # filter runs before the header probe and no file outside the kept folders is read.
