@@ -7,15 +7,19 @@ holds a header in row 1 and one expense line per row.
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gridloom.jobs.common import landed_files, save_table
+from gridloom.jobs.common import landed_files, save_table, table
 from gridloom.operators.inference import type_bits
 from gridloom.options import OptionError
+from gridloom.plans.storage import job_dir
 from gridloom.sinks.export import write_workbooks
-from gridloom.sources.workbooks import cell, classify_rows, read_workbooks, scan_cells, split_classified
+from gridloom.sinks.filetable import changed_rows, merge_files, read_version
+from gridloom.sources.workbooks import bad_cells, cell, chosen_files, classify_rows, read_workbooks, scan_cells, split_classified
 from gridloom.functions.cells import type_of_bits
 
 CLAIMS_ROOT = "/landing/claims/"
@@ -175,10 +179,6 @@ def ingest_with_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     partitions are the clean table, the quarantine of malformed rows with
     their raw cells, and the list of unreadable files with the reason.
     """
-    import posixpath
-
-    from gridloom.plans.storage import job_dir
-
     rows = classify_rows(spark, landed_files(spark, tables_dir), "/landing/claims/**.xls[xm]",
                          StructType.fromDDL(CLAIMS_DDL), sheetName="Claims", **TRACE)
     out = posixpath.join(job_dir(spark, "claims-quarantine"), "rows")
@@ -209,9 +209,6 @@ VALIDATION_CASES = [
 
 def validate_read_options(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Give option sets to the reader and the writer: invalid sets raise before any job, valid ones plan a read."""
-    from gridloom.plans.storage import job_dir
-    import posixpath
-
     files = landed_files(spark, tables_dir)
     target = job_dir(spark, "option-check")
     out = []
@@ -228,32 +225,73 @@ def validate_read_options(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(out, "case string, accepted boolean")
 
 
-def upsert_by_file(rows: DataFrame, target: str, key: str = "source_file") -> None:
-    """Merge rows into the Parquet table at ``target``, replacing all rows of every file they hold.
-
-    The table is partitioned by a hash of the file path, and the write uses
-    dynamic partition overwrite: the partitions of the files in ``rows`` are
-    replaced, all others stay.  Rerunning the same load rewrites the same
-    partitions, so a restarted run leaves the table as if it ran once.
-    """
-    (rows.withColumn("file_key", F.sha2(F.col(key), 256).substr(1, 16))
-     .write.option("partitionOverwriteMode", "dynamic").mode("overwrite")
-     .partitionBy("file_key").parquet(target))
+def _merge_claims(spark: SparkSession, files: DataFrame, target: str, **options) -> int:
+    """Load claims workbooks into the file table at ``target``; workbooks without rows count as loaded too."""
+    rows = read_claims(spark, files, **options)
+    columns = [c for c in ["source_file", "sheet_row", "loaded_at", *CLAIM_COLUMNS[2:]] if c in rows.columns]
+    return merge_files(rows.select(*columns), chosen_files(files, CLAIMS_GLOB), target)
 
 
 def upsert_claims_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two loads of the claims books merged by file: files landed before July 2024, then the rest."""
-    from gridloom.plans.storage import job_dir
-    import posixpath
-
     target = posixpath.join(job_dir(spark, "claims-upsert"), "table")
     files = landed_files(spark, tables_dir)
-    cutoff = F.lit("2024-07-01 00:00:00").cast("timestamp_ntz")
-    columns = ["source_file", "sheet_row", "loaded_at"] + CLAIM_COLUMNS[2:]
-    for batch in (files.filter(F.col("modification_time") < cutoff), files.filter(F.col("modification_time") >= cutoff)):
-        rows = read_claims(spark, batch, columnNameOfModificationTime="loaded_at").select(*columns)
-        upsert_by_file(rows, target)
-    return spark.read.parquet(target).select(*columns)
+    early = F.col("modification_time") < F.lit("2024-07-01 00:00:00").cast("timestamp_ntz")
+    for batch in (files.filter(early), files.filter(~early)):
+        _merge_claims(spark, batch, target, columnNameOfModificationTime="loaded_at")
+    return read_version(spark, target)
+
+
+def merge_corrected_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lines that corrected workbooks add to or remove from the saved claims table."""
+    target = posixpath.join(job_dir(spark, "claims-corrected"), "table")
+    corrected = table(spark, tables_dir, "relanded_files")
+    before = _merge_claims(spark, landed_files(spark, tables_dir), target)
+    after = _merge_claims(spark, corrected, target)
+    return changed_rows(read_version(spark, target, before), read_version(spark, target, after), CLAIM_COLUMNS[2:],
+                        chosen_files(corrected, CLAIMS_GLOB))
+
+
+def ingest_claims_with_offices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every claims row with the region and name of its office, which are null for offices not in the directory."""
+    rows = read_claims(spark, landed_files(spark, tables_dir)).drop("region")
+    offices = table(spark, tables_dir, "offices").select(F.col("office_code").alias("office"), "region", "office_name")
+    return rows.join(offices, "office", "left").select(*CLAIM_COLUMNS[:2], "office", "region", "office_name", *CLAIM_COLUMNS[2:])
+
+
+def _expenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claims rows with exact amounts, dates from cells or day-month-year text, and trimmed employee references."""
+    rows = read_claims(spark, landed_files(spark, tables_dir), schema=CLAIMS_DDL.replace("amount double", "amount decimal(12,2)"),
+                       dateFormat="dd/MM/yyyy")
+    return rows.withColumn("employee", F.btrim("employee", F.lit(" \t")))
+
+
+def claims_spend_by_employee(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines, refunds and net amount per employee, month of expense and currency."""
+    month = F.trunc("incurred_on", "month").alias("month")
+    return _expenses(spark, tables_dir).groupBy("employee", month, "currency").agg(
+        F.count("*").alias("n_lines"), F.count_if(F.col("amount") < 0).alias("n_refunds"), F.sum("amount").alias("net_amount"))
+
+
+def find_repeated_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expenses (employee, day, amount, currency) claimed by two or more lines, wherever they stand, and what was claimed too much."""
+    same = ["employee", "incurred_on", "amount", "currency"]
+    return _expenses(spark, tables_dir).dropna(subset=same).groupBy(*same).agg(
+        F.count("*").alias("n_rows"), F.countDistinct("source_file").alias("n_files"), F.countDistinct("claim_ref").alias("n_claims")).where(
+        "n_rows > 1").withColumn("excess_amount", (F.col("amount") * (F.col("n_rows") - 1)).cast("decimal(22,2)"))
+
+
+def return_bad_cells_to_offices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One workbook per office that lists the cells of its claims workbooks that do not fit; their rows as read back."""
+    scan = scan_cells(spark, CLAIMS_GLOB, files=landed_files(spark, tables_dir), sheetName="Claims")
+    cells = bad_cells(scan.raw, StructType.fromDDL(CLAIMS_DDL))
+    out = job_dir(spark, "bad-cells")
+    columns = ["source_file", "cell", "column_name", "content"]
+    name = F.concat(F.lit("bad_cells_"), F.col("office"), F.lit(".xlsx"))
+    write_workbooks(cells, out, fileName=name, sheetName="Bad cells", columns=columns, orderBy=["source_file", "sheet_row", "position"])
+    listed = read_workbooks(spark, out, schema=StructType.fromDDL("source_file string, cell string, column_name string, content string"),
+                            columnNameOfSourceFile="file_name")
+    return listed.select(F.element_at(F.split("file_name", "/"), -1).alias("file_name"), *columns)
 
 
 def claims_spend_by_office_month(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -248,13 +248,13 @@ class CellRenderer:
                 for k, (v, r) in enumerate(zip(values, rows))]
         if kind == "date":
             st = self.date_style
-            return [missing(r) if v is None else f'<c r="{letter}{r}" s="{st}"><v>{date_serial(v) - self.serial_shift}</v></c>'
-                    for v, r in zip(values, rows)]
+            # Days before the workbook's first one have no serial and are kept as ISO text.
+            return [missing(r) if v is None else text(v.isoformat(), r, k) if (n := date_serial(v) - self.serial_shift) < 0
+                    else f'<c r="{letter}{r}" s="{st}"><v>{n}</v></c>' for k, (v, r) in enumerate(zip(values, rows))]
         if kind == "timestamp":
             st = self.datetime_style
-            return [missing(r) if v is None else
-                    f'<c r="{letter}{r}" s="{st}"><v>{number_text(datetime_serial(v) - self.serial_shift)}</v></c>'
-                    for v, r in zip(values, rows)]
+            return [missing(r) if v is None else text(v.isoformat(" ", "milliseconds"), r, k) if (n := datetime_serial(v) - self.serial_shift) < 0
+                    else f'<c r="{letter}{r}" s="{st}"><v>{number_text(n)}</v></c>' for k, (v, r) in enumerate(zip(values, rows))]
         if kind == "bool":
             return [missing(r) if v is None else f'<c r="{letter}{r}" t="b"><v>{1 if v else 0}</v></c>'
                     for v, r in zip(values, rows)]

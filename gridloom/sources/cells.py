@@ -30,6 +30,7 @@ import posixpath
 import re
 import zipfile
 from dataclasses import dataclass, field
+from itertools import islice
 from xml.parsers import expat
 
 MAIN_NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -116,7 +117,7 @@ class SheetSpec:
     on_bad_file: str = "fail"  # fail | quarantine
     password: str | None = None
     batch_rows: int = 4096
-    max_part_bytes: int = MAX_PART_BYTES
+    max_part_bytes: int | None = None
 
 
 @dataclass
@@ -193,11 +194,16 @@ def _read_part(zf: zipfile.ZipFile, name: str, limit: int = MAX_PART_BYTES) -> b
     return zf.read(name)
 
 
-def check_part_sizes(zf: zipfile.ZipFile, limit: int) -> None:
-    """Reject packages whose parts inflate beyond ``limit`` bytes before reading any of them."""
-    for info in zf.infolist():
-        if info.file_size > limit:
-            raise WorkbookError(f"part {info.filename} inflates to {info.file_size} bytes, above the limit of {limit}")
+def check_part_size(zf: zipfile.ZipFile, part: str | None, limit: int | None) -> None:
+    """Reject a part that inflates beyond the limit that the reader was given, before reading it."""
+    if limit and part in zf.NameToInfo and zf.getinfo(part).file_size > limit:
+        raise WorkbookError(f"part {part} inflates to {zf.getinfo(part).file_size} bytes, above the limit of {limit}")
+
+
+def strings_part(zf: zipfile.ZipFile, info: WorkbookInfo) -> str | None:
+    """The part that holds the workbook's shared strings."""
+    named = [_find_part(zf, target) for rtype, target in info.rels.values() if rtype == "sharedStrings"]
+    return next((p for p in reversed(named) if p), None) or _find_part(zf, "xl/sharedStrings.xml")
 
 
 def _find_part(zf: zipfile.ZipFile, name: str) -> str | None:
@@ -278,12 +284,7 @@ def workbook_info(zf: zipfile.ZipFile) -> WorkbookInfo:
 
 
 def shared_strings(zf: zipfile.ZipFile, info: WorkbookInfo) -> list:
-    part = None
-    for rtype, target in info.rels.values():
-        if rtype == "sharedStrings":
-            part = _find_part(zf, target)
-    if part is None:
-        part = _find_part(zf, "xl/sharedStrings.xml")
+    part = strings_part(zf, info)
     if part is None:
         return []
     out: list = []
@@ -489,36 +490,42 @@ _ROW_END = re.compile(rb"</(?:\w+:)?row>|<(?:\w+:)?row\b[^>]*/>")
 
 def _xml_text(raw: bytes) -> str:
     text = raw.decode("utf-8")
+    if "\r" in text:  # XML reads every line end as one line feed
+        text = text.replace("\r\n", "\n").replace("\r", "\n")
     if "&" in text:
         text = html.unescape(text)
     return text
 
 
-def fast_sheet_cells(zf: zipfile.ZipFile, part: str, sst: list, styles: list, first_col: int = 0,
-                     last_col: int | None = None, date1904: bool = False):
-    """Like ``iter_sheet_cells``, scanning the sheet with regular expressions.
+class _Unusual(Exception):
+    """The sheet holds a construct that the regular expressions do not cover."""
+
 
-    Rows are cut from chunks of the inflated sheet at their closing tags, so
-    memory stays bounded.  Returns None when the sheet holds constructs the
-    scan does not handle (comments, CDATA, processing instructions, DTDs or
-    another encoding); the caller then uses the XML parser.
+def sheet_cells(zf: zipfile.ZipFile, part: str, sst: list, styles: list, first_col: int = 0,
+                last_col: int | None = None, date1904: bool = False):
+    """Like ``iter_sheet_cells``, scanning the sheet with regular expressions as far as they go.
+
+    The sheet is inflated chunk by chunk as its rows are asked for, so a read
+    of the first rows stops early.  From the first chunk on that holds comments,
+    CDATA, processing instructions, DTDs, attributes in single quotes or another
+    encoding, the XML parser takes over.
     """
-    with zf.open(part) as fh:
-        head = fh.read(4096)
-    decl_end = head.find(b"?>") + 2 if head.startswith(b"<?xml") else 0
-    decl = head[:decl_end].lower()
-    if b"encoding" in decl and b"utf-8" not in decl:
-        return None
-    with zf.open(part) as fh:
-        while True:
-            chunk = fh.read(CHUNK)
-            if not chunk:
-                break
-            probe = chunk[decl_end:] if decl_end else chunk
-            decl_end = 0
-            if _UNUSUAL.search(probe):
-                return None
-    return _fast_rows(zf, part, sst, styles, first_col, last_col, date1904)
+    done = 0
+    try:
+        for row in _fast_rows(zf, part, sst, styles, first_col, last_col, date1904):
+            yield row
+            done += 1
+    except _Unusual:
+        yield from islice(iter_sheet_cells(zf, part, sst, styles, first_col, last_col, date1904), done, None)
+
+
+def _without_declaration(chunk: bytes) -> bytes:
+    """The first chunk of a sheet without its XML declaration, if that names no encoding but UTF-8."""
+    end = chunk.find(b"?>") + 2 if chunk.startswith(b"<?xml") else 0
+    declaration = chunk[:end].lower()
+    if b"encoding" in declaration and b"utf-8" not in declaration:
+        raise _Unusual
+    return chunk[end:]
 
 
 # One whole cell with the usual attribute layout: reference, style, type, then a
@@ -532,10 +539,12 @@ _SIMPLE_T = re.compile(rb'<t(?: xml:space="preserve")?>([^<]*)</t>')
 def _fast_rows(zf, part, sst, styles, first_col, last_col, date1904):
     pending = b""
     state = {"row": -1}
+    first = True
     with zf.open(part) as fh:
         while True:
             chunk = fh.read(CHUNK)
-            data = pending + chunk
+            data = pending + (_without_declaration(chunk) if first else chunk)
+            first = False
             if chunk:
                 cut = _last_row_end(data)
                 if cut is None:
@@ -545,6 +554,8 @@ def _fast_rows(zf, part, sst, styles, first_col, last_col, date1904):
                 data = data[:cut]
             else:
                 pending = b""
+            if b"row" in data and (b"='" in data or _UNUSUAL.search(data)):
+                raise _Unusual
             cells = _CELL_TUPLE.findall(data)
             if cells and len(cells) == data.count(b"<c ") and b"<c>" not in data:
                 yield from _tuple_rows(cells, sst, styles, first_col, last_col, date1904, state)
@@ -757,14 +768,14 @@ def choose_sheet(info: WorkbookInfo, sheet: str | None):
 def decode_workbook(data, spec: SheetSpec):
     """Decode one workbook (bytes or a seekable binary file) into (date1904, iterator of Row) under ``spec``."""
     zf = open_package(data, spec.password)
-    check_part_sizes(zf, spec.max_part_bytes)
     info = workbook_info(zf)
     _, part = choose_sheet(info, spec.sheet)
+    # Sheets and strings are read as streams, so they need no limit of their own.
+    for name in (part, strings_part(zf, info)):
+        check_part_size(zf, name, spec.max_part_bytes)
     sst = shared_strings(zf, info)
     styles = style_kinds(zf, info)
-    cells = fast_sheet_cells(zf, part, sst, styles, spec.first_col, spec.last_col, info.date1904)
-    if cells is None:
-        cells = iter_sheet_cells(zf, part, sst, styles, spec.first_col, spec.last_col, info.date1904)
+    cells = sheet_cells(zf, part, sst, styles, spec.first_col, spec.last_col, info.date1904)
     return info.date1904, _select_rows(cells, spec)
 
 

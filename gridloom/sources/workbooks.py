@@ -33,7 +33,7 @@ from gridloom.functions import sql as sq
 from gridloom.operators.naming import connector_names, pandas_names
 from gridloom.operators.parse_modes import apply_parse_mode
 from gridloom.options import ReadOptions, check_path, read_options
-from gridloom.sources.cells import Row, SheetSpec, WorkbookError, decode_workbook
+from gridloom.sources.cells import Row, SheetSpec, WorkbookError, column_letters, decode_workbook
 
 #: Folder value that stands for null.
 DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -122,6 +122,11 @@ def select_files(files: DataFrame, path: str | None, o: ReadOptions) -> tuple:
     return files, root
 
 
+def chosen_files(files: DataFrame, path: str, **options) -> DataFrame:
+    """(path) of the files that a read of ``path`` with these options would open."""
+    return select_files(files, path, read_options(options))[0].select("path")
+
+
 def with_partition_columns(files: DataFrame, root: str, names: list) -> DataFrame:
     """Add string columns for ``name=value`` folders of each path."""
     for name in names:
@@ -393,6 +398,25 @@ def cell(position: int, dtype="string", **options) -> Column:
     return F.expr(sq.convert(v, k, dt, o))
 
 
+def bad_cells(raw: DataFrame, schema: StructType, **options) -> DataFrame:
+    """Every non-blank cell of raw rows from ``scan_cells`` that does not fit the schema's column at its place.
+
+    A row each: the row's other columns, ``position`` (0-based), ``cell`` (its
+    address in the sheet, such as ``E12``), ``column_name`` and ``content``, the
+    cell's text as stored.  Error cells fit no column.
+    """
+    o = read_options(options)
+    def entry(i: int, field) -> Column:
+        v, k = _cell_sql(i, o)
+        bad = F.expr(sq.malformed(f"({v})", k, sq.convert(f"({v})", k, field.dataType, o)) + f" OR {k} = 'e'")
+        return F.when(bad, F.struct(F.lit(i).alias("position"), F.concat(F.lit(column_letters(i)), F.col("sheet_row") + 1).alias("cell"),
+                                    F.lit(field.name).alias("column_name"), F.get("values", F.lit(i)).alias("content")))
+
+    found = F.array(*(entry(i, f) for i, f in enumerate(schema.fields)))
+    rest = [c for c in raw.columns if c not in ("values", "kinds", "row_kind", "date1904")]
+    return raw.select(*rest, F.explode(F.array_compact(found)).alias("bad")).select(*rest, "bad.*")
+
+
 @dataclass
 class CellScan:
     """Decoded rows of a read before typing, with what the header probe found."""

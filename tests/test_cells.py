@@ -133,9 +133,9 @@ def _both_paths(data: bytes, sheet=None, first_col=0, last_col=None):
     info = c.workbook_info(zf)
     _, part = c.choose_sheet(info, sheet)
     sst, styles = c.shared_strings(zf, info), c.style_kinds(zf, info)
-    fast = c.fast_sheet_cells(zf, part, sst, styles, first_col, last_col, info.date1904)
+    fast = c.sheet_cells(zf, part, sst, styles, first_col, last_col, info.date1904)
     slow = c.iter_sheet_cells(zf, part, sst, styles, first_col, last_col, info.date1904)
-    return (list(fast) if fast is not None else None), list(slow)
+    return list(fast), list(slow)
 
 
 def test_fast_and_parser_paths_agree_on_every_landed_workbook(tables_root):

@@ -95,8 +95,8 @@ def serial_day(text: str, d1904: bool):
     return base + dt.timedelta(milliseconds=math.floor(s * 86400000 + 0.5))
 
 
-def expected_claims(tables: str) -> dict:
-    t = pq.read_table(os.path.join(tables, "workbook_files.parquet")).to_pylist()
+def expected_claims(tables: str, name: str = "workbook_files") -> dict:
+    t = pq.read_table(os.path.join(tables, f"{name}.parquet")).to_pylist()
     out = {}
     for f in t:
         path = f["path"]
