@@ -1,12 +1,16 @@
 """Passages of fifty words or more that documents share, exactly or nearly.
 
-Every word shingle gets a random rank per hash function.  A shingle is the
-minimum of a whole run of neighbouring fifty-word windows, which is one node
-of the Cartesian tree over the ranks, so a text of n words has about n / 25
-such compact windows per function instead of n signatures.  Intervals in which
-the minima of two functions hold together are joined across documents; joined
-intervals on one diagonal form a passage, which is trimmed to the shingles both
-sides have and confirmed on its full shingle sets.
+Every word shingle gets a random rank per hash function.  In the Cartesian tree
+over a text's ranks, a node's shingle is the minimum of every stretch within the
+node's span, so the nodes that span fifty words or more are the text's compact
+windows: about n / 25 of them stand for the signatures of all its passages.
+
+1. The keys of all windows are counted.  Few occur in two different texts, and
+   only windows with such a key are looked at again.
+2. Windows with equal keys are joined where their intervals leave room for a
+   common passage.  Joined windows on one diagonal form a passage.
+3. Only texts with such a passage leave their partitions.  Each passage is
+   trimmed to the shingles both sides have and confirmed on its full sets.
 
 Texts that are equal are compared once.  Null texts and texts of fewer than
 fifty words share no passage.
@@ -22,14 +26,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridloom.llm.clusters import KEY, compared
-from gridloom.llm.columns import saved
+from gridloom.llm.columns import bitmap, saved
 from gridloom.llm.words import BY_WHITE_SPACE, chunks, mix, prepare, rolling, words
 
 SHINGLE = 5
 LEAST_WORDS = 50
-#: Pairs of hash functions; one pair of minima in common makes two intervals candidates.
-#: At a similarity of 0.8 a pair agrees with probability 0.64, so eight miss 0.03% of single windows.
-FUNCTIONS = tuple((i, i + 1) for i in range(1, 17, 2))
+#: One minimum in common makes two windows candidates.  At a similarity of 0.8 five functions miss 0.03% of single windows.
+FUNCTIONS = 5
+#: Bits of the maps of repeated keys and of texts with candidates.
+BITS = 1 << 26
+#: Shingles that two windows must have room for in common; fewer than a passage has, since edits shift them.
+LEAST_ROOM = 40
 MEMBERS_PER_GROUP = 256
 _SPACES = r"[\x20\x09-\x0D]+"
 
@@ -43,31 +50,50 @@ def window_minima(ranks: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(ranks[:len(ranks) - (width - reach)], ranks[width - reach:])
 
 
-def intervals(shingles: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(text, place, key) of every interval of window starts with constant minima of a pair of functions.
+def spans(ranks: np.ndarray, places: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How far each node of the Cartesian trees reaches: to the nearest smaller rank on both sides, or the text's end.
 
-    ``place`` is where the first function's minimum lies, so equal passages
-    have equal places but for the shift between them.
+    ``places`` holds the nodes in order.  It must hold the ancestors of each, so
+    the nearest smaller ranks are among them.
+    """
+    low = ranks[places]
+    out = []
+    for step, edge in ((-1, begins), (1, ends)):
+        n = len(places)
+        near = np.arange(n) + step
+        inside = lambda at: (at >= 0) & (at < n)
+        while True:
+            at = np.clip(near, 0, max(n - 1, 0))
+            larger = inside(near) & (begins[at] == begins) & (low[at] > low)
+            if not larger.any():
+                break
+            near[larger] = near[at[larger]]  # all between is larger still
+        found = inside(near) & (begins[at] == begins)
+        out.append(np.where(found, places[at] - step, edge))
+    return out[0], out[1]
+
+
+def compact_windows(shingles: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, ...]:
+    """(text, key, place, left, right) of the nodes that span a passage of the least length, for every hash function.
+
+    ``place`` is where the minimum lies and ``left`` to ``right`` its span, counted in shingles of the text.
     """
     width = LEAST_WORDS - SHINGLE + 1
     owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
     if len(shingles) < width:
-        return (np.zeros(0, dtype=np.int64),) * 3
+        return (np.zeros(0, dtype=np.int64),) * 5
     starts = np.flatnonzero(owner[:len(owner) - width + 1] == owner[width - 1:])
+    index = np.arange(len(shingles), dtype=np.uint64) & np.uint64(63)  # tells the place within a window
     out = []
-    for pair in FUNCTIONS:
-        ranks = [mix(shingles ^ mix(np.array([f], dtype=np.uint64))) for f in pair]
-        low = [window_minima(r, width)[starts] for r in ranks]
-        change = np.ones(len(starts), dtype=bool)
-        change[1:] = (low[0][1:] != low[0][:-1]) | (low[1][1:] != low[1][:-1]) | (np.diff(starts) > 1)
-        at = starts[change]
-        lows = [x[change] for x in low]
-        place = np.zeros(len(at), dtype=np.int64)
-        for lo in range(0, len(at), 100_000):  # find the minimum inside its window
-            some = at[lo:lo + 100_000]
-            place[lo:lo + 100_000] = some + np.argmax(
-                ranks[0][some[:, None] + np.arange(width)] == lows[0][lo:lo + 100_000, None], axis=1)
-        out.append((owner[at], place - first[owner[at]], mix(mix(lows[0]) + lows[1] + np.uint64(pair[0])).view(np.int64)))
+    for f in range(FUNCTIONS):
+        ranks = mix(shingles ^ mix(np.array([f + 1], dtype=np.uint64))) & ~np.uint64(63) | index
+        low = window_minima(ranks, width)[starts]
+        place = starts + ((low & np.uint64(63)).astype(np.int64) - starts & 63)
+        place = place[np.append(True, place[1:] != place[:-1])] if len(place) else place
+        text = owner[place]
+        left, right = spans(ranks, place, first[text], first[text + 1] - 1)
+        key = mix((ranks[place] >> np.uint64(6)) + np.uint64(f)).view(np.int64)
+        out.append((text, key, place - first[text], left - first[text], right - first[text]))
     return tuple(np.concatenate(x) for x in zip(*out))
 
 
@@ -78,22 +104,51 @@ def _hashes(texts: list) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(parts) if parts else np.zeros(0, dtype=np.uint64), np.append(0, np.cumsum([len(p) for p in parts])).astype(np.int64)
 
 
-def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(node, text) to interval rows; of equal keys in a batch, those of other texts are tied to the first under a key of their own."""
+def _windows(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
+    """(node, key, place, left, right) of the different texts in a batch, a few megabytes at a time."""
+    names, one = np.unique(batch.column(0).to_numpy(), return_index=True)
+    texts = batch.column(1).take(pa.array(one)).to_pylist()
+    for part in chunks(texts):
+        text, *rest = compact_windows(*_hashes(texts[part]))
+        yield names[part][text], *rest
+
+
+def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every key once, with the smallest and the largest text that has it."""
     for batch in batches:
-        names, texts = batch.column(0).to_numpy(), batch.column(1).to_pylist()
-        one = np.unique(names, return_index=True)[1]
-        names, texts = names[one], [texts[i] for i in one]
-        for part in chunks(texts):
-            owner, place, key = intervals(*_hashes(texts[part]))
-            node = names[part][owner]
-            _, first, which = np.unique(key, return_index=True, return_inverse=True)
-            hub = first[which]
-            first = np.flatnonzero(node == node[hub])  # with the further places in the same text
-            tied = np.flatnonzero(node != node[hub])
-            tie = mix(mix(key[tied].view(np.uint64)) + node[tied].view(np.uint64)).view(np.int64)
-            yield pa.record_batch([pa.array(np.concatenate((key[first], tie, tie))), pa.array(np.concatenate((node[first], node[tied], node[hub[tied]]))),
-                                   pa.array(np.concatenate((place[first], place[tied], place[hub[tied]])))], names=["key", "node", "place"])
+        for node, key, *_ in _windows(batch):
+            order = np.lexsort((node, key))
+            key, node = key[order], node[order]
+            begins = np.flatnonzero(np.append(True, key[1:] != key[:-1])) if len(key) else np.zeros(0, dtype=np.int64)
+            yield pa.record_batch([pa.array(key[begins]), pa.array(node[begins]), pa.array(node[np.append(begins[1:], len(key)) - 1] if len(key) else node)],
+                                  names=["key", "least", "most"])
+
+
+def _held(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
+    place = values & (BITS - 1)
+    return bits[place >> 3] >> (place & 7).astype(np.uint8) & 1 == 1
+
+
+def _repeated(known):
+    """The windows whose key occurs in other texts too."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.frombuffer(known.value, dtype=np.uint8)
+        for batch in batches:
+            for found in _windows(batch):
+                kept = _held(bits, found[1])
+                yield pa.record_batch([pa.array(x[kept]) for x in found], names=["node", "key", "place", "left", "right"])
+
+    return run
+
+
+def _named(known):
+    """The texts with candidates."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.frombuffer(known.value, dtype=np.uint8)
+        for batch in batches:
+            yield batch.filter(pa.array(_held(bits, batch.column(0).to_numpy())))
+
+    return run
 
 
 def _stretches(shared: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -160,9 +215,15 @@ def shared_passages(documents: DataFrame, id: str = "doc_id", text: str = "text"
     """
     prepare(documents.sparkSession)
     texts = documents.select(F.col(id).alias("id"), F.xxhash64(text).alias("node"), F.col(text).alias("text")).where("text is not null")
-    found = texts.select("node", "text").mapInArrow(_scan, "key bigint, node bigint, place bigint")
-    by_key = Window.partitionBy("key")
-    paired = found.withColumn("hub", F.min(F.struct("node", "place")).over(by_key)).where("node != hub.node").select(
+    once = texts.select("node", "text")
+    share = documents.sparkSession.sparkContext.broadcast
+    marked = lambda column: share(bitmap(column.select(F.pmod(column.columns[0], F.lit(BITS))), BITS))
+    keys = once.mapInArrow(_keys, "key bigint, least bigint, most bigint").groupBy("key").agg(F.min("least").alias("least"), F.max("most").alias("most"))
+    windows = once.mapInArrow(_repeated(marked(keys.where("least != most").select("key"))), "node bigint, key bigint, place bigint, `left` bigint, `right` bigint").distinct()
+    hubs = windows.groupBy("key").agg(F.min(F.struct("node", "place", "left", "right")).alias("hub"))
+    room = F.least(F.col("place") - F.col("left"), F.col("hub.place") - F.col("hub.left")) + F.least(
+        F.col("right") - F.col("place"), F.col("hub.right") - F.col("hub.place")) + 1
+    paired = windows.join(hubs, "key").where((F.col("node") != F.col("hub.node")) & (room >= LEAST_ROOM)).select(
         "node", "place", F.col("hub.node").alias("hub"), (F.col("place") - F.col("hub.place")).alias("shift")).distinct()
 
     # Minima on one diagonal that lie close together belong to one passage.
@@ -173,11 +234,11 @@ def shared_passages(documents: DataFrame, id: str = "doc_id", text: str = "text"
     runs = saved(runs.drop("run"))
 
     groups = runs.groupBy("hub").agg(F.ceil(F.count("*") / MEMBERS_PER_GROUP).alias("groups"))
-    once = texts.select("node", "text")
-    sides = runs.join(groups, "hub").withColumn("low", F.pmod(F.xxhash64("node", "shift"), "groups")).join(once.dropDuplicates(["node"]), "node").select(
+    named = once.mapInArrow(_named(marked(runs.select("node").union(runs.select("hub")))), "node bigint, text string").dropDuplicates(["node"])
+    sides = runs.join(groups, "hub").withColumn("low", F.pmod(F.xxhash64("node", "shift"), "groups")).join(named, "node").select(
         F.col("hub").alias("cluster"), "low", "node", "from", "shift",
         F.array_join(F.slice(_words(F.col("text")), F.col("from").cast("int") + 1, (F.col("to") - F.col("from")).cast("int")), " ").alias("text"))
-    hubs = groups.join(once.dropDuplicates(["node"]), F.col("hub") == F.col("node")).select(
+    hubs = groups.join(named, F.col("hub") == F.col("node")).select(
         F.col("hub").alias("cluster"), F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("groups") - 1)).alias("low"), "node",
         F.lit(0).cast("bigint").alias("from"), F.lit(None).cast("bigint").alias("shift"), "text")
     rows = sides.unionByName(hubs).withColumn("high", F.lit(0).cast("bigint")).select(*KEY, "node", "from", "shift", "text")
