@@ -18,6 +18,7 @@ fifty words share no passage.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,6 +39,9 @@ BITS = 1 << 26
 #: Shingles that two windows must have room for in common; fewer than a passage has, since edits shift them.
 LEAST_ROOM = 40
 MEMBERS_PER_GROUP = 256
+#: Words by which neighbouring minima of one passage may be shifted against each other.
+MOST_SHIFTED = 16
+_WORD = re.compile("[^\x20\x09-\x0D]+")
 _SPACES = r"[\x20\x09-\x0D]+"
 
 
@@ -151,6 +155,23 @@ def _named(known):
     return run
 
 
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The stretch of text of every run, from texts with their runs."""
+    fields = ("cluster", "low", "from", "shift", "drift")
+    for batch in batches:
+        out: dict[str, list] = {k: [] for k in (*fields, "node", "text")}
+        for node, text, runs in zip(*(c.to_pylist() for c in batch.columns)):
+            found = _WORD.findall(text)
+            for r in runs:
+                for k in fields:
+                    out[k].append(r[k])
+                out["node"].append(node)
+                out["text"].append(" ".join(found[r["from"]:r["to"]]))
+        whole = lambda k: pa.array(out[k], pa.int64())
+        yield pa.record_batch([whole("cluster"), whole("low"), whole("node"), whole("from"), whole("shift"), whole("drift"), pa.array(out["text"], pa.string())],
+                              names=["cluster", "low", "node", "from", "shift", "drift", "text"])
+
+
 def _stretches(shared: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Runs of shared shingles, united over edits as long as enough of the whole is shared."""
     edges = np.flatnonzero(np.diff(np.concatenate(([0], shared.astype(np.int8), [0])))).tolist()
@@ -169,7 +190,7 @@ def _confirm(percent: int):
     def solve(rows: pa.Table, cuts: np.ndarray) -> pa.RecordBatch:
         nodes, low = rows.column("node").to_numpy(), rows.column("from").to_numpy()
         clusters = rows.column("cluster").to_numpy()
-        shifts, texts = rows.column("shift").to_pylist(), rows.column("text").to_pylist()
+        shifts, drifts, texts = (rows.column(c).to_pylist() for c in ("shift", "drift", "text"))
         out = []
         for lo, hi in zip(cuts, cuts[1:]):
             all_, first = _hashes(texts[lo:hi])
@@ -182,7 +203,7 @@ def _confirm(percent: int):
                     continue
                 # Both sides begin at the same word of the passage, or where the hub's text does.
                 begin = max(0, int(low[lo + i]) - shifts[lo + i])
-                other = group[hub][begin:int(low[lo + i]) - shifts[lo + i] + len(mine)]
+                other = group[hub][begin:int(low[lo + i]) - shifts[lo + i] + drifts[lo + i] + len(mine)]
                 for a, b in _stretches(np.isin(mine, other), percent):
                     # The same first and last shingle, where the shift expects them.
                     near = lambda at: (lambda x: int(x[np.argmin(np.abs(x - at))]))(np.flatnonzero(other == mine[at]))
@@ -226,22 +247,25 @@ def shared_passages(documents: DataFrame, id: str = "doc_id", text: str = "text"
     paired = windows.join(hubs, "key").where((F.col("node") != F.col("hub.node")) & (room >= LEAST_ROOM)).select(
         "node", "place", F.col("hub.node").alias("hub"), (F.col("place") - F.col("hub.place")).alias("shift")).distinct()
 
-    # Minima on one diagonal that lie close together belong to one passage.
-    line = Window.partitionBy("node", "hub", "shift").orderBy("place")
-    breaks = F.coalesce((F.col("place") - F.lag("place").over(line) > 2 * LEAST_WORDS).cast("int"), F.lit(0))
-    runs = paired.withColumn("break", breaks).withColumn("run", F.sum("break").over(line)).groupBy("node", "hub", "shift", "run").agg(
-        F.greatest(F.min("place") - LEAST_WORDS, F.lit(0)).alias("from"), (F.max("place") + LEAST_WORDS + SHINGLE).alias("to"))
+    # Minima that lie close together and nearly on one diagonal belong to one passage; edits in it shift the rest.
+    line = Window.partitionBy("node", "hub").orderBy("place", "shift")
+    apart = (F.col("place") - F.lag("place").over(line) > 2 * LEAST_WORDS) | (F.abs(F.col("shift") - F.lag("shift").over(line)) > MOST_SHIFTED)
+    runs = paired.withColumn("break", F.coalesce(apart.cast("int"), F.lit(0))).withColumn("run", F.sum("break").over(line)).groupBy("node", "hub", "run").agg(
+        F.greatest(F.min("place") - LEAST_WORDS, F.lit(0)).alias("from"), (F.max("place") + LEAST_WORDS + SHINGLE).alias("to"),
+        F.max("shift").alias("shift"), (F.max("shift") - F.min("shift")).alias("drift"))
     runs = saved(runs.drop("run"))
 
     groups = runs.groupBy("hub").agg(F.ceil(F.count("*") / MEMBERS_PER_GROUP).alias("groups"))
     named = once.mapInArrow(_named(marked(runs.select("node").union(runs.select("hub")))), "node bigint, text string").dropDuplicates(["node"])
-    sides = runs.join(groups, "hub").withColumn("low", F.pmod(F.xxhash64("node", "shift"), "groups")).join(named, "node").select(
-        F.col("hub").alias("cluster"), "low", "node", "from", "shift",
-        F.array_join(F.slice(_words(F.col("text")), F.col("from").cast("int") + 1, (F.col("to") - F.col("from")).cast("int")), " ").alias("text"))
+    # A text has no more runs than windows, so they fit beside it, and its words are split once.
+    cuts = runs.join(groups, "hub").withColumn("low", F.pmod(F.xxhash64("node", "shift"), "groups")).groupBy("node").agg(
+        F.collect_list(F.struct(F.col("hub").alias("cluster"), "low", "from", "to", "shift", "drift")).alias("runs"))
+    sides = named.join(cuts, "node").select("node", "text", "runs").mapInArrow(
+        _cut, "cluster bigint, low bigint, node bigint, `from` bigint, shift bigint, drift bigint, text string")
     hubs = groups.join(named, F.col("hub") == F.col("node")).select(
         F.col("hub").alias("cluster"), F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("groups") - 1)).alias("low"), "node",
-        F.lit(0).cast("bigint").alias("from"), F.lit(None).cast("bigint").alias("shift"), "text")
-    rows = sides.unionByName(hubs).withColumn("high", F.lit(0).cast("bigint")).select(*KEY, "node", "from", "shift", "text")
+        F.lit(0).cast("bigint").alias("from"), F.lit(None).cast("bigint").alias("shift"), F.lit(0).cast("bigint").alias("drift"), "text")
+    rows = sides.unionByName(hubs).withColumn("high", F.lit(0).cast("bigint")).select(*KEY, "node", "from", "shift", "drift", "text")
     passages = compared(rows, _confirm(percent), "node bigint, start bigint, end bigint, hub bigint, source_start bigint, source_end bigint, similarity double")
 
     owners = texts.select("id", "node", F.size(_words(F.col("text"))).cast("bigint").alias("n"))
