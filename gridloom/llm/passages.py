@@ -77,15 +77,16 @@ def spans(ranks: np.ndarray, places: np.ndarray, begins: np.ndarray, ends: np.nd
     return out[0], out[1]
 
 
-def compact_windows(shingles: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, ...]:
+def compact_windows(shingles: np.ndarray, first: np.ndarray, with_spans: bool = True) -> tuple[np.ndarray, ...]:
     """(text, key, place, left, right) of the nodes that span a passage of the least length, for every hash function.
 
     ``place`` is where the minimum lies and ``left`` to ``right`` its span, counted in shingles of the text.
+    Without ``with_spans`` the last two are left out.
     """
     width = LEAST_WORDS - SHINGLE + 1
     owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
     if len(shingles) < width:
-        return (np.zeros(0, dtype=np.int64),) * 5
+        return (np.zeros(0, dtype=np.int64),) * (5 if with_spans else 3)
     starts = np.flatnonzero(owner[:len(owner) - width + 1] == owner[width - 1:])
     index = np.arange(len(shingles), dtype=np.uint64) & np.uint64(63)  # tells the place within a window
     out = []
@@ -95,9 +96,9 @@ def compact_windows(shingles: np.ndarray, first: np.ndarray) -> tuple[np.ndarray
         place = starts + ((low & np.uint64(63)).astype(np.int64) - starts & 63)
         place = place[np.append(True, place[1:] != place[:-1])] if len(place) else place
         text = owner[place]
-        left, right = spans(ranks, place, first[text], first[text + 1] - 1)
+        span = spans(ranks, place, first[text], first[text + 1] - 1) if with_spans else ()
         key = mix((ranks[place] >> np.uint64(6)) + np.uint64(f)).view(np.int64)
-        out.append((text, key, place - first[text], left - first[text], right - first[text]))
+        out.append((text, key, *(x - first[text] for x in (place, *span))))
     return tuple(np.concatenate(x) for x in zip(*out))
 
 
@@ -108,24 +109,25 @@ def _hashes(texts: list) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(parts) if parts else np.zeros(0, dtype=np.uint64), np.append(0, np.cumsum([len(p) for p in parts])).astype(np.int64)
 
 
-def _windows(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
+def _windows(batch: pa.RecordBatch, with_spans: bool = True) -> Iterator[tuple[np.ndarray, ...]]:
     """(node, key, place, left, right) of the different texts in a batch, a few megabytes at a time."""
     names, one = np.unique(batch.column(0).to_numpy(), return_index=True)
     texts = batch.column(1).take(pa.array(one)).to_pylist()
     for part in chunks(texts):
-        text, *rest = compact_windows(*_hashes(texts[part]))
+        text, *rest = compact_windows(*_hashes(texts[part]), with_spans)
         yield names[part][text], *rest
 
 
 def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every key once, with the smallest and the largest text that has it."""
     for batch in batches:
-        for node, key, *_ in _windows(batch):
-            order = np.lexsort((node, key))
-            key, node = key[order], node[order]
-            begins = np.flatnonzero(np.append(True, key[1:] != key[:-1])) if len(key) else np.zeros(0, dtype=np.int64)
-            yield pa.record_batch([pa.array(key[begins]), pa.array(node[begins]), pa.array(node[np.append(begins[1:], len(key)) - 1] if len(key) else node)],
-                                  names=["key", "least", "most"])
+        for node, key, _ in _windows(batch, with_spans=False):
+            if len(key):
+                order = np.argsort(key)
+                key, node = key[order], node[order]
+                begins = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+                yield pa.record_batch([pa.array(key[begins]), pa.array(np.minimum.reduceat(node, begins)), pa.array(np.maximum.reduceat(node, begins))],
+                                      names=["key", "least", "most"])
 
 
 def _held(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -240,7 +242,7 @@ def shared_passages(documents: DataFrame, id: str = "doc_id", text: str = "text"
     share = documents.sparkSession.sparkContext.broadcast
     marked = lambda column: share(bitmap(column.select(F.pmod(column.columns[0], F.lit(BITS))), BITS))
     keys = once.mapInArrow(_keys, "key bigint, least bigint, most bigint").groupBy("key").agg(F.min("least").alias("least"), F.max("most").alias("most"))
-    windows = once.mapInArrow(_repeated(marked(keys.where("least != most").select("key"))), "node bigint, key bigint, place bigint, `left` bigint, `right` bigint").distinct()
+    windows = saved(once.mapInArrow(_repeated(marked(keys.where("least != most").select("key"))), "node bigint, key bigint, place bigint, `left` bigint, `right` bigint").distinct())
     hubs = windows.groupBy("key").agg(F.min(F.struct("node", "place", "left", "right")).alias("hub"))
     room = F.least(F.col("place") - F.col("left"), F.col("hub.place") - F.col("hub.left")) + F.least(
         F.col("right") - F.col("place"), F.col("hub.right") - F.col("hub.place")) + 1
