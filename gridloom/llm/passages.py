@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridloom.llm.clusters import KEY, compared
@@ -42,7 +42,6 @@ MEMBERS_PER_GROUP = 256
 #: Words by which neighbouring minima of one passage may be shifted against each other.
 MOST_SHIFTED = 16
 _WORD = re.compile("[^\x20\x09-\x0D]+")
-_SPACES = r"[\x20\x09-\x0D]+"
 
 
 def window_minima(ranks: np.ndarray, width: int) -> np.ndarray:
@@ -223,10 +222,6 @@ def _confirm(percent: int):
     return solve
 
 
-def _words(text: Column) -> Column:
-    return F.filter(F.split(text, _SPACES, -1), lambda w: w != "")
-
-
 def shared_passages(documents: DataFrame, id: str = "doc_id", text: str = "text", percent: int = 80) -> DataFrame:
     """One row per passage of a document that another document has too.
 
@@ -270,7 +265,7 @@ def shared_passages(documents: DataFrame, id: str = "doc_id", text: str = "text"
     rows = sides.unionByName(hubs).withColumn("high", F.lit(0).cast("bigint")).select(*KEY, "node", "from", "shift", "drift", "text")
     passages = compared(rows, _confirm(percent), "node bigint, start bigint, end bigint, hub bigint, source_start bigint, source_end bigint, similarity double")
 
-    owners = texts.select("id", "node", F.size(_words(F.col("text"))).cast("bigint").alias("n"))
+    owners = saved(texts.select("id", "node", F.regexp_count("text", F.lit(_WORD.pattern)).cast("bigint").alias("n")))
     first = owners.groupBy("node").agg(F.min("id").alias("first"), F.first("n").alias("n"), F.count("*").alias("copies"))
     between = passages.join(first.select(F.col("node").alias("hub"), F.col("first").alias("source")), "hub").join(owners.select("id", "node"), "node").select(
         F.col("id").alias(id), "start", "end", "source", "source_start", "source_end", "similarity")
