@@ -22,11 +22,11 @@ def chat_perspectives(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measurements, failed rules and the verdict of the strict policy for every document."""
-    bits = F.col("failures")
-    return quality.ledger(_table(spark, tables_dir, "documents")).select(
+    bits, documents = F.col("failures"), _table(spark, tables_dir, "documents")
+    return quality.ledger(documents, telling=quality.learn_telling(documents, _table(spark, tables_dir, "labels"))).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         (~quality.passes(quality.BASE, bits)).alias("base_failed"), quality.passes(quality.STRICT, bits).alias("kept"),
-        "failures", "n_lines", "n_capitals", "n_insults")
+        "failures", "n_lines", "n_capitals", "n_insults", "abuse_percent")
 
 
 def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
