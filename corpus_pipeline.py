@@ -15,7 +15,8 @@ from gridloom.llm.columns import saved
 
 def good_documents(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the strict quality policy."""
-    return quality.keep_good(documents)
+    ratings = spark.read.parquet(f"{tables_dir}/labels.parquet")
+    return quality.keep_good(documents, telling=quality.learn_telling(documents, ratings))
 
 
 def without_boilerplate(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
