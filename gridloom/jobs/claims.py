@@ -31,7 +31,7 @@ CLAIM_COLUMNS = ["source_file", "sheet_row", "claim_ref", "line_no", "employee",
 TRACE = {"columnNameOfSourceFile": "source_file", "columnNameOfRowNumber": "sheet_row"}
 
 
-def read_claims(spark: SparkSession, files: DataFrame, schema: StructType | str | None = CLAIMS_DDL,
+def read_claims(spark: SparkSession, files: DataFrame | None, schema: StructType | str | None = CLAIMS_DDL,
                 path: str = CLAIMS_GLOB, **options) -> DataFrame:
     """The ``Claims`` sheet of every claims workbook, typed by position."""
     if isinstance(schema, str):
@@ -294,6 +294,24 @@ def return_bad_cells_to_offices(spark: SparkSession, tables_dir: str) -> DataFra
     return listed.select(F.element_at(F.split("file_name", "/"), -1).alias("file_name"), *columns)
 
 
+def clean_claims(rows: DataFrame) -> DataFrame:
+    """Claims with trimmed texts (empty ones become null) and lower-case categories; equal rows of one office are kept once."""
+    text = lambda name: F.nullif(F.btrim(name, F.lit(" \t")), F.lit(""))
+    cleaned = rows.withColumns({c: text(c) for c in ("claim_ref", "employee", "category", "currency")}).withColumn("category", F.lower("category"))
+    return cleaned.select("office", *CLAIM_COLUMNS[2:]).distinct()
+
+
+def export_claims_back_to_offices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cleaned claims as one workbook per office and month of expense; their rows as read back."""
+    claims = clean_claims(read_claims(spark, landed_files(spark, tables_dir), dateFormat="dd/MM/yyyy"))
+    out = job_dir(spark, "claims-by-office")
+    month = F.coalesce(F.date_format("incurred_on", "yyyy-MM"), F.lit("none"))
+    write_workbooks(claims, out, fileName=F.concat(F.lit("claims_"), "office", F.lit("_"), month, F.lit(".xlsx")), sheetName="Claims",
+                    columns=CLAIM_COLUMNS[2:], orderBy=["claim_ref", "line_no"])
+    written = read_claims(spark, None, path=out, columnNameOfSourceFile="file_name")
+    return written.select(F.element_at(F.split("file_name", "/"), -1).alias("file_name"), *CLAIM_COLUMNS[2:])
+
+
 def claims_spend_by_office_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Claimed spend per office and month of expense: lines, refunds, total and refunded amounts.
 

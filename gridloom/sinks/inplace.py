@@ -70,13 +70,13 @@ def finish_interrupted(spark: SparkSession, root: str) -> int:
 
 
 def update_in_place(updates: DataFrame, root: str, *, mode: str | None = None, target_column: str = "target_path",
-                    sheet_column: str = "sheet_name", columns: list | None = None, orderBy=(), **options) -> DataFrame:
+                    sheet_column: str = "sheet_name", columns: list | None = None, orderBy=(), first_sheets: tuple = (), **options) -> DataFrame:
     """Append rows to sheets of the workbooks stored below ``root``, or replace the sheets.
 
     ``mode`` is ``append`` or ``overwrite``; without it only new workbooks are
     written, and a target that exists is refused.  Appended rows go below the
     last used row; a missing sheet is added as the last tab with a header, and a
-    missing workbook is created.  Rows without a sheet name go to ``Sheet1``.
+    missing workbook is created, with ``first_sheets`` before its other tabs.  Rows without a sheet name go to ``Sheet1``.
     Returns a row per workbook and sheet: target_path, sheet_name, n_rows,
     first_row (0-based), sheet_existed, book_existed, tabs.
     """
@@ -87,7 +87,7 @@ def update_in_place(updates: DataFrame, root: str, *, mode: str | None = None, t
     rows, layout, columns = routed(updates, mode or "append", target_column, sheet_column, columns, order, options)
     finish_interrupted(spark, root)
     run_dir = posixpath.join(root.rstrip("/"), PREFIX + storage.run_stamp())
-    rewrite = rewrite_task(layout, columns, order, mode or "append", posixpath.join(run_dir, "books"), target_column, sheet_column)
+    rewrite = rewrite_task(layout, columns, order, mode or "append", posixpath.join(run_dir, "books"), target_column, sheet_column, first_sheets)
 
     def task(group: pd.DataFrame) -> pd.DataFrame:
         target = group[target_column].iloc[0]

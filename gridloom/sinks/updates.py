@@ -33,7 +33,7 @@ MANIFEST_DDL = ("target_path string, sheet_name string, n_rows bigint, first_row
 
 
 def rewrite_task(layout: Layout, columns: list, order: list, mode: str, staging: str, target_col: str,
-                  sheet_col: str):
+                  sheet_col: str, first_sheets: tuple = ()):
     def rewrite(key, updates: pd.DataFrame, books: pd.DataFrame) -> pd.DataFrame:
         from pyspark import TaskContext
 
@@ -44,7 +44,7 @@ def rewrite_task(layout: Layout, columns: list, order: list, mode: str, staging:
             return pd.DataFrame(columns=[f.split(" ")[0] for f in MANIFEST_DDL.split(", ")])
         target = updates[target_col].iloc[0]
         ups = []
-        for sheet, rows in sorted(updates.groupby(sheet_col, sort=True), key=lambda kv: kv[0]):
+        for sheet, rows in sorted(updates.groupby(sheet_col, sort=True), key=lambda kv: (kv[0] not in first_sheets, kv[0])):
             rows = rows.sort_values(order, kind="stable") if order else rows
             values = [[None if _is_na(v) else _py(v, kind) for v, kind in zip(rec, layout.kinds)]
                       for rec in rows[columns].itertuples(index=False, name=None)]
