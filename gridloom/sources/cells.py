@@ -118,6 +118,7 @@ class SheetSpec:
     password: str | None = None
     batch_rows: int = 4096
     max_part_bytes: int | None = None
+    whole_files: bool = False
 
 
 @dataclass
@@ -779,6 +780,23 @@ def decode_workbook(data, spec: SheetSpec):
     return info.date1904, _select_rows(cells, spec)
 
 
+def decode_whole_workbook(data, spec: SheetSpec):
+    """Like ``decode_workbook``, but a workbook that breaks off anywhere fails before its first row is given out.
+
+    Rows are held back until the last one has been read.  A sheet of more than
+    four batches is read to its end first and then again, so memory stays bounded.
+    """
+    date1904, rows = decode_workbook(data, spec)
+    held = list(islice(rows, 4 * spec.batch_rows))
+    if next(rows, None) is None:
+        return date1904, iter(held)
+    for _ in rows:
+        pass
+    if not isinstance(data, (bytes, bytearray)):
+        data.seek(0)
+    return decode_workbook(data, spec)
+
+
 def _header_texts(values: list) -> list:
     out = list(values)
     while out and out[-1] is None:

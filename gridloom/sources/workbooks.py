@@ -33,7 +33,7 @@ from gridloom.functions import sql as sq
 from gridloom.operators.naming import connector_names, pandas_names
 from gridloom.operators.parse_modes import apply_parse_mode
 from gridloom.options import ReadOptions, check_path, read_options
-from gridloom.sources.cells import Row, SheetSpec, WorkbookError, column_letters, decode_workbook
+from gridloom.sources.cells import Row, SheetSpec, WorkbookError, column_letters, decode_whole_workbook, decode_workbook
 
 #: Folder value that stands for null.
 DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -237,7 +237,7 @@ def _decoder(spec: SheetSpec, passthrough: list, has_content: bool):
                         data = handle = _open_file(path)
                     if data is None:
                         raise WorkbookError("no content")
-                    date1904, rows = decode_workbook(data, spec)
+                    date1904, rows = (decode_whole_workbook if spec.whole_files else decode_workbook)(data, spec)
                     for row in rows:
                         add(row, date1904)
                         n += 1
