@@ -1,5 +1,7 @@
 """From raw documents to packed training sequences, stage by stage.
 
+Besides the documents, the tables ``labels`` (ratings that the quality rules learn from) and ``benchmark`` are read.
+
 Each stage is a function ``(spark, documents, tables_dir) -> DataFrame``.  All
 but the last return documents with the columns they got.
 """
