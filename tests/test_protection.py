@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql.types import StructType
 
 from conftest import files_frame, make_workbook
 from gridloom.sources.cells import WorkbookError
-from gridloom.sources.protection import decrypt_package, encrypt_package, read_compound, write_compound
+from gridloom.sources.protection import decrypt_package, encrypt_package, password_key, read_compound, write_compound
 from gridloom.sources.workbooks import read_workbooks
 
 PASSWORD = "Gr33n-Ledger"  # made up for the test
@@ -48,3 +49,27 @@ def test_nested_storages_and_data_spaces():
     assert {"\x06Primary", "Version", "DataSpaceMap", "StrongEncryptionDataSpace",
             "EncryptionInfo", "EncryptedPackage"} <= set(streams)
     assert streams["Version"][4:64].decode("utf-16-le") == "Microsoft.Container.DataSpaces"
+
+
+def test_workbooks_saved_together_share_the_password_hash_only():
+    key = password_key(PASSWORD)
+    one, other = (encrypt_package(b"PK made-up package", PASSWORD, key) for _ in range(2))
+    assert decrypt_package(one, PASSWORD) == decrypt_package(other, PASSWORD) == b"PK made-up package"
+    assert read_compound(one)["EncryptedPackage"] != read_compound(other)["EncryptedPackage"]
+
+
+def test_read_with_a_schema_opens_no_workbook_beforehand(spark):
+    package = make_workbook({"S": ("sheet1.xml", '<row r="1"><c r="A1"><v>5</v></c></row><row r="2"><c r="A2"><v>5</v></c></row>')})
+    opened = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            if "content" in batch.schema.names:
+                opened.add(batch.num_rows)
+            yield batch
+
+    files = files_frame(spark, {f"/p/{i}.xlsx": encrypt_package(package, PASSWORD) for i in range(3)})
+    files = files.mapInArrow(count, files.schema)
+    df = read_workbooks(spark, "/p/", files=files, schema=StructType.fromDDL("n int"), workbookPassword=PASSWORD)
+    assert opened.value <= 3  # the paths are listed once for their folders
+    assert [r["n"] for r in df.collect()] == [5, 5, 5]
