@@ -5,11 +5,12 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from conftest import files_frame, make_workbook
 from gridloom.options import OptionError
-from gridloom.sources.workbooks import read_with_quarantine, read_workbooks
+from gridloom.sources.workbooks import read_with_quarantine, read_workbooks, scan_cells
 
 HEADER = ('<row r="1"><c r="A1" t="inlineStr"><is><t>ref</t></is></c><c r="B1" t="inlineStr"><is><t>n</t></is></c>'
           '<c r="C1" t="inlineStr"><is><t>amount</t></is></c><c r="D1" t="inlineStr"><is><t>day</t></is></c></row>')
@@ -162,3 +163,12 @@ def test_header_probe_reads_only_kept_folders(spark):
     files = files_frame(spark, {"/f/k=a/x.xlsx": b"PK\x03\x04 damaged", "/f/k=b/y.xlsx": good})
     df = read_workbooks(spark, "/f/", files=files, partitionFilter=F.col("k") == "b")
     assert [(r["k"], r["n"]) for r in df.collect()] == [("b", "1")]
+
+
+def test_listed_workbooks_are_dealt_evenly(spark, scratch):
+    for i in range(8):
+        with open(f"{scratch}/book{i}.xlsx", "wb") as fh:
+            fh.write(make_workbook({"S": ("sheet1.xml", f'<row r="1"><c r="A1"><v>{i}</v></c></row>')}))
+    read = scan_cells(spark, scratch, header=False, parallelism=8).raw
+    tasks = [r["count"] for r in read.groupBy(F.spark_partition_id()).count().collect()]
+    assert tasks == [1] * 8
